@@ -14,6 +14,9 @@ from geopanel.config import DEFAULT, PanelParams
 from geopanel.functions.time import iso_weekday, parse_ts, week_start
 from geopanel.operators.spatial import point_distance_join
 from geopanel.plans.cases import ranked
+from geopanel.plans.geocode import GEOCODED_CTE
+from geopanel.plans.cases import PREPARED_CASES_CTE
+from geopanel.plans.panel import PANEL_CTE, PERMIT_PAIRS_CTE
 
 
 def _filming():
@@ -210,3 +213,109 @@ def approx_panel_totals(cases: DataFrame, locations: DataFrame, features: DataFr
     return df.select("boro", "blocks", "sampled_blocks",
                      (F.coalesce(F.col("_p"), F.lit(0)) * scale).alias("permits_estimate"),
                      (F.coalesce(F.col("_c"), F.lit(0)) * scale).alias("cases_311_estimate"))
+
+
+# DuckDB SQL stating the results of the analyses above over the raw tables;
+# the tests compare each job with it.
+
+
+FILMING_VS_BASELINE_BY_BLOCK_SQL = "WITH" + PANEL_CTE + """
+SELECT boro, block, boro_cd, count(*) FILTER (WHERE permits > 0) AS filming_days,
+       count(*) FILTER (WHERE permits = 0) AS other_days,
+       avg(cases_311) FILTER (WHERE permits > 0) AS mean_filming,
+       avg(cases_311) FILTER (WHERE permits = 0) AS mean_other,
+       avg(cases_311) FILTER (WHERE permits > 0) - avg(cases_311) FILTER (WHERE permits = 0) AS difference
+FROM panel_rows GROUP BY boro, block, boro_cd
+HAVING count(*) FILTER (WHERE permits > 0) > 0 AND count(*) FILTER (WHERE permits = 0) > 0"""
+
+FILMING_VS_BASELINE_BY_DISTRICT_SQL = "WITH" + PANEL_CTE + """
+SELECT boro_cd, filming_rows, other_rows, mean_filming, mean_other,
+       CASE WHEN mean_other <> 0 THEN mean_filming / mean_other END AS ratio
+FROM (SELECT boro_cd, count(*) FILTER (WHERE permits > 0) AS filming_rows,
+             count(*) FILTER (WHERE permits = 0) AS other_rows,
+             avg(cases_311) FILTER (WHERE permits > 0) AS mean_filming,
+             avg(cases_311) FILTER (WHERE permits = 0) AS mean_other
+      FROM panel_rows GROUP BY boro_cd)"""
+
+DISTRICT_DAY_PANEL_SQL = "WITH" + PANEL_CTE + """
+SELECT boro_cd, date, count(*) AS blocks, count(*) FILTER (WHERE permits > 0) AS filming_blocks,
+       sum(permits) AS permits, sum(cases_311) AS cases_311
+FROM panel_rows GROUP BY boro_cd, date"""
+
+BOROUGH_WEEK_PANEL_SQL = "WITH" + PANEL_CTE + """
+SELECT boro, CAST(date_trunc('week', date) AS DATE) AS week_start, count(DISTINCT date) AS days,
+       sum(permits) AS permits, sum(cases_311) AS cases_311
+FROM panel_rows GROUP BY ALL"""
+
+TOP_FILMED_BLOCKS_SQL = "WITH" + PANEL_CTE + """,
+totals AS (
+  SELECT boro, block, count(*) FILTER (WHERE permits > 0) AS filming_days, sum(permits) AS permits,
+         sum(cases_311) AS cases_311
+  FROM panel_rows GROUP BY boro, block HAVING count(*) FILTER (WHERE permits > 0) > 0
+)
+SELECT CAST(row_number() OVER (ORDER BY filming_days DESC, permits DESC, boro, block) AS INTEGER) AS rank,
+       boro, block, filming_days, permits, cases_311
+FROM totals ORDER BY rank LIMIT 100"""
+
+BLOCKS_WITHOUT_ACTIVITY_SQL = "WITH" + PANEL_CTE + """
+SELECT boro, block, boro_cd FROM panel_rows GROUP BY ALL
+HAVING max(permits) = 0 AND max(cases_311) = 0"""
+
+BLOCK_DAY_DEVIATION_SQL = "WITH" + PANEL_CTE + """,
+base AS (
+  SELECT boro, block, avg(cases_311) AS m, stddev_pop(cases_311) AS s
+  FROM panel_rows WHERE permits = 0 GROUP BY boro, block
+)
+SELECT boro, block, date, permits > 0 AS filming, cases_311, cases_311 - m AS deviation,
+       CASE WHEN s <> 0 THEN (cases_311 - m) / s END AS z
+FROM panel_rows JOIN base USING (boro, block)"""
+
+HOT_BLOCK_DAYS_SQL = "WITH" + PANEL_CTE + """,
+base AS (
+  SELECT boro, block, avg(cases_311) AS m FROM panel_rows WHERE permits = 0 GROUP BY boro, block
+)
+SELECT boro, block, date, permits > 0 AS filming, cases_311, m AS baseline
+FROM panel_rows JOIN base USING (boro, block)
+WHERE cases_311 - m >= 3 AND cases_311 >= 3 * m"""
+
+NEAR_CTE = PREPARED_CASES_CTE + "," + GEOCODED_CTE + """,
+near_pairs AS (
+  SELECT c.unique_key, c.date, c.complaint_type, l.eventid,
+         sqrt((c.x - l.x) ^ 2 + (c.y - l.y) ^ 2) AS distance
+  FROM prepared_cases c JOIN location_rows l
+    ON c.date = l.date AND abs(c.x - l.x) <= 200 AND abs(c.y - l.y) <= 200
+  WHERE sqrt((c.x - l.x) ^ 2 + (c.y - l.y) ^ 2) <= 200
+),
+near_cases AS (
+  SELECT unique_key, date, complaint_type, count(DISTINCT eventid) AS n_permits, min(distance) AS nearest
+  FROM near_pairs GROUP BY ALL
+)"""
+
+CASES_NEAR_FILMING_SQL = "WITH" + NEAR_CTE + "\nSELECT * FROM near_cases"
+
+PERMIT_COMPLAINT_COUNTS_SQL = "WITH" + NEAR_CTE + """
+SELECT eventid, count(DISTINCT date) AS located_days,
+       coalesce((SELECT count(DISTINCT unique_key) FROM near_pairs n WHERE n.eventid = l.eventid), 0) AS cases
+FROM location_rows l GROUP BY eventid"""
+
+COMPLAINT_TYPE_FILMING_LIFT_SQL = "WITH" + NEAR_CTE + """,
+per_type AS (
+  SELECT c.complaint_type, count(n.unique_key) AS near, count(*) AS total
+  FROM prepared_cases c LEFT JOIN near_cases n USING (unique_key) GROUP BY c.complaint_type
+)
+SELECT complaint_type, near, total,
+       CASE WHEN sum(near) OVER () > 0 THEN near / sum(near) OVER () END AS near_share,
+       total / sum(total) OVER () AS total_share,
+       CASE WHEN sum(near) OVER () > 0 THEN (near / sum(near) OVER ()) / (total / sum(total) OVER ()) END AS lift
+FROM per_type"""
+
+CASE_HOUR_PROFILE_SQL = "WITH" + NEAR_CTE + """
+SELECT CAST(isodow(ts) AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour, near_filming, count(*) AS cases
+FROM (SELECT TRY_CAST(s.created_date AS TIMESTAMP) AS ts, n.unique_key IS NOT NULL AS near_filming
+      FROM prepared_cases c JOIN staged_cases s USING (unique_key)
+      LEFT JOIN near_cases n USING (unique_key))
+WHERE ts IS NOT NULL GROUP BY ALL"""
+
+MULTI_PERMIT_BLOCK_DAYS_SQL = "WITH" + PERMIT_PAIRS_CTE + """
+SELECT boro, block, date, count(DISTINCT eventid) AS n_permits, list(DISTINCT eventid ORDER BY eventid) AS eventids
+FROM pairs GROUP BY ALL HAVING count(DISTINCT eventid) >= 2"""
