@@ -46,7 +46,11 @@ def union_feed_pages(pages: DataFrame) -> DataFrame:
 def unique_permits(pages: DataFrame) -> DataFrame:
     """Each permit record once: a re-fetched page repeats identical records,
     and the copy on the lowest page offset and position is kept."""
-    recs = page_records(pages)
+    return unique_records(page_records(pages))
+
+
+def unique_records(recs: DataFrame) -> DataFrame:
+    """Each permit once among parsed records (lowest page offset and position)."""
     first = F.min(F.struct("page_offset", "position", *PERMIT_COLUMNS[1:])).alias("_r")
     return (recs.where(F.col("eventid").isNotNull()).groupBy("eventid").agg(first)
             .select("eventid", *[F.col(f"_r.{c}").alias(c) for c in PERMIT_COLUMNS[1:]]))
@@ -65,6 +69,12 @@ def stage_permits_window(pages: DataFrame, params: PanelParams = DEFAULT) -> Dat
     return permits.where(F.coalesce(_inside(params), F.lit(False))).select(*PERMIT_COLUMNS)
 
 
+def stage_records(records: DataFrame, params: PanelParams = DEFAULT) -> DataFrame:
+    """Stage parsed records: each permit once, wholly inside the window."""
+    permits = unique_records(records)
+    return permits.where(F.coalesce(_inside(params), F.lit(False))).select(*PERMIT_COLUMNS)
+
+
 def permit_window_exclusions(pages: DataFrame, params: PanelParams = DEFAULT) -> DataFrame:
     """Permits that overlap the window but cross one of its edges, with the
     edge they cross; a check of the containment rule."""

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from geopanel.config import DEFAULT, PanelParams
 from geopanel.operators.spatial import distance_join, nearest_distance
-from geopanel.plans import analysis, blocks, cases, geocode, models, network, panel, permits
+from geopanel.plans import analysis, blocks, cases, geocode, incremental, jobs, models, network, panel, permits
+from geopanel.session import new_subdir
+from geopanel.sources.feed import apply_hook
 from geopanel.tables import read_table
 
 
@@ -136,7 +138,9 @@ def prepare_cases(spark, folder):
 
 
 def invalid_case_locations(spark, folder):
-    return cases.invalid_case_locations(Study(spark, folder).staged_cases)
+    """Quarantined complaints, written to their own table and read back."""
+    bad = cases.invalid_case_locations(Study(spark, folder).staged_cases)
+    return jobs.quarantine(bad, new_subdir(spark, "invalid-case-locations"))
 
 
 def latest_case_versions(spark, folder):
@@ -226,7 +230,8 @@ def intersection_exclusions(spark, folder):
 
 
 def gazetteer_build(spark, folder):
-    return Study(spark, folder).gazetteer
+    """The street-pair gazetteer, written as a cached table and read back."""
+    return jobs.cached_gazetteer(spark, folder, new_subdir(spark, "gazetteer"))
 
 
 def ambiguous_street_pairs(spark, folder):
@@ -234,7 +239,9 @@ def ambiguous_street_pairs(spark, folder):
 
 
 def intersections_geojson(spark, folder):
-    return network.intersections_geojson(Study(spark, folder).intersections)
+    """Intersections as line-delimited GeoJSON, written and read back."""
+    features = network.intersections_geojson(Study(spark, folder).intersections)
+    return jobs.export_geojson_lines(features, new_subdir(spark, "intersections-geojson"))
 
 
 def geocode_segments(spark, folder):
@@ -242,8 +249,10 @@ def geocode_segments(spark, folder):
 
 
 def geocode_rejects(spark, folder):
+    """Segments that could not be located, written beside the located ones."""
     s = Study(spark, folder)
-    return geocode.geocode_rejects(s.parsed_segments, s.lookup)
+    rejects = geocode.geocode_rejects(s.parsed_segments, s.lookup)
+    return jobs.write_geocode_outputs(s.geocoded, rejects, new_subdir(spark, "geocode"))
 
 
 def permit_day_locations(spark, folder):
@@ -393,6 +402,52 @@ def approx_panel_totals(spark, folder):
     return analysis.approx_panel_totals(s.cases, s.locations, s.features, s.districts, s.params)
 
 
+# Jobs that write their results.
+
+def activity_panel_job(spark, folder):
+    """The staged production job: stage feeds, build the gazetteer, compute
+    and replace the panel table."""
+    return jobs.activity_panel_job(spark, folder, work=new_subdir(spark, "panel-job"))
+
+
+def panel_csv_export(spark, folder):
+    return jobs.export_panel_csv(spark, Study(spark, folder).panel, new_subdir(spark, "panel-csv"))
+
+
+def panel_partitioned_write(spark, folder):
+    return jobs.write_panel_by_date(spark, Study(spark, folder).panel, new_subdir(spark, "panel-by-date"))
+
+
+def upsert_staged_cases(spark, folder):
+    """Complaint rows merged batch by batch in fetch order into the staged table."""
+    s = Study(spark, folder)
+    return incremental.upsert_staged_cases(spark, s.requests, new_subdir(spark, "staged-cases"))
+
+
+def incremental_panel_update(spark, folder):
+    """The panel kept current batch by batch as complaint rows arrive."""
+    s = Study(spark, folder)
+    return incremental.incremental_panel_update(spark, s.requests, s.locations, s.tax_blocks,
+                                                new_subdir(spark, "panel-updates"), s.params)
+
+
+def tidy_text_fields(pdf):
+    """Example staging hook: strip surrounding white space from text fields."""
+    out = pdf.copy()
+    for col in out.columns:
+        if out[col].dtype == object:
+            out[col] = out[col].str.strip()
+    return out
+
+
+def ingest_transform_hook(spark, folder):
+    """Permit records passed through a caller's pandas hook before staging."""
+    s = Study(spark, folder)
+    records = permits.page_records(permits.distinct_pages(s.pages))
+    hooked = apply_hook(records, tidy_text_fields, pandas=True)
+    return permits.stage_records(hooked, s.params)
+
+
 # Models.
 
 def filming_effect_poisson(spark, folder):
@@ -411,7 +466,7 @@ def reference_sql() -> dict[str, str]:
     """DuckDB SQL stating the result of each job that SQL can state, keyed by
     job name; tables are views named after the input tables."""
     out = {}
-    for module in (cases, permits, network, geocode, blocks, panel, analysis):
+    for module in (cases, permits, network, geocode, blocks, panel, analysis, jobs, incremental):
         for attr in dir(module):
             if attr.endswith("_SQL") and isinstance(getattr(module, attr), str):
                 out[attr[: -len("_SQL")].lower()] = getattr(module, attr)
