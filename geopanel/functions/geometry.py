@@ -28,6 +28,9 @@ MULTIPOLYGON_JSON = "struct<type:string,coordinates:array<array<array<array<doub
 # Number of vertices of a buffer polygon around a point.
 BUFFER_VERTICES = 64
 
+# Margin in feet within which a polygon touching a buffer counts as touching.
+TOUCH_TOLERANCE = 1e-7
+
 
 def parse_polygon_json(c: Column) -> Column:
     """GeoJSON Polygon or MultiPolygon text to parts; null for any other type
@@ -145,7 +148,10 @@ def buffer_intersects(edges: str, distance: str, px: str, py: str, radius: float
     """
     h = radius * math.cos(math.pi / n)
     normals = buffer_normals(n)
-    num = f"(nv.c * (e.ax - {px}) + nv.s * (e.ay - {py}) - {h!r}D)"
+    # Touching counts: a polygon vertex exactly on a buffer edge must not be
+    # lost to rounding in the normals, so the half-planes get a margin far
+    # below any survey precision.
+    num = f"(nv.c * (e.ax - {px}) + nv.s * (e.ay - {py}) - {h + TOUCH_TOLERANCE!r}D)"
     den = "(nv.c * e.dx + nv.s * e.dy)"
     step = (f"CASE WHEN {den} = 0 THEN named_struct('t0', acc.t0, 't1', acc.t1, 'ok', acc.ok AND {num} <= 0)"
             f" WHEN {den} > 0 THEN named_struct('t0', acc.t0, 't1', least(acc.t1, -{num} / {den}), 'ok', acc.ok)"

@@ -104,15 +104,15 @@ def filming_effect_poisson(panel: DataFrame) -> DataFrame:
                                  "beta double, std_error double, rate_ratio double, rows bigint")
 
 
-def expected_cases(panel: DataFrame) -> DataFrame:
-    """Expected daily complaints per block-day from the block's days without
-    filming: a Poisson model with block and weekday effects fitted on those
-    days, applied to every day of blocks that have some.
+def expected_cases(panel: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Expected daily complaints per block-day from history: a Poisson model
+    with block and weekday effects fitted on ``history`` (by default the
+    panel's days without filming), applied to the panel's rows.
 
     Adds ``expected`` to the panel rows of blocks with at least one complaint
-    on a day without filming.
+    in the history.
     """
-    history = panel.where(F.col("permits") == 0)
+    history = panel.where(F.col("permits") == 0) if history is None else history
     design, names = _design(history, with_filming=False)
     cells = _compress(design, names)
     gamma, _ = _newton(cells, names)

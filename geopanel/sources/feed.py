@@ -58,6 +58,18 @@ def http_fetch(url: str, params: dict, timeout: float) -> str:
         return resp.read().decode("utf-8")
 
 
+def replay_fetch(url: str, params: dict, timeout: float) -> str:
+    """Serve pages from a recorded feed: ``url`` is a local JSON file holding
+    the feed's whole record array, sliced by ``$offset`` and ``$limit``.
+    Answers the count request as well; for offline replays and tests."""
+    with open(url, encoding="utf-8") as f:
+        records = json.load(f)
+    if params.get("$select", "").startswith("count("):
+        return json.dumps([{"n": str(len(records))}])
+    offset, limit = int(params["$offset"]), int(params["$limit"])
+    return json.dumps(records[offset: offset + limit])
+
+
 def load_fetcher(spec: str | None) -> Callable[[str, dict, float], str]:
     if not spec:
         return http_fetch
