@@ -155,11 +155,11 @@ def complaint_type_filming_lift(cases: DataFrame, near: DataFrame) -> DataFrame:
                      total_share.alias("total_share"), (near_share / total_share).alias("lift"))
 
 
-def case_hour_profile(staged: DataFrame, cases: DataFrame, near: DataFrame) -> DataFrame:
+def case_hour_profile(cases: DataFrame, near: DataFrame) -> DataFrame:
     """Complaints by weekday (1 = Monday) and hour, split by whether filming
-    was active nearby."""
-    created = staged.select("unique_key", parse_ts(F.col("created_date")).alias("_ts"))
-    df = (cases.select("unique_key").join(created, "unique_key")
+    was active nearby.  ``cases`` are prepared complaints that carry
+    ``created_date``."""
+    df = (cases.select("unique_key", parse_ts(F.col("created_date")).alias("_ts"))
           .join(near.select("unique_key", F.lit(True).alias("_near")), "unique_key", "left")
           .where(F.col("_ts").isNotNull()))
     return df.groupBy(iso_weekday(F.to_date("_ts")).alias("weekday"), F.hour("_ts").cast("int").alias("hour"),

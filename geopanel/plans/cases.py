@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from geopanel.config import CASE_COLUMNS, DEFAULT, PanelParams
 from geopanel.functions.geometry import finite
 from geopanel.functions.time import hours_between, parse_ts, text_day
+from geopanel.operators.quantiles import exact_quantiles
 from geopanel.operators.relational import latest_per_key
 
 # Form of a feed timestamp.
@@ -29,18 +30,30 @@ def in_window(day, params: PanelParams):
     return day.between(F.lit(params.start), F.lit(params.end))
 
 
-def stage_cases_window(requests: DataFrame, params: PanelParams = DEFAULT) -> DataFrame:
+# Staged columns the located-complaint jobs read.
+LOCATED_COLUMNS = ("unique_key", "created_date", "agency", "complaint_type",
+                   "x_coordinate_state_plane", "y_coordinate_state_plane")
+
+
+def stage_cases_window(requests: DataFrame, params: PanelParams = DEFAULT,
+                       columns: tuple[str, ...] = CASE_COLUMNS) -> DataFrame:
     """The extract step for complaints: the current version of each request,
     created inside the window, from the kept agencies, with a complaint type
-    that is present and not excluded.  The twelve staged feed columns are
-    returned unchanged as text.  Coordinates are not checked here."""
-    current = latest_versions(requests, list(CASE_COLUMNS) + ["fetched_at"])
+    that is present and not excluded.  The staged feed columns (by default
+    all twelve) are returned unchanged as text.  Coordinates are not checked
+    here.
+
+    Only ``columns`` travel through the shuffle that picks each request's
+    latest version, so jobs that need a few columns pass just those.
+    """
+    needed = list(dict.fromkeys(list(columns) + ["created_date", "agency", "complaint_type"]))
+    current = latest_versions(requests, needed + ["fetched_at"])
     # NOT IN drops a null complaint type under SQL null rules; say so explicitly.
     keep = (in_window(text_day(F.col("created_date")), params)
             & F.col("agency").isin(list(params.agencies))
             & F.col("complaint_type").isNotNull()
             & ~F.col("complaint_type").isin(list(params.excluded_types)))
-    return current.where(keep).select(*CASE_COLUMNS)
+    return current.where(keep).select(*columns)
 
 
 def _coordinates(df: DataFrame) -> DataFrame:
@@ -48,14 +61,15 @@ def _coordinates(df: DataFrame) -> DataFrame:
             .withColumn("y", F.col("y_coordinate_state_plane").try_cast("double")))
 
 
-def prepare_cases(staged: DataFrame) -> DataFrame:
+def prepare_cases(staged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Dated, located complaints: ``date`` is the created day, and ``x``/``y``
     parse the state-plane coordinates; rows whose coordinates are missing,
-    not numbers or not finite are dropped (see ``invalid_case_locations``)."""
+    not numbers or not finite are dropped (see ``invalid_case_locations``).
+    ``extra`` staged columns are carried along."""
     df = _coordinates(staged)
     return (df.where(finite(F.col("x")) & finite(F.col("y")))
             .select("unique_key", text_day(F.col("created_date")).alias("date"),
-                    "agency", "complaint_type", "x", "y"))
+                    "agency", "complaint_type", "x", "y", *extra))
 
 
 def invalid_case_locations(staged: DataFrame) -> DataFrame:
@@ -93,7 +107,11 @@ def staged_feed_audit(requests: DataFrame) -> DataFrame:
         F.count(F.when(F.col("x_coordinate_state_plane").isNull()
                        | F.col("y_coordinate_state_plane").isNull(), 1)).alias("no_coordinates"),
         F.count(F.when(bad_created, 1)).alias("bad_created"))
-    distinct_rows = (requests.distinct().groupBy(F.to_date("fetched_at").alias("fetch_day"))
+    # Rows that agree on (unique_key, fetched_at) are copies of each other, so
+    # counting distinct key pairs counts distinct rows without shuffling the
+    # free-text columns.
+    distinct_rows = (requests.select("unique_key", "fetched_at").distinct()
+                     .groupBy(F.to_date("fetched_at").alias("fetch_day"))
                      .agg(F.count(F.lit(1)).alias("_distinct")))
     return (per_day.join(distinct_rows, "fetch_day")
             .select("fetch_day", "rows", (F.col("rows") - F.col("_distinct")).alias("exact_repeats"),
@@ -141,15 +159,13 @@ def case_resolution_hours(requests: DataFrame, params: PanelParams = DEFAULT) ->
     """Exact median and 90th percentile of hours to close per agency and type.
 
     The exact percentile is the smallest value whose cumulative share reaches
-    the level.  Spark's ``percentile_disc`` computes exactly that, by sorting
-    each group's values; groups are (agency, type), so no single task sees
-    more than one group's hours.
+    the level.  A busy agency and type can hold a large share of all
+    requests, so the values are never gathered per group: a quantile sketch
+    brackets each answer and an exact count inside the bracket settles it
+    (see ``geopanel.operators.quantiles``).
     """
     hours = resolution_hours(requests, params)
-    return hours.groupBy("agency", "complaint_type").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours)").alias("p50"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY hours)").alias("p90"))
+    return exact_quantiles(hours, ["agency", "complaint_type"], "hours", {"p50": 0.5, "p90": 0.9})
 
 
 def approx_resolution_quantiles(requests: DataFrame, params: PanelParams = DEFAULT,

@@ -50,7 +50,8 @@ class Study:
 
     @cached_property
     def cases(self) -> DataFrame:
-        return cases.prepare_cases(self.staged_cases)
+        located = cases.stage_cases_window(self.requests, self.params, cases.LOCATED_COLUMNS)
+        return cases.prepare_cases(located)
 
     # Permits.
     @cached_property
@@ -385,7 +386,8 @@ def complaint_type_filming_lift(spark, folder):
 
 def case_hour_profile(spark, folder):
     s = Study(spark, folder)
-    return analysis.case_hour_profile(s.staged_cases, s.cases, s.near_filming)
+    located = cases.stage_cases_window(s.requests, s.params, cases.LOCATED_COLUMNS)
+    return analysis.case_hour_profile(cases.prepare_cases(located, ("created_date",)), s.near_filming)
 
 
 def multi_permit_block_days(spark, folder):
