@@ -165,3 +165,39 @@ def buffer_intersects(edges: str, distance: str, px: str, py: str, radius: float
 def finite(c: Column) -> Column:
     """True for a non-null, non-NaN, non-infinite double."""
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+
+
+def buffer_polygon(x: Column, y: Column, radius: float, n: int = BUFFER_VERTICES) -> Column:
+    """The ``n``-gon buffer of a point as a one-part polygon: vertices at
+    distance ``radius`` at angles ``k * 360 / n`` degrees from due east,
+    counter-clockwise, ring closed with the first vertex."""
+    offsets = [(radius * math.cos(2 * math.pi * k / n), radius * math.sin(2 * math.pi * k / n))
+               for k in range(n)]
+    offsets.append(offsets[0])
+    lit = F.array(*[F.array(F.lit(dx), F.lit(dy)) for dx, dy in offsets])
+    ring = F.transform(lit, lambda o: F.array(x + o[0], y + o[1]))
+    return F.array(F.array(ring))
+
+
+def edges_cross(left_edges: str, right_edges: str) -> Column:
+    """True when some edge of one edge list meets (touching counts) some edge
+    of the other: both orientation tests straddle or touch and the edges'
+    boxes overlap, which also settles collinear edges."""
+    box = ("greatest(least(a.ax, a.bx), least(b.ax, b.bx)) <= least(greatest(a.ax, a.bx), greatest(b.ax, b.bx))"
+           " AND greatest(least(a.ay, a.by), least(b.ay, b.by)) <= least(greatest(a.ay, a.by), greatest(b.ay, b.by))")
+    d1 = "(b.dx * (a.ay - b.ay) - b.dy * (a.ax - b.ax))"
+    d2 = "(b.dx * (a.by - b.ay) - b.dy * (a.bx - b.ax))"
+    d3 = "(a.dx * (b.ay - a.ay) - a.dy * (b.ax - a.ax))"
+    d4 = "(a.dx * (b.by - a.ay) - a.dy * (b.bx - a.ax))"
+    cross = f"{box} AND {d1} * {d2} <= 0 AND {d3} * {d4} <= 0"
+    return F.expr(f"exists({left_edges}, a -> exists({right_edges}, b -> {cross}))")
+
+
+def polygons_intersect(left_edges: str, left_parts: str, left_x: str, left_y: str,
+                       right_edges: str, right_parts: str, right_x: str, right_y: str) -> Column:
+    """Two polygon areas intersect (touching counts) when their boundaries
+    meet or one holds a vertex of the other; ``*_x``/``*_y`` name a vertex
+    of each side."""
+    return (edges_cross(left_edges, right_edges)
+            | point_inside(right_edges, right_parts, left_x, left_y)
+            | point_inside(left_edges, left_parts, right_x, right_y))

@@ -26,6 +26,25 @@ from pyspark.sql import functions as F
 from geopanel.functions import geometry as G
 from geopanel.session import shared_dir
 
+SRID_KEY = "srid"
+
+
+def with_srid(df: DataFrame, column: str, srid: int) -> DataFrame:
+    """Label a coordinate or polygon column with its spatial reference id."""
+    return df.withMetadata(column, {**df.schema[column].metadata, SRID_KEY: int(srid)})
+
+
+def srid_of(df: DataFrame, column: str) -> int | None:
+    return df.schema[column].metadata.get(SRID_KEY)
+
+
+def check_same_srid(left: DataFrame, left_col: str, right: DataFrame, right_col: str) -> None:
+    """Refuse to join coordinates labelled with different reference systems;
+    unlabelled columns are taken as they are."""
+    a, b = srid_of(left, left_col), srid_of(right, right_col)
+    if a is not None and b is not None and a != b:
+        raise ValueError(f"spatial join of SRID {a} with SRID {b}; reproject one side first")
+
 
 def polygon_index(features: DataFrame, parts_col: str = "parts") -> DataFrame:
     """Add the columns the joins read: the edge list, the number of parts and
@@ -70,6 +89,7 @@ def distance_join(points: DataFrame, polygons: DataFrame, radius: float,
     columns, the polygon's columns (without the geometry) and the distance.
     Column names of the two sides must not overlap.
     """
+    check_same_srid(points, x, polygons, parts_col)
     cell = float(cell_size or 2 * radius)
     cells = polygon_cells(polygon_index(polygons, parts_col), radius, cell)
     pts = point_cells(points, x, y, cell)
@@ -94,6 +114,7 @@ def buffer_join(points: DataFrame, polygons: DataFrame, radius: float,
     buffer's inradius always match, pairs farther than ``radius`` never do,
     and only the thin band in between is tested edge by edge.
     """
+    check_same_srid(points, x, polygons, parts_col)
     cell = float(cell_size or 2 * radius)
     cells = polygon_cells(polygon_index(polygons, parts_col), radius, cell)
     pts = point_cells(points, x, y, cell)
@@ -170,3 +191,52 @@ def point_distance_join(left: DataFrame, right: DataFrame, radius: float, keys:
     d = F.sqrt(F.pow(F.col(x) - F.col(right_x), 2) + F.pow(F.col(y) - F.col(right_y), 2))
     out = joined.withColumn(distance_col, d).where(F.col(distance_col) <= F.lit(float(radius)))
     return out.drop(*_internal(out))
+
+
+def _side(df: DataFrame, parts_col: str, tag: str) -> DataFrame:
+    """Edge list, part count, one vertex and bounding box of each polygon,
+    in columns prefixed ``_{tag}``."""
+    minx, miny, maxx, maxy = G.bbox(parts_col)
+    p = F.col(parts_col)
+    return (df.where(p.isNotNull())
+            .select("*", G.edge_list(parts_col).alias(f"_{tag}edges"), F.size(p).alias(f"_{tag}np"),
+                    p[0][0][0][0].alias(f"_{tag}vx"), p[0][0][0][1].alias(f"_{tag}vy"),
+                    minx.alias(f"_{tag}minx"), miny.alias(f"_{tag}miny"),
+                    maxx.alias(f"_{tag}maxx"), maxy.alias(f"_{tag}maxy")))
+
+
+def _box_cells(df: DataFrame, tag: str, cell: float) -> DataFrame:
+    return (df.withColumn("_cx", F.explode(_cells(F.col(f"_{tag}minx"), F.col(f"_{tag}maxx"), cell)))
+            .withColumn("_cy", F.explode(_cells(F.col(f"_{tag}miny"), F.col(f"_{tag}maxy"), cell))))
+
+
+def intersects_join(left: DataFrame, right: DataFrame, cell_size: float, left_parts: str = "parts",
+                    right_parts: str = "other_parts", how: str = "inner", left_key: str | None = None) -> DataFrame:
+    """Pair polygons of ``left`` and ``right`` whose areas intersect
+    (touching counts), one row per pair.
+
+    Both sides are replicated to the grid cells their boxes touch; a pair
+    whose boxes overlap meets in several cells and is kept only in the cell
+    holding the lower-left corner of the overlap, so it appears once.  With
+    ``how="left"`` every left row appears, with nulls where nothing
+    intersects; the matches are joined back by ``left_key`` so no false
+    null rows come from cells without a partner.  Column names of the two
+    sides must not overlap.
+    """
+    check_same_srid(left, left_parts, right, right_parts)
+    cell = float(cell_size)
+    lc = _box_cells(_side(left, left_parts, "l"), "l", cell)
+    rc = _box_cells(_side(right, right_parts, "r"), "r", cell)
+    overlap = ((F.greatest("_lminx", "_rminx") <= F.least("_lmaxx", "_rmaxx"))
+               & (F.greatest("_lminy", "_rminy") <= F.least("_lmaxy", "_rmaxy")))
+    home = ((F.col("_cx") == F.floor(F.greatest("_lminx", "_rminx") / F.lit(cell)))
+            & (F.col("_cy") == F.floor(F.greatest("_lminy", "_rminy") / F.lit(cell))))
+    pairs = lc.join(rc, ["_cx", "_cy"]).where(overlap & home)
+    hits = pairs.where(G.polygons_intersect("_ledges", "_lnp", "_lvx", "_lvy", "_redges", "_rnp", "_rvx", "_rvy"))
+    hits = hits.drop(*_internal(hits))
+    if how == "inner":
+        return hits
+    if how != "left" or left_key is None:
+        raise ValueError("how must be 'inner', or 'left' with a left_key")
+    right_cols = [c for c in hits.columns if c not in left.columns]
+    return left.join(hits.select(left_key, *right_cols), left_key, "left")

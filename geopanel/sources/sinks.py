@@ -70,3 +70,10 @@ def feature_collections(features: DataFrame, shards: int, column: str = "feature
 def write_feature_collections(features: DataFrame, path: str, shards: int, column: str = "feature") -> None:
     docs = feature_collections(features, shards, column)
     write_output(docs.repartition(shards), path, "text")
+
+
+def append_batch(df: DataFrame, path: str) -> None:
+    """Append one fetched batch to a staging folder.  Appends are not
+    idempotent: a batch appended twice is there twice, so restartable jobs
+    use stage-once outputs or snapshots instead."""
+    df.write.mode("append").parquet(path)
