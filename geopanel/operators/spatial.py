@@ -50,12 +50,10 @@ def polygon_index(features: DataFrame, parts_col: str = "parts") -> DataFrame:
     """Add the columns the joins read: the edge list, the number of parts and
     the bounding box.  Rows whose polygon is null are dropped."""
     minx, miny, maxx, maxy = G.bbox(parts_col)
+    keep = [c for c in features.columns if c != parts_col]
     return (features.where(F.col(parts_col).isNotNull())
-            .withColumn("_edges", G.edge_list(parts_col))
-            .withColumn("_nparts", F.size(parts_col))
-            .withColumn("_minx", minx).withColumn("_miny", miny)
-            .withColumn("_maxx", maxx).withColumn("_maxy", maxy)
-            .drop(parts_col))
+            .select(*keep, G.edge_list(parts_col).alias("_edges"), F.size(parts_col).alias("_nparts"),
+                    minx.alias("_minx"), miny.alias("_miny"), maxx.alias("_maxx"), maxy.alias("_maxy")))
 
 
 def _cells(lo: Column, hi: Column, size: float) -> Column:
@@ -71,8 +69,8 @@ def polygon_cells(indexed: DataFrame, radius: float, cell_size: float) -> DataFr
 
 
 def point_cells(points: DataFrame, x: str, y: str, cell_size: float) -> DataFrame:
-    return (points.withColumn("_cx", F.floor(F.col(x) / F.lit(cell_size)))
-            .withColumn("_cy", F.floor(F.col(y) / F.lit(cell_size))))
+    return points.select("*", F.floor(F.col(x) / F.lit(cell_size)).alias("_cx"),
+                         F.floor(F.col(y) / F.lit(cell_size)).alias("_cy"))
 
 
 def _internal(df: DataFrame) -> list[str]:
