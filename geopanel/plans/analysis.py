@@ -23,16 +23,6 @@ def _filming():
     return F.col("permits") > 0
 
 
-def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach the single row of ``totals`` to every row of ``df``.
-
-    The one-row side is broadcast behind a constant key, a size bound that
-    holds by construction, so ``df`` is never shuffled for it.
-    """
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one").drop("_one"))
-
-
 def filming_vs_baseline_by_block(panel: DataFrame) -> DataFrame:
     """Per block, mean complaints on filming days against its other days."""
     out = panel.groupBy("boro", "block", "boro_cd").agg(
@@ -142,17 +132,18 @@ def permit_complaint_counts(cases: DataFrame, locations: DataFrame, params: Pane
 
 def complaint_type_filming_lift(cases: DataFrame, near: DataFrame) -> DataFrame:
     """Share of each complaint type among complaints near filming against its
-    share among all complaints."""
+    share among all complaints.  The two totals are sums over the per-type
+    table, read as two numbers and applied as literals."""
     flagged = cases.select("unique_key", "complaint_type").join(
         near.select("unique_key", F.lit(1).alias("_near")), "unique_key", "left")
     per_type = flagged.groupBy("complaint_type").agg(
         F.count("_near").alias("near"), F.count(F.lit(1)).alias("total"))
-    totals = per_type.agg(F.sum("near").alias("_all_near"), F.sum("total").alias("_all"))
-    df = with_totals(per_type, totals)
-    near_share = F.when(F.col("_all_near") > 0, F.col("near") / F.col("_all_near"))
-    total_share = F.col("total") / F.col("_all")
-    return df.select("complaint_type", "near", "total", near_share.alias("near_share"),
-                     total_share.alias("total_share"), (near_share / total_share).alias("lift"))
+    totals = per_type.agg(F.sum("near").alias("near"), F.sum("total").alias("total")).first()
+    all_near, all_rows = totals["near"] or 0, totals["total"] or 0
+    near_share = F.col("near") / F.lit(all_near) if all_near else F.lit(None).cast("double")
+    total_share = F.col("total") / F.lit(all_rows) if all_rows else F.lit(None).cast("double")
+    return per_type.select("complaint_type", "near", "total", near_share.alias("near_share"),
+                           total_share.alias("total_share"), (near_share / total_share).alias("lift"))
 
 
 def case_hour_profile(cases: DataFrame, near: DataFrame) -> DataFrame:
