@@ -336,20 +336,3 @@ distinct_rows AS (
 )
 SELECT fetch_day, rows, rows - n AS exact_repeats, keys, new_versions, no_coordinates, bad_created
 FROM per_day JOIN distinct_rows USING (fetch_day)"""
-
-STREAM_LATE_CASES_SQL = """
-WITH first AS (
-  SELECT unique_key, min(fetched_at) AS fetched_at, arg_min(created_date, fetched_at) AS created_date
-  FROM service_requests GROUP BY unique_key
-),
-typed AS (SELECT *, TRY_CAST(created_date AS TIMESTAMP) AS created_ts FROM first),
-per_fetch AS (SELECT fetched_at, max(created_ts) AS m FROM typed GROUP BY fetched_at),
-prior AS (
-  SELECT fetched_at, max(m) OVER (ORDER BY fetched_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p
-  FROM per_fetch
-)
-SELECT CAST(created_ts AS DATE) AS created_day,
-       count(*) FILTER (WHERE NOT coalesce(epoch_us(p - created_ts) / 3.6e9 > 48, false)) AS on_time,
-       count(*) FILTER (WHERE coalesce(epoch_us(p - created_ts) / 3.6e9 > 48, false)) AS late
-FROM typed JOIN prior USING (fetched_at)
-WHERE created_ts IS NOT NULL GROUP BY ALL"""

@@ -153,3 +153,23 @@ SELECT p.borough, count(*) AS segments, count(*) FILTER (WHERE s.ok) AS parsed,
 FROM parsed_segments s JOIN prepared_permits p USING (eventid)
 LEFT JOIN located_segments g USING (eventid, seg_no)
 GROUP BY p.borough"""
+
+SINGLE_SEGMENT_PERMITS_SQL = "WITH" + GEOCODED_CTE + """,
+single AS (
+  SELECT eventid, segments[1] AS segment,
+         coalesce(len(string_split(segments[1], 'between')) = 2
+                  AND len(string_split(string_split(segments[1], 'between')[2], 'and')) = 2, false) AS ok
+  FROM prepared_permits WHERE len(segments) = 1
+),
+parts AS (
+  SELECT *, trim(string_split(segment, 'between')[1]) AS m,
+         trim(string_split(string_split(segment, 'between')[2], 'and')[1]) AS a,
+         trim(string_split(string_split(segment, 'between')[2], 'and')[2]) AS b
+  FROM single
+)
+SELECT p.eventid, p.segment,
+       coalesce(p.ok AND f.nodeid IS NOT NULL AND t.nodeid IS NOT NULL, false) AS located,
+       (SELECT count(*) FROM permit_day_rows d WHERE d.eventid = p.eventid) AS days
+FROM parts p
+LEFT JOIN pair_lookup_rows f ON p.ok AND f.street_a = p.m AND f.street_b = p.a
+LEFT JOIN pair_lookup_rows t ON p.ok AND t.street_a = p.m AND t.street_b = p.b"""

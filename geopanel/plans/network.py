@@ -166,3 +166,10 @@ counted AS (SELECT street_a, street_b, count(*) AS n_nodes, min(nodeid) AS chose
 far AS (SELECT a.street_a, a.street_b, max(sqrt((a.x - b.x) ^ 2 + (a.y - b.y) ^ 2)) AS max_distance
         FROM gazetteer_rows a JOIN gazetteer_rows b USING (street_a, street_b) GROUP BY 1, 2)
 SELECT street_a, street_b, n_nodes, chosen_nodeid, max_distance FROM counted JOIN far USING (street_a, street_b)"""
+
+INTERSECTIONS_GEOJSON_SQL = "WITH" + NETWORK_CTE + """
+SELECT CAST(json_object('type', 'Feature',
+                        'geometry', CASE WHEN x IS NOT NULL AND y IS NOT NULL
+                                         THEN json_object('type', 'Point', 'coordinates', [x, y]) END,
+                        'properties', json_object('nodeid', nodeid, 'streets', streets)) AS VARCHAR) AS feature
+FROM intersection_rows"""

@@ -200,3 +200,43 @@ panel_rows AS (
 )""")
 
 ACTIVITY_PANEL_SQL = "WITH" + PANEL_CTE + "\nSELECT * FROM panel_rows"
+
+UNMATCHED_CASES_SQL = "WITH" + CASE_PAIRS_CTE + """,
+lost AS (SELECT * FROM prepared_cases c WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.unique_key = c.unique_key)),
+edge_d AS (
+  SELECT c.unique_key, min(CASE WHEN l2 = 0 THEN (c.x - e.x1) ^ 2 + (c.y - e.y1) ^ 2
+         ELSE (e.x1 + t * (e.x2 - e.x1) - c.x) ^ 2 + (e.y1 + t * (e.y2 - e.y1) - c.y) ^ 2 END) AS d2
+  FROM lost c, (SELECT *, (x2 - x1) ^ 2 + (y2 - y1) ^ 2 AS l2 FROM feature_edges) e,
+  LATERAL (SELECT CASE WHEN l2 = 0 THEN 0 ELSE greatest(0, least(1, ((c.x - e.x1) * (e.x2 - e.x1)
+                  + (c.y - e.y1) * (e.y2 - e.y1)) / l2)) END AS t)
+  GROUP BY c.unique_key
+)
+SELECT l.unique_key, l.date, l.x, l.y, sqrt(d.d2) AS nearest_distance
+FROM lost l LEFT JOIN edge_d d USING (unique_key)"""
+
+BLOCK_CASE_DENSITY_SQL = "WITH" + CASE_PAIRS_CTE + """,
+rings AS (
+  SELECT feature_no, boro, block, generate_subscripts(part, 1) AS ri, unnest(part) AS ring FROM feature_parts
+),
+ring_areas AS (
+  SELECT boro, block, CASE WHEN ri = 1 THEN 1 ELSE -1 END * abs(0.5 * list_sum(list_transform(range(1, len(ring)),
+         lambda i: (ring[i][1] - ring[1][1]) * (ring[i + 1][2] - ring[1][2])
+                   - (ring[i + 1][1] - ring[1][1]) * (ring[i][2] - ring[1][2])))) AS a
+  FROM rings
+),
+areas AS (SELECT boro, block, sum(a) AS area_sqft FROM ring_areas GROUP BY boro, block),
+counts AS (SELECT boro, block, count(*) AS cases FROM pairs GROUP BY boro, block)
+SELECT d.boro, d.block, a.area_sqft / 43560 AS area_acres, coalesce(c.cases, 0) AS cases,
+       coalesce(c.cases, 0) / (a.area_sqft / 43560) AS density
+FROM district_rows d JOIN areas a USING (boro, block) LEFT JOIN counts c USING (boro, block)
+WHERE a.area_sqft > 0"""
+
+WRONG_BOROUGH_GEOCODES_SQL = ("WITH" + GEOCODED_CTE + "," + BLOCK_FEATURES_CTE + "," + EDGES_CTE + """,
+segment_points AS (
+  SELECT eventid, seg_no, CAST(NULL AS DATE) AS date, x, y FROM located_segments WHERE x IS NOT NULL
+),""" + _distance_pairs_sql("segment_points", ["eventid", "seg_no"]) + """,
+near AS (SELECT eventid, seg_no, list(DISTINCT boro ORDER BY boro) AS located_boros FROM pairs GROUP BY ALL)
+SELECT n.eventid, n.seg_no, p.borough, n.located_boros
+FROM near n JOIN prepared_permits p USING (eventid)
+WHERE NOT coalesce(list_contains(n.located_boros, CASE p.borough WHEN 'Manhattan' THEN 1 WHEN 'Bronx' THEN 2
+      WHEN 'Brooklyn' THEN 3 WHEN 'Queens' THEN 4 WHEN 'Staten Island' THEN 5 END), false)""")

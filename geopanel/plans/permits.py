@@ -266,3 +266,19 @@ PERMIT_DAYS_BY_CATEGORY_SQL = "WITH" + PREPARED_PERMITS_CTE + """
 SELECT s.category, p.borough, count(DISTINCT d.eventid) AS permits, count(*) AS permit_days
 FROM permit_day_rows d JOIN prepared_permits p USING (eventid) JOIN staged_permits s USING (eventid)
 GROUP BY ALL"""
+
+FEED_PAGE_WALK_SQL = """
+WITH pages AS (SELECT DISTINCT page_offset, body FROM permit_pages WHERE page_offset % 1000 = 0),
+sized AS (SELECT page_offset, page_offset // 1000 AS k, coalesce(json_array_length(body), 0) AS n FROM pages),
+stops AS (
+  SELECT (SELECT min(k) FROM sized WHERE n < 1000) AS short_k,
+         (SELECT min(s.k + 1) FROM sized s WHERE NOT EXISTS (SELECT 1 FROM sized t WHERE t.k = s.k + 1)) AS gap_k,
+         EXISTS (SELECT 1 FROM sized WHERE k = 0) AS has_first
+),
+visited AS (
+  SELECT s.page_offset, p.body FROM sized s JOIN pages p USING (page_offset), stops
+  WHERE has_first AND (short_k IS NULL OR s.k <= short_k) AND (gap_k IS NULL OR s.k < gap_k)
+)
+SELECT page_offset, CAST(generate_subscripts(CAST(json_extract(body, '$[*]') AS VARCHAR[]), 1) - 1 AS INTEGER)
+       AS position, unnest(CAST(json_extract(body, '$[*]') AS VARCHAR[])) AS record
+FROM visited"""

@@ -468,7 +468,10 @@ def reference_sql() -> dict[str, str]:
     """DuckDB SQL stating the result of each job that SQL can state, keyed by
     job name; tables are views named after the input tables."""
     out = {}
-    for module in (cases, permits, network, geocode, blocks, panel, analysis, jobs, incremental):
+    from geopanel.streaming import cases as stream_cases, permits as stream_permits
+
+    for module in (cases, permits, network, geocode, blocks, panel, analysis, jobs, incremental,
+                   stream_cases, stream_permits):
         for attr in dir(module):
             if attr.endswith("_SQL") and isinstance(getattr(module, attr), str):
                 out[attr[: -len("_SQL")].lower()] = getattr(module, attr)

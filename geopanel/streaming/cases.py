@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from geopanel.config import DEFAULT, PanelParams
 from geopanel.plans import blocks, cases, panel
+from geopanel.plans.cases import LATEST_CASES_CTE
+from geopanel.plans.panel import BLOCK_DAY_CASE_COUNTS_SQL
 from geopanel.plans.incremental import merge_batch
 from geopanel.sources.storage import Snapshots, write_output
 from geopanel.functions.time import hours_between, parse_ts
@@ -165,3 +167,29 @@ def late_case_stream(spark: SparkSession, landing: str, schema, out: str, checkp
     return (sightings.where(F.col("created_day").isNotNull()).groupBy("created_day")
             .agg(F.count(F.when(~F.col("late"), 1)).alias("on_time"),
                  F.count(F.when(F.col("late"), 1)).alias("late")))
+
+
+# DuckDB SQL stating what each stream holds once every landed file is read:
+# the batch results over the whole table.
+
+STREAM_BLOCK_DAY_CASES_SQL = BLOCK_DAY_CASE_COUNTS_SQL
+
+STREAM_CASE_DEDUP_SQL = ("WITH" + LATEST_CASES_CTE
+                         + "\nSELECT unique_key, status, closed_date, fetched_at FROM latest_cases")
+
+STREAM_LATE_CASES_SQL = """
+WITH first AS (
+  SELECT unique_key, min(fetched_at) AS fetched_at, arg_min(created_date, fetched_at) AS created_date
+  FROM service_requests GROUP BY unique_key
+),
+typed AS (SELECT *, TRY_CAST(created_date AS TIMESTAMP) AS created_ts FROM first),
+per_fetch AS (SELECT fetched_at, max(created_ts) AS m FROM typed GROUP BY fetched_at),
+prior AS (
+  SELECT fetched_at, max(m) OVER (ORDER BY fetched_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p
+  FROM per_fetch
+)
+SELECT CAST(created_ts AS DATE) AS created_day,
+       count(*) FILTER (WHERE NOT coalesce(epoch_us(p - created_ts) / 3.6e9 > 48, false)) AS on_time,
+       count(*) FILTER (WHERE coalesce(epoch_us(p - created_ts) / 3.6e9 > 48, false)) AS late
+FROM typed JOIN prior USING (fetched_at)
+WHERE created_ts IS NOT NULL GROUP BY ALL"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel.config import DEFAULT, PERMIT_COLUMNS, PanelParams
-from geopanel.plans.permits import stage_permits_window
+from geopanel.plans.permits import STAGED_PERMITS_CTE, stage_permits_window
 from geopanel.sources.storage import Snapshots
 from geopanel.streaming.cases import _base, _run, read_landing
 
@@ -30,3 +30,9 @@ def permit_ingest_stream(spark: SparkSession, landing: str, schema, table: str,
 
     _run(read_landing(spark, landing, schema, files_per_batch), merge, checkpoint)
     return snaps.read()
+
+
+# DuckDB SQL stating the staged table once every landed page is read.
+
+STREAM_PERMIT_INGEST_SQL = ("WITH" + STAGED_PERMITS_CTE
+                            + "\nSELECT eventid, startdatetime, enddatetime, parkingheld, borough FROM staged_permits")
