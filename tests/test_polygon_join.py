@@ -66,3 +66,26 @@ def test_read_geojson_files(spark, scratch):
     assert parsed == SQUARE
     lines = read_feature_lines(spark, os.path.join(scratch, "lines.json")).collect()
     assert len(lines) == 2 and lines[0]["properties"]["BORO"] == "1"
+
+
+def test_polygon_panel_matches_general_intersection(spark, data_root):
+    """The buffer panel equals buffers built as polygons and paired by the
+    general intersection join, counted and densified the same way."""
+    from compare import diff_rows
+    from geopanel import queries as Q
+    from geopanel.plans import blocks as B
+    from geopanel.plans.panel import densify
+
+    folder = os.path.join(data_root, "sf0.001")
+    s = Q.Study(spark, folder)
+    pts = (s.cases.select("date", "x", "y").unionByName(s.locations.select("date", "x", "y").withColumn("_p", F.lit(1)),
+                                                        allowMissingColumns=True))
+    shapes = pts.select("date", F.col("_p").isNotNull().alias("is_permit"),
+                        G.buffer_polygon(F.col("x"), F.col("y"), 200.0).alias("other_parts"))
+    pairs = intersects_join(s.features.select("feature_no", "boro", "block", "parts"), shapes, 400.0)
+    counts = pairs.groupBy("boro", "block", "date").agg(
+        F.count(F.when(F.col("is_permit"), 1)).alias("permits"),
+        F.count(F.when(~F.col("is_permit"), 1)).alias("cases_311"))
+    want = densify(B.zone_day_grid(s.districts, s.params), counts, ["permits", "cases_311"]).collect()
+    got = Q.activity_panel_polygon(spark, folder).collect()
+    assert diff_rows(got, want)[:2] == (0, 0)
