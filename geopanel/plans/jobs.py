@@ -22,7 +22,7 @@ from geopanel.config import DEFAULT, PanelParams
 from geopanel.plans import blocks, cases, geocode, network, panel, permits
 from geopanel.session import shared_dir
 from geopanel.sources import sinks
-from geopanel.sources.storage import materialize, read_output, write_output
+from geopanel.sources.storage import materialize, write_new
 from geopanel.plans.panel import ACTIVITY_PANEL_SQL
 from geopanel.tables import read_table
 
@@ -75,27 +75,26 @@ def panel_from_stages(spark: SparkSession, folder: str, staged_cases: DataFrame,
 def activity_panel_job(spark: SparkSession, folder: str, work: str | None = None,
                        params: PanelParams = DEFAULT, refresh: bool = False,
                        output_table: str = "points_by_block") -> DataFrame:
-    """Stage, build, compute and replace ``{work}/{output_table}``; returns
-    the written table."""
+    """Stage, build, compute and make the panel the current version of
+    ``{work}/{output_table}``; returns the written table."""
     work = work or work_folder(spark, folder, params)
     staged_cases, staged_permits = stage_feeds(spark, folder, work, params, refresh)
     gaz = cached_gazetteer(spark, folder, f"{work}/gazetteer", params, refresh)
     result = panel_from_stages(spark, folder, staged_cases, staged_permits, gaz, params)
-    out = f"{work}/{output_table}"
-    sinks.write_table(result, out)
-    return read_output(spark, out)
+    return sinks.write_table(result, f"{work}/{output_table}")
 
 
 def export_panel_csv(spark: SparkSession, panel_df: DataFrame, path: str) -> DataFrame:
-    """Write the panel as CSV with a header (replacing ``path``) and read it back typed."""
-    sinks.write_csv(panel_df, path)
-    return sinks.read_csv(spark, path, PANEL_SCHEMA)
+    """Make the panel the current version of the CSV table at ``path`` (with a
+    header) and read it back typed."""
+    return sinks.replace_csv(spark, panel_df, path, PANEL_SCHEMA)
 
 
 def write_panel_by_date(spark: SparkSession, panel_df: DataFrame, path: str) -> DataFrame:
-    """Write the panel partitioned by date (replacing ``path``) and read it back."""
-    sinks.write_partitioned_by_date(panel_df, path)
-    return spark.read.parquet(path).select("boro", "block", "date", "boro_cd", "permits", "cases_311")
+    """Make the panel the current version of the date-partitioned table at
+    ``path`` and read it back."""
+    back = sinks.replace_partitioned_by_date(panel_df, path)
+    return back.select("boro", "block", "date", "boro_cd", "permits", "cases_311")
 
 
 def write_geocode_outputs(located: DataFrame, rejects: DataFrame, path: str, strict: bool = False) -> DataFrame:
@@ -109,14 +108,14 @@ def write_geocode_outputs(located: DataFrame, rejects: DataFrame, path: str, str
         n = rejects.count()
         if n:
             raise ValueError(f"{n} parking segments could not be located; see the rejects")
-    write_output(located, f"{path}/located")
-    write_output(rejects, f"{path}/rejects")
+    write_new(located, f"{path}/located")
+    write_new(rejects, f"{path}/rejects")
     return spark.read.parquet(f"{path}/rejects")
 
 
 def quarantine(df: DataFrame, path: str) -> DataFrame:
-    """Write rows set aside by validation to their own table and read it back."""
-    write_output(df, path)
+    """Write rows set aside by validation to their own new table and read it back."""
+    write_new(df, path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -1,7 +1,10 @@
 """Writers for results: CSV, tables, date-partitioned tables and GeoJSON.
 
-Every writer replaces its target rather than appending to it, so rerunning a
-job leaves one copy of its result.
+Writers never delete: ``write_*`` functions create a folder that must not
+exist yet, and ``replace_*`` functions keep the target as numbered versions
+(see ``geopanel.sources.storage``), where the newest complete version is the
+table.  Rerunning a job therefore never leaves two copies of its result in
+the current version, and never removes what was there before.
 """
 
 from __future__ import annotations
@@ -9,53 +12,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopanel.sources.storage import write_output
+from geopanel.sources.storage import Snapshots, write_new
 
 TABLE_FORMATS = ("parquet", "orc", "json", "csv", "table", "jdbc")
+CSV_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV files with a header row; dates as ``YYYY-MM-DD``."""
-    write_output(df, path, "csv", header="true", dateFormat="yyyy-MM-dd")
+    """CSV files with a header row, dates as ``YYYY-MM-DD``, in a new folder."""
+    write_new(df, path, "csv", **CSV_OPTIONS)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV folder written by ``write_csv`` with a declared schema."""
-    return spark.read.schema(schema).option("header", "true").option("dateFormat", "yyyy-MM-dd").csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
-def write_table(df: DataFrame, target: str, fmt: str = "parquet", table_name: str | None = None,
-                partition_by: list[str] | None = None, **options) -> None:
-    """Replace a result table.
+def csv_table(spark: SparkSession, path: str, schema: str) -> Snapshots:
+    """The versions of a CSV table kept under ``path``."""
+    return Snapshots(spark, path, "csv", schema=schema, **CSV_OPTIONS)
+
+
+def replace_csv(spark: SparkSession, df: DataFrame, path: str, schema: str) -> DataFrame:
+    """Make ``df`` the current version of the CSV table at ``path`` and read
+    it back typed by ``schema``."""
+    return csv_table(spark, path, schema).replace(df)
+
 
-    ``fmt`` is a file format (``target`` is then a folder), ``table`` for a
-    catalog table named ``table_name`` (default ``default``), or ``jdbc``
-    (``target`` is the JDBC URL, ``table_name`` the table).  Anything else
-    is an error.
+def write_table(df: DataFrame, target: str, fmt: str = "parquet", table_name: str | None = None,
+                partition_by: list[str] | None = None, **options) -> DataFrame | None:
+    """Store a result table.
+
+    ``fmt`` is a file format: ``target`` is then the table's folder and
+    ``df`` becomes its next version (returned, read back).  ``table`` creates
+    the catalog table ``table_name`` (default ``default``) and ``jdbc`` the
+    table ``table_name`` at the JDBC URL ``target``; both refuse to drop an
+    existing table.  Anything else is an error.
     """
     if fmt not in TABLE_FORMATS:
         raise ValueError(f"unknown output format {fmt!r}; use one of {', '.join(TABLE_FORMATS)}")
     if fmt == "table":
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(table_name or "default")
-    elif fmt == "jdbc":
-        df.write.mode("overwrite").jdbc(target, table_name or "default", properties=options)
-    else:
-        write_output(df, target, fmt, partition_by, **options)
+        return None
+    if fmt == "jdbc":
+        df.write.mode("errorifexists").jdbc(target, table_name or "default", properties=options)
+        return None
+    return Snapshots(df.sparkSession, target, fmt, partition_by, **options).replace(df)
 
 
 def write_partitioned_by_date(df: DataFrame, path: str, date_column: str = "date") -> None:
-    """A Parquet table partitioned by day, so a reader of one day touches
+    """A new Parquet table partitioned by day, so a reader of one day touches
     one folder.  Rows are clustered by day first so each task writes few
     files per day."""
-    write_output(df.repartition(date_column), path, "parquet", [date_column])
+    write_new(df.repartition(date_column), path, "parquet", [date_column])
+
+
+def replace_partitioned_by_date(df: DataFrame, path: str, date_column: str = "date") -> DataFrame:
+    """Make ``df`` the current version of the day-partitioned table at
+    ``path``; returns it read back."""
+    return Snapshots(df.sparkSession, path, "parquet", [date_column]).replace(df.repartition(date_column))
 
 
 def write_geojson_lines(features: DataFrame, path: str, column: str = "feature") -> None:
     """Line-delimited GeoJSON: one Feature text per line, many files."""
-    write_output(features.select(column), path, "text")
+    write_new(features.select(column), path, "text")
 
 
 def feature_collections(features: DataFrame, shards: int, column: str = "feature") -> DataFrame:
@@ -69,7 +92,7 @@ def feature_collections(features: DataFrame, shards: int, column: str = "feature
 
 def write_feature_collections(features: DataFrame, path: str, shards: int, column: str = "feature") -> None:
     docs = feature_collections(features, shards, column)
-    write_output(docs.repartition(shards), path, "text")
+    write_new(docs.repartition(shards), path, "text")
 
 
 def append_batch(df: DataFrame, path: str) -> None:

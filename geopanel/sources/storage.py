@@ -1,36 +1,37 @@
-"""Stage-once outputs and numbered table snapshots on shared storage.
+"""Stage-once outputs and numbered versions of a table on shared storage.
 
 Spark's file committer writes a ``_SUCCESS`` marker only after every task's
 output has been committed.  A folder with the marker is a complete result; a
-folder without it is what a stopped job left behind and counts as absent.
-That is the whole protocol: a stage is rebuilt (overwriting its folder)
-unless its marker exists, so a rerun after any stop reaches the same result
-as an uninterrupted run without losing or repeating rows.
-
-Merged tables are kept as numbered snapshots: ``{path}/seq=N`` holds the
-complete table after N merges.  A merge reads the newest complete snapshot
-and writes the next number, so a stopped merge leaves the table as it was
-before (its folder has no marker) and a rerun repeats the same step.
+folder without it is what a stopped job left behind and is ignored.
+
+Nothing here deletes or overwrites: every write goes to a folder that does
+not exist yet.  A table is kept as numbered versions, ``{path}/seq=N-<id>``,
+and readers take the complete version with the highest number.  Replacing a
+table writes the next number; a stopped write leaves the previous version
+current and a rerun writes the same step again under a fresh name.  Old and
+partial versions stay where they are for whoever manages the storage.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS = "_SUCCESS"
+_VERSION = re.compile(r"seq=(\d+)-[0-9a-f]+")
 
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
+    fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
@@ -40,66 +41,95 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
-    fs, p, _ = _fs(spark, path)
+    fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
     return [str(s.getPath().getName()) for s in fs.listStatus(p)]
 
 
-def read_output(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    return spark.read.format(fmt).options(**options).load(path)
+def read_output(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None,
+                **options) -> DataFrame:
+    reader = spark.read.format(fmt).options(**options)
+    if schema:
+        reader = reader.schema(schema)
+    return reader.load(path)
 
 
-def write_output(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
-                 **options) -> None:
-    """Replace ``path`` with ``df``; the marker appears only on success."""
-    writer = df.write.mode("overwrite").format(fmt).options(**options)
+def write_new(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+              **options) -> None:
+    """Write ``df`` to ``path``, which must not exist yet; the marker
+    appears only on success.  Existing data is never replaced."""
+    writer = df.write.mode("errorifexists").format(fmt).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
-def materialize(spark: SparkSession, build: Callable[[], DataFrame], path: str, refresh: bool = False,
-                fmt: str = "parquet", partition_by: list[str] | None = None, **options) -> DataFrame:
-    """Reuse the complete output at ``path``, or build, write and read it back.
-
-    ``refresh`` rebuilds even when a complete output exists.  Reading the
-    written copy back cuts the lineage, so later stages neither recompute
-    the stage nor depend on the executors that built it.
-    """
-    if refresh or not is_complete(spark, path):
-        write_output(build(), path, fmt, partition_by, **options)
-    return read_output(spark, path, fmt, **options)
-
-
 class Snapshots:
-    """Numbered complete copies of one table under ``path``."""
+    """Numbered complete versions of one table under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet",
+                 partition_by: list[str] | None = None, schema: str | None = None, **options):
         self.spark, self.path = spark, path.rstrip("/")
+        self.fmt, self.partition_by, self.schema, self.options = fmt, partition_by, schema, options
 
-    def folder(self, seq: int) -> str:
-        return f"{self.path}/seq={seq:08d}"
+    def _complete(self) -> dict[int, str]:
+        found: dict[int, str] = {}
+        for name in sorted(list_children(self.spark, self.path)):
+            m = _VERSION.fullmatch(name)
+            if m and is_complete(self.spark, f"{self.path}/{name}"):
+                found.setdefault(int(m.group(1)), f"{self.path}/{name}")
+        return found
 
     def complete(self) -> list[int]:
-        out = []
-        for name in list_children(self.spark, self.path):
-            m = re.fullmatch(r"seq=(\d+)", name)
-            if m and is_complete(self.spark, f"{self.path}/{name}"):
-                out.append(int(m.group(1)))
-        return sorted(out)
+        return sorted(self._complete())
 
     def latest(self) -> int | None:
         seqs = self.complete()
         return seqs[-1] if seqs else None
 
+    def folder(self, seq: int) -> str | None:
+        """The folder of complete version ``seq`` (None if there is none)."""
+        return self._complete().get(seq)
+
     def read(self, seq: int | None = None) -> DataFrame | None:
         seq = self.latest() if seq is None else seq
-        if seq is None:
+        folder = self.folder(seq) if seq is not None else None
+        if folder is None:
             return None
-        return self.spark.read.parquet(self.folder(seq))
+        return read_output(self.spark, folder, self.fmt, self.schema, **self.options)
+
+    def read_each(self) -> DataFrame | None:
+        """One complete folder of every version, read together (for tables
+        kept as a series of parts, one per step)."""
+        folders = list(self._complete().values())
+        if not folders:
+            return None
+        reader = self.spark.read.format(self.fmt).options(**self.options)
+        if self.schema:
+            reader = reader.schema(self.schema)
+        return reader.load(folders)
 
     def write(self, df: DataFrame, seq: int) -> DataFrame:
-        """Write snapshot ``seq`` (replacing a partial one) and read it back."""
-        write_output(df, self.folder(seq))
-        return self.spark.read.parquet(self.folder(seq))
+        """Write version ``seq`` to a fresh folder and read it back."""
+        folder = f"{self.path}/seq={seq:08d}-{uuid.uuid4().hex[:12]}"
+        write_new(df, folder, self.fmt, self.partition_by, **self.options)
+        return read_output(self.spark, folder, self.fmt, self.schema, **self.options)
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Make ``df`` the current table: write the next version."""
+        return self.write(df, (self.latest() or 0) + 1)
+
+
+def materialize(spark: SparkSession, build: Callable[[], DataFrame], path: str, refresh: bool = False,
+                fmt: str = "parquet", partition_by: list[str] | None = None, **options) -> DataFrame:
+    """Reuse the complete output kept at ``path``, or build, write and read it.
+
+    ``refresh`` builds a new version even when a complete one exists.
+    Reading the written copy back cuts the lineage, so later stages neither
+    recompute the stage nor depend on the executors that built it.
+    """
+    versions = Snapshots(spark, path, fmt, partition_by, **options)
+    if refresh or versions.latest() is None:
+        return versions.replace(build())
+    return versions.read()

@@ -18,7 +18,7 @@ from geopanel.plans import blocks, cases, panel
 from geopanel.plans.cases import LATEST_CASES_CTE
 from geopanel.plans.panel import BLOCK_DAY_CASE_COUNTS_SQL
 from geopanel.plans.incremental import merge_batch
-from geopanel.sources.storage import Snapshots, write_output
+from geopanel.sources.storage import Snapshots
 from geopanel.functions.time import hours_between, parse_ts
 
 
@@ -130,6 +130,7 @@ def late_case_stream(spark: SparkSession, landing: str, schema, out: str, checkp
               .select("unique_key", F.col("_f.fetched_at").alias("fetched_at"),
                       F.col("_f.created_date").alias("created_date")))
     marks = Snapshots(spark, f"{out}/marks")
+    sightings = Snapshots(spark, f"{out}/sightings")
 
     def classify(batch: DataFrame, epoch: int) -> None:
         prior = _base(marks, epoch)
@@ -148,8 +149,8 @@ def late_case_stream(spark: SparkSession, landing: str, schema, out: str, checkp
             prefix = prefix.withColumn("_prior", F.greatest(F.col("_prior"), carried_ts))
         joined = rows.join(prefix.select("fetched_at", "_prior"), "fetched_at")
         late = F.coalesce(hours_between(F.col("_prior"), F.col("created_ts")) > delay_hours, F.lit(False))
-        write_output(joined.select("unique_key", F.to_date("created_ts").alias("created_day"), late.alias("late")),
-                     f"{out}/sightings/epoch={epoch:08d}")
+        sightings.write(joined.select("unique_key", F.to_date("created_ts").alias("created_day"),
+                                      late.alias("late")), epoch + 1)
         top = rows.agg(F.max("created_ts").alias("c"), F.max("fetched_at").alias("f")).first()
 
         def later(a, b):
@@ -163,8 +164,8 @@ def late_case_stream(spark: SparkSession, landing: str, schema, out: str, checkp
     # The aggregated micro-batch itself is not cached (its plan refers to
     # the state store); the handler caches its own projection instead.
     _run(firsts, classify, checkpoint, "update", persist=False)
-    sightings = spark.read.parquet(f"{out}/sightings")
-    return (sightings.where(F.col("created_day").isNotNull()).groupBy("created_day")
+    every = sightings.read_each()
+    return (every.where(F.col("created_day").isNotNull()).groupBy("created_day")
             .agg(F.count(F.when(~F.col("late"), 1)).alias("on_time"),
                  F.count(F.when(F.col("late"), 1)).alias("late")))
 

@@ -60,13 +60,15 @@ def test_incremental_panel_equals_batch_panel(spark, data_root):
 
 def test_panel_job_reuses_stages(spark, data_root, scratch):
     from geopanel.plans.jobs import activity_panel_job
+    from geopanel.sources.storage import Snapshots
 
     folder = os.path.join(data_root, "sf0.001")
+    stage = Snapshots(spark, os.path.join(scratch, "staged_cases"))
     first = activity_panel_job(spark, folder, work=scratch).collect()
-    marker = os.path.join(scratch, "staged_cases", "_SUCCESS")
-    stamp = os.path.getmtime(marker)
+    assert stage.complete() == [1]
     second = activity_panel_job(spark, folder, work=scratch).collect()
-    assert os.path.getmtime(marker) == stamp
+    assert stage.complete() == [1]
     assert diff_rows(first, second)[:2] == (0, 0)
-    activity_panel_job(spark, folder, work=scratch, refresh=True)
-    assert os.path.getmtime(marker) != stamp
+    third = activity_panel_job(spark, folder, work=scratch, refresh=True).collect()
+    assert stage.complete() == [1, 2]
+    assert diff_rows(first, third)[:2] == (0, 0)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from geopanel.plans.permits import union_feed_pages
 from geopanel.sources import sinks
 from geopanel.sources.feed import apply_hook, query_params, read_feed_pages
-from geopanel.sources.storage import Snapshots, is_complete, materialize
+from geopanel.sources.storage import Snapshots, materialize
 
 REPLAY = "geopanel.sources.feed:replay_fetch"
 
@@ -69,41 +69,45 @@ def test_hook_runs_per_batch(spark):
     assert sorted(r["v"] for r in out.collect()) == ["a", "b"]
 
 
-def test_materialize_rebuilds_incomplete_and_reuses_complete(spark, scratch):
+def test_materialize_reuses_complete_and_ignores_partial(spark, scratch):
     path = os.path.join(scratch, "stage")
-    os.makedirs(path)
-    spark.range(3).write.mode("overwrite").parquet(os.path.join(scratch, "junk"))
+    # A partial version left by a stopped run: no completion marker.
+    os.makedirs(os.path.join(path, "seq=00000001-abcdef"))
     calls = []
 
     def build():
         calls.append(1)
         return spark.range(5)
 
-    assert not is_complete(spark, path)
     assert materialize(spark, build, path).count() == 5
     assert materialize(spark, build, path).count() == 5
     assert len(calls) == 1
     assert materialize(spark, build, path, refresh=True).count() == 5
     assert len(calls) == 2
+    assert os.path.isdir(os.path.join(path, "seq=00000001-abcdef"))
 
 
 def test_snapshots_skip_partial(spark, scratch):
     snaps = Snapshots(spark, os.path.join(scratch, "t"))
     snaps.write(spark.range(2), 1)
-    os.makedirs(snaps.folder(2))
+    os.makedirs(os.path.join(scratch, "t", "seq=00000002-0123ab"))
     assert snaps.latest() == 1 and snaps.read().count() == 2
+    snaps.write(spark.range(3), 2)
+    assert snaps.latest() == 2 and snaps.read().count() == 3
 
 
-def test_csv_round_trip_and_overwrite(spark, scratch):
-    df = spark.createDataFrame([(1, 2, dt.date(2023, 8, 1), 101, 0, 3)],
-                               "boro int, block int, date date, boro_cd int, permits bigint, cases_311 bigint")
+def test_csv_replace_keeps_one_current_copy(spark, scratch):
+    schema = "boro int, block int, date date, boro_cd int, permits bigint, cases_311 bigint"
+    df = spark.createDataFrame([(1, 2, dt.date(2023, 8, 1), 101, 0, 3)], schema)
     path = os.path.join(scratch, "csv")
-    sinks.write_csv(df, path)
-    sinks.write_csv(df, path)
-    back = sinks.read_csv(spark, path, "boro int, block int, date date, boro_cd int, permits bigint, cases_311 bigint")
+    sinks.replace_csv(spark, df, path, schema)
+    back = sinks.replace_csv(spark, df, path, schema)
     assert back.collect() == df.collect()
-    text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".csv"))
+    current = sinks.csv_table(spark, path, schema).folder(2)
+    text = "".join(open(os.path.join(current, f)).read() for f in os.listdir(current) if f.endswith(".csv"))
     assert text.startswith("boro,block,date") and "2023-08-01" in text
+    with pytest.raises(Exception):
+        sinks.write_csv(df, current)
 
 
 def test_partitioned_by_date(spark, scratch):
