@@ -150,7 +150,7 @@ def buffer_intersects(edges: str, distance: str, px: str, py: str, radius: float
     normals = buffer_normals(n)
     # Touching counts: a polygon vertex exactly on a buffer edge must not be
     # lost to rounding in the normals, so the half-planes get a margin far
-    # below any survey precision.
+    # below any measurement precision.
     num = f"(nv.c * (e.ax - {px}) + nv.s * (e.ay - {py}) - {h + TOUCH_TOLERANCE!r}D)"
     den = "(nv.c * e.dx + nv.s * e.dy)"
     step = (f"CASE WHEN {den} = 0 THEN named_struct('t0', acc.t0, 't1', acc.t1, 'ok', acc.ok AND {num} <= 0)"
