@@ -96,8 +96,12 @@ def distance_join(points: DataFrame, polygons: DataFrame, radius: float,
     near_box = ((px >= F.col("_minx") - r) & (px <= F.col("_maxx") + r)
                 & (py >= F.col("_miny") - r) & (py <= F.col("_maxy") + r))
     joined = pts.join(cells, ["_cx", "_cy"]).where(near_box)
-    with_d = joined.withColumn(distance_col, G.point_polygon_distance("_edges", "_nparts", x, y))
-    out = with_d.where(F.col(distance_col) <= F.lit(r))
+    # The cheap edge test settles most candidates; the ray test runs only for
+    # points farther than the radius from every edge.  The distance itself is
+    # computed for matched pairs only, and not at all when a caller drops it.
+    within = ((G.edge_distance_sq("_edges", x, y) <= F.lit(r * r))
+              | G.point_inside("_edges", "_nparts", x, y))
+    out = joined.where(within).withColumn(distance_col, G.point_polygon_distance("_edges", "_nparts", x, y))
     return out.drop(*_internal(out))
 
 
@@ -121,7 +125,9 @@ def buffer_join(points: DataFrame, polygons: DataFrame, radius: float,
     near_box = ((px >= F.col("_minx") - r) & (px <= F.col("_maxx") + r)
                 & (py >= F.col("_miny") - r) & (py <= F.col("_maxy") + r))
     joined = pts.join(cells, ["_cx", "_cy"]).where(near_box)
-    with_d = joined.withColumn(distance_col, G.point_polygon_distance("_edges", "_nparts", x, y))
+    within = ((G.edge_distance_sq("_edges", x, y) <= F.lit(r * r))
+              | G.point_inside("_edges", "_nparts", x, y))
+    with_d = joined.where(within).withColumn(distance_col, G.point_polygon_distance("_edges", "_nparts", x, y))
     out = with_d.where(G.buffer_intersects("_edges", distance_col, x, y, r))
     return out.drop(*_internal(out))
 
