@@ -127,7 +127,10 @@ def buffer_join(points: DataFrame, polygons: DataFrame, radius: float,
     joined = pts.join(cells, ["_cx", "_cy"]).where(near_box)
     within = ((G.edge_distance_sq("_edges", x, y) <= F.lit(r * r))
               | G.point_inside("_edges", "_nparts", x, y))
-    with_d = joined.where(within).withColumn(distance_col, G.point_polygon_distance("_edges", "_nparts", x, y))
+    # The buffer test reads the distance three times; computing it inside a
+    # one-element generator keeps the filter from inlining it three times.
+    distance = F.explode(F.array(G.point_polygon_distance("_edges", "_nparts", x, y))).alias(distance_col)
+    with_d = joined.where(within).select("*", distance)
     out = with_d.where(G.buffer_intersects("_edges", distance_col, x, y, r))
     return out.drop(*_internal(out))
 
