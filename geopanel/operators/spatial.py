@@ -159,8 +159,10 @@ def nearest_distance(points: DataFrame, polygons: DataFrame, key: str, start_rad
         px, py = F.col(x), F.col(y)
         near_box = ((px >= F.col("_minx") - radius) & (px <= F.col("_maxx") + radius)
                     & (py >= F.col("_miny") - radius) & (py <= F.col("_maxy") + radius))
-        pairs = (pts.join(cells, ["_cx", "_cy"]).where(near_box)
-                 .withColumn("_d", G.point_polygon_distance("_edges", "_nparts", x, y))
+        # The distance is built once per candidate inside a one-element
+        # generator, so the filter on it does not evaluate it a second time.
+        distance = F.explode(F.array(G.point_polygon_distance("_edges", "_nparts", x, y))).alias("_d")
+        pairs = (pts.join(cells, ["_cx", "_cy"]).where(near_box).select("*", distance)
                  .where(F.col("_d") <= F.lit(radius)))
         best = pairs.groupBy(key).agg(F.min("_d").alias("nearest_distance")).checkpoint(eager=True)
         found.append(best)
