@@ -37,3 +37,20 @@ def test_resolution_quantile_ranks(spark, data_root):
             lo, hi = bisect.bisect_left(vals, r[col]), bisect.bisect_right(vals, r[col])
             target = q * n
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_panel_totals_with_every_block_are_exact(spark, data_root):
+    """Sampling every block must reproduce the panel's borough totals."""
+    from geopanel.plans.analysis import approx_panel_totals
+
+    folder = os.path.join(data_root, "sf0.001")
+    s = Q.Study(spark, folder)
+    got = {r["boro"]: (r["blocks"], r["sampled_blocks"], r["permits_estimate"], r["cases_311_estimate"])
+           for r in approx_panel_totals(s.cases, s.locations, s.features, s.districts, s.params, percent=100).collect()}
+    exact = {r["boro"]: (r["blocks"], r["permits"], r["cases_311"]) for r in
+             s.panel.groupBy("boro").agg(F.countDistinct("block").alias("blocks"), F.sum("permits").alias("permits"),
+                                         F.sum("cases_311").alias("cases_311")).collect()}
+    assert set(got) == set(exact)
+    for boro, (blocks, sampled, permits, cases) in got.items():
+        assert blocks == sampled == exact[boro][0]
+        assert permits == exact[boro][1] and cases == exact[boro][2]
