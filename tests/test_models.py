@@ -75,3 +75,24 @@ def test_expected_cases_hold_out(spark):
     model_err = np.mean(np.abs(scored["cases_311"] - scored["expected"]))
     mean_err = np.mean(np.abs(scored["cases_311"] - train.toPandas()["cases_311"].mean()))
     assert model_err < mean_err
+
+
+def test_sensitivity_ranking_finds_the_affected_district(spark):
+    """Filming doubles complaints in district 101 only; it ranks first."""
+    from geopanel.plans.models import expected_cases_forecast, filming_sensitivity_ranking
+
+    rng = np.random.default_rng(9)
+    start = dt.date(2023, 8, 7)
+    rows = []
+    for b in range(40):
+        cd = 101 if b < 20 else 102
+        for d in range(84):
+            filming = int(rng.random() < 0.25)
+            mu = 3.0 * (2.0 if (filming and cd == 101) else 1.0)
+            rows.append((1, b, start + dt.timedelta(days=d), cd, filming, int(rng.poisson(mu))))
+    panel = spark.createDataFrame(rows, "boro int, block int, date date, boro_cd int, permits bigint, cases_311 bigint")
+    ranking = {r["boro_cd"]: (r["rank"], r["ratio"]) for r in filming_sensitivity_ranking(panel).collect()}
+    assert ranking[101][0] == 1 and ranking[101][1] == pytest.approx(2.0, rel=0.15)
+    assert ranking[102][1] == pytest.approx(1.0, rel=0.15)
+    scored = expected_cases_forecast(panel).toPandas()
+    assert scored.loc[scored["boro_cd"] == 101, "z"].mean() > scored.loc[scored["boro_cd"] == 102, "z"].mean()
