@@ -6,12 +6,36 @@ from ``folder`` and returns a DataFrame with one result for all of their rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geopanel.llm.jaccard_join import jaccard_components
+from geopanel.llm.language import learn_profiles, predict_language
+from geopanel.llm.toxicity import score_toxicity, train
 from geopanel.tables import read_table
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by shared five-word shingles, at a similarity of 0.8."""
     return jaccard_components(read_table(spark, folder, "documents"))
+
+
+def _fold(folds: int) -> Column:
+    """The fold of a document: a checksum of its doc_id modulo ``folds``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; fold 0 of 5 is held out of training."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", _fold(5) == 0)
+    profiles = learn_profiles(docs.where("not held_out").select("doc_id", "text", "lang"))
+    return predict_language(docs.select("doc_id", "held_out", "text"), profiles).drop("text")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document; fold 1 of 3 is held out of training."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _fold(3) == 1)
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
+    model = train(docs.where("not held_out").join(labels, "doc_id"))
+    return score_toxicity(docs, model).select(
+        "doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))

@@ -67,9 +67,12 @@ def chunks(texts: pa.Array, limit: int = CHUNK) -> Iterator[tuple[int, np.ndarra
         row = end
 
 
-def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and each row's first word (one more at the end)."""
-    word = ~_SPACE[data]
+def word_hashes(offsets: np.ndarray, data: np.ndarray, gap: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and each row's first word (one more at the end).
+
+    ``gap`` says for each of the 256 bytes whether it separates words.
+    """
+    word = ~gap[data]
     starts = word.copy()
     starts[1:] &= ~word[:-1]
     inner = offsets[:-1][offsets[:-1] < len(data)]
