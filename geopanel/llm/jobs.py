@@ -6,11 +6,16 @@ from ``folder`` and returns a DataFrame with one result for all of their rows.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geopanel.llm.fingerprints import fingerprint_edits
 from geopanel.llm.jaccard_join import jaccard_components
 from geopanel.llm.language import learn_profiles, predict_language
+from geopanel.llm.packing import pack
+from geopanel.llm.token_counts import token_counts
 from geopanel.llm.toxicity import score_toxicity, train
 from geopanel.tables import read_table
 
@@ -39,3 +44,25 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = train(docs.where("not held_out").join(labels, "doc_id"))
     return score_toxicity(docs, model).select(
         "doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
+
+
+def _vocabulary(name: str, tokenizers: str | None) -> str:
+    """A vocabulary file's content, from the folder ``tokenizers`` or TOKENIZER_DIR."""
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether they exceed 2048."""
+    return token_counts(read_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json", tokenizers))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of a copy with its last quarter replaced."""
+    return fingerprint_edits(read_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's tokens in sequences of up to 1024, one row per piece."""
+    pieces = pack(read_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.tiktoken", tokenizers))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
