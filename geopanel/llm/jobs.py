@@ -11,10 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geopanel.llm.decontaminate import contaminated
 from geopanel.llm.fingerprints import fingerprint_edits
 from geopanel.llm.jaccard_join import jaccard_components
 from geopanel.llm.language import learn_profiles, predict_language
 from geopanel.llm.packing import pack
+from geopanel.llm.sharding import balanced_shards
+from geopanel.llm.tables import stored
 from geopanel.llm.token_counts import token_counts
 from geopanel.llm.toxicity import score_toxicity, train
 from geopanel.tables import read_table
@@ -66,3 +69,19 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
     """Every document's tokens in sequences of up to 1024, one row per piece."""
     pieces = pack(read_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.tiktoken", tokenizers))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight shards of equal count, equal texts together where the counts allow."""
+    text = F.coalesce("text", F.lit(""))
+    docs = stored(read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("link")), "sizes")
+    placed = balanced_shards(docs.select("doc_id"), docs.select("doc_id", "link"))
+    return docs.join(placed, "doc_id").select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
