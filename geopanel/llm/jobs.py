@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from geopanel.llm.decontaminate import contaminated
 from geopanel.llm.fingerprints import fingerprint_edits
+from geopanel.llm.html_text import page_texts
 from geopanel.llm.jaccard_join import jaccard_components
 from geopanel.llm.language import learn_profiles, predict_language
+from geopanel.llm.licences import licences
 from geopanel.llm.packing import pack
 from geopanel.llm.sharding import balanced_shards
 from geopanel.llm.tables import stored
@@ -65,9 +67,14 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return fingerprint_edits(read_table(spark, folder, "documents"))
 
 
-def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Every document's tokens in sequences of up to 1024, one row per piece."""
-    pieces = pack(read_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.tiktoken", tokenizers))
+def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The tokens of ``docs`` in sequences of up to 1024, one row per piece."""
+    return pack(docs, _vocabulary("byte_bpe_50k.tiktoken", tokenizers))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's tokens lie in packed sequences, with a checksum of each piece."""
+    pieces = pack_documents(read_table(spark, folder, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
@@ -85,3 +92,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = balanced_shards(docs.select("doc_id"), docs.select("doc_id", "link"))
     return docs.join(placed, "doc_id").select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices and texts that documents contain."""
+    return licences(read_table(spark, folder, "documents"))
+
+
+def visible_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page."""
+    return page_texts(read_table(spark, folder, "pages"))

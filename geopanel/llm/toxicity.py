@@ -17,13 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geopanel.llm.shingles import chunks, mix, word_hashes
+from geopanel.llm.shingles import NOT_ALNUM, chunks, mix, word_hashes
 
 SAMPLE_ROWS = 3000  # labelled documents of each label read for the fit, at most
 
-# Everything ASCII but letters and digits separates words here.
-_GAP = np.array([k < 128 and not chr(k).isalnum() for k in range(256)])
-
 
 @dataclass(frozen=True)
 class Model:
@@ -38,7 +35,7 @@ def features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
     """(first row, rows, feature hashes, row of each feature) for parts of a
     batch; a feature may repeat."""
     for first, offsets, data in chunks(texts):
-        words, starts = word_hashes(offsets, data, _GAP)
+        words, starts = word_hashes(offsets, data, NOT_ALNUM)
         row = np.repeat(np.arange(len(offsets) - 1), np.diff(starts))
         found, rows = [words], [row]
         for gap in (1, 2):
