@@ -16,6 +16,10 @@ whole texts.
 * Members of a group meet its smallest document first.  Only candidates that
   are still in different components are compared after that, so a large group
   of copies costs about one comparison for each member.
+* For these, ``PARITY`` bits of each document say whether the number of its
+  shingles in each of so many hash classes is odd.  Two sets differ in at least
+  as many shingles as their bits do, which rules out most pairs that merely
+  repeat the same passages before any text is read.
 """
 
 from __future__ import annotations
@@ -34,6 +38,7 @@ from geopanel.llm.tables import components, stored
 LEVELS = ((2, 28), (16, 25), (256, 22))  # documents with a shingle, and log2 of the bits that mark such shingles
 FREQUENT = 2  # levels that make a shingle frequent
 PAIRED = 100  # documents with up to so many shingles index frequent ones in pairs
+PARITY = 512  # a multiple of 64
 BUFFER = 1 << 21  # shingles sorted at a time
 
 
@@ -121,18 +126,21 @@ def _indexed(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys = [], []
+            sizes, keys, bits = [], [], []
             for s in shingle_sets(batch.column(1), width):
                 sizes.append(len(s))
                 found = index_keys(s, _levels(tables.value, s), percent) if len(s) else s
                 keys.append(found.view(np.int64) if len(found) else None)
+                odd = np.bincount((s % np.uint64(PARITY)).astype(np.int64), minlength=PARITY) % 2 if len(found) else None
+                bits.append(None if odd is None else np.packbits(odd.astype(bool)).view(np.int64))
             linked = pa.array([k is not None for k in keys])
             yield pa.record_batch({
                 "doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()),
-                "keys": pa.array(keys, pa.list_(pa.int64())),
+                "keys": pa.array(keys, pa.list_(pa.int64())), "bits": pa.array(bits, pa.list_(pa.int64())),
                 "text": pa.compute.if_else(linked, batch.column(1), pa.scalar(None, batch.column(1).type))})
 
-    return stored(docs.mapInArrow(index, "doc_id long, n_shingles long, keys array<long>, text string"), "indexed")
+    return stored(docs.mapInArrow(index, "doc_id long, n_shingles long, keys array<long>, bits array<long>, text string"),
+                  "indexed")
 
 
 def _verified(pairs: DataFrame, indexed: DataFrame, width: int, percent: int) -> DataFrame:
@@ -173,14 +181,18 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     links = stored(_verified(pairs, indexed, width, percent), "links")
     found = components(links)
 
+    keys = indexed.where("keys is not null and doc_id is not null").select(
+        "doc_id", "n_shingles", "bits", F.explode("keys").alias("key"))
     known = keys.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     mixed = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low != high")
     left = stored(known.join(mixed.select("key"), "key"), "left")
+    differ = " + ".join(f"bit_count(x.bits[{k}] ^ y.bits[{k}])" for k in range(PARITY // 64))
     more = (left.alias("x").join(left.alias("y"), "key")
             .where(F.expr(f"x.component < y.component and 100 * x.n_shingles >= {percent} * y.n_shingles "
-                          f"and 100 * y.n_shingles >= {percent} * x.n_shingles"))
+                          f"and 100 * y.n_shingles >= {percent} * x.n_shingles "
+                          f"and {100 + percent} * ({differ}) <= {100 - percent} * (x.n_shingles + y.n_shingles)"))
             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
             .distinct().join(pairs, ["a", "b"], "left_anti"))
     more = stored(_verified(more, indexed, width, percent), "links")
