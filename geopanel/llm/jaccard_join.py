@@ -76,7 +76,7 @@ def _counted(docs: DataFrame, width: int) -> list[np.ndarray]:
         low = np.sort(np.frombuffer(b"".join(part["low"].to_pylist()), np.uint32))
         out = {"part": pa.array([n], pa.int32())}
         for k, (least, size) in enumerate(LEVELS):
-            often = low[least - 1:][low[least - 1:] == low[:len(low) - least + 1]]
+            often = low[least - 1:][low[least - 1:] == low[:max(0, len(low) - least + 1)]]
             table = np.zeros(1 << (size - bits), bool)
             table[often >> np.uint32(32 - size + bits)] = True
             out[f"level{k}"] = pa.array([np.packbits(table).tobytes()], pa.binary())
