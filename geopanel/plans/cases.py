@@ -8,7 +8,7 @@ row with the greatest ``fetched_at``; every job below starts from that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopanel.config import CASE_COLUMNS, DEFAULT, PanelParams
@@ -57,8 +57,12 @@ def stage_cases_window(requests: DataFrame, params: PanelParams = DEFAULT,
 
 
 def _coordinates(df: DataFrame) -> DataFrame:
-    return (df.withColumn("x", F.col("x_coordinate_state_plane").try_cast("double"))
-            .withColumn("y", F.col("y_coordinate_state_plane").try_cast("double")))
+    """Casting alone would take a number followed by the letter d or f."""
+    def number(name: str) -> Column:
+        return F.when(~F.col(name).rlike(r"[dDfF]\s*$"), F.col(name).try_cast("double"))
+
+    return (df.withColumn("x", number("x_coordinate_state_plane"))
+            .withColumn("y", number("y_coordinate_state_plane")))
 
 
 def prepare_cases(staged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

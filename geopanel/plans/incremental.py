@@ -1,6 +1,6 @@
 """Incremental maintenance of the staged complaints and the panel.
 
-Complaint rows arrive in batches ordered by ``fetched_at``.  Two tables are
+Complaint rows arrive in batches, in any order of ``fetched_at``.  Two tables are
 kept as numbered snapshots (see ``geopanel.sources.storage``):
 
 * the staged complaints: one current row per request, the latest fetched;
@@ -10,9 +10,10 @@ kept as numbered snapshots (see ``geopanel.sources.storage``):
 A batch changes the panel by a delta: the pairs of the new current versions
 of the batch's requests minus the pairs of their previous versions, counted
 per block and day.  Only those requests go through the spatial join, so the
-cost of a batch follows the batch.  Each snapshot records the last
-``fetched_at`` it has applied, so a rerun after a stop skips batches that
-are already in, and a repeated batch changes nothing.
+cost of a batch follows the batch.  Merging rows again changes nothing, so
+every row given is merged, however late it arrives.  Each panel names the
+complaint snapshot that it counts, so one left behind by a stopped run is
+never taken for it.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from geopanel.plans.cases import LATEST_CASES_CTE
 from geopanel.plans.panel import ACTIVITY_PANEL_SQL
 from geopanel.sources.storage import Snapshots
 
-APPLIED = "_applied_through"
+STATE = "_complaint_snapshot"
 
 
 def batch_bounds(requests: DataFrame, batches: int) -> list:
@@ -49,13 +50,6 @@ def _between(df: DataFrame, low, high) -> DataFrame:
     return df.where(cond)
 
 
-def _applied(snap: DataFrame | None):
-    if snap is None:
-        return None
-    row = snap.select(F.max(APPLIED)).first()
-    return row[0]
-
-
 def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The current row per request after a batch: its latest fetched version."""
     rows = batch if current is None else current.unionByName(batch)
@@ -67,15 +61,10 @@ def upsert_staged_cases(spark: SparkSession, requests: DataFrame, path: str, bat
     batch (in ``fetched_at`` order) and return the final table."""
     snaps = Snapshots(spark, path)
     cols = requests.columns
+    low = None
     for high in batch_bounds(requests, batches):
-        seq = snaps.latest()
-        current = snaps.read(seq)
-        done = _applied(current)
-        if done is not None and high <= done:
-            continue
-        batch = _between(requests, done, high)
-        merged = merge_batch(current.drop(APPLIED) if current is not None else None, batch)
-        snaps.write(merged.withColumn(APPLIED, F.lit(high)), (seq or 0) + 1)
+        snaps.replace(merge_batch(snaps.read(), _between(requests, low, high)))
+        low = high
     final = snaps.read()
     return final.select(*cols) if final is not None else requests.where(F.lit(False))
 
@@ -101,19 +90,16 @@ def incremental_panel_update(spark: SparkSession, requests: DataFrame, permit_lo
     if panel_snaps.latest() is None:
         empty = cases.prepare_cases(cases.stage_cases_window(requests.where(F.lit(False)), params))
         start = panel.activity_panel(empty, permit_locations, features, blocks.block_districts(tax_blocks), params)
-        panel_snaps.write(start.withColumn(APPLIED, F.lit(None).cast("long")), 0)
+        panel_snaps.write(start.withColumn(STATE, F.lit(None).cast("int")), 0)
+    low = None
     for high in batch_bounds(requests, batches):
         seq = panel_snaps.latest()
         board = panel_snaps.read(seq)
-        done = _applied(board)
-        if done is not None and high <= done:
-            continue
-        batch = _between(requests, done, high)
-        # The complaint state after step N pairs with panel step N; a state
-        # written for a step whose panel was not is simply written again.
-        current = current_snaps.read(seq) if seq in current_snaps.complete() else None
+        state = board.agg(F.max(STATE)).first()[0]
+        batch = _between(requests, low, high)
+        low = high
         keys = batch.select("unique_key").distinct()
-        base = current.drop(APPLIED) if current is not None else None
+        base = current_snaps.read(state) if state is not None else None
         old = base.join(keys, "unique_key", "left_semi") if base is not None else None
         changed = merge_batch(old, batch)
         delta_parts = [_case_counts(changed, features, params, 1)]
@@ -125,13 +111,14 @@ def incremental_panel_update(spark: SparkSession, requests: DataFrame, permit_lo
         delta = delta.groupBy("boro", "block", "date").agg(F.sum("delta").alias("delta"))
         untouched = base.join(keys, "unique_key", "left_anti") if base is not None else None
         new_current = changed if untouched is None else untouched.unionByName(changed)
-        current_snaps.write(new_current.withColumn(APPLIED, F.lit(high)), seq + 1)
-        updated = (board.drop(APPLIED).join(delta, ["boro", "block", "date"], "left")
+        state = (current_snaps.latest() or 0) + 1
+        current_snaps.write(new_current, state)
+        updated = (board.drop(STATE).join(delta, ["boro", "block", "date"], "left")
                    .withColumn("cases_311", (F.col("cases_311") + F.coalesce(F.col("delta"), F.lit(0))).cast("long"))
                    .drop("delta"))
-        panel_snaps.write(updated.withColumn(APPLIED, F.lit(high)), seq + 1)
+        panel_snaps.write(updated.withColumn(STATE, F.lit(state)), seq + 1)
     features.unpersist()
-    return panel_snaps.read().drop(APPLIED).select("boro", "block", "date", "boro_cd", "permits", "cases_311")
+    return panel_snaps.read().drop(STATE).select("boro", "block", "date", "boro_cd", "permits", "cases_311")
 
 
 # DuckDB SQL stating the results of the jobs above: after all batches the

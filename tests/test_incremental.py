@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from compare import diff_rows
 from geopanel import queries as Q
 from geopanel.plans import incremental
@@ -72,3 +74,36 @@ def test_panel_job_reuses_stages(spark, data_root, scratch):
     third = activity_panel_job(spark, folder, work=scratch, refresh=True).collect()
     assert stage.complete() == [1, 2]
     assert diff_rows(first, third)[:2] == (0, 0)
+
+
+def test_late_rows_are_merged(spark, scratch):
+    df = rows(spark)
+    split = "fetched_at < timestamp_ntz'2023-08-03 00:00:00'"
+    incremental.upsert_staged_cases(spark, df.where(f"not {split}"), scratch, 1)
+    got = incremental.upsert_staged_cases(spark, df.where(split), scratch, 1)
+    expected = latest_versions(df).select(*df.columns).collect()
+    assert diff_rows(got.collect(), expected)[:2] == (0, 0)
+
+
+def test_panel_restart_between_its_two_writes(spark, data_root, scratch, monkeypatch):
+    """A complaint state whose panel was never written must not be counted."""
+    folder = os.path.join(data_root, "sf0.001")
+    s = Q.Study(spark, folder)
+    write = incremental.Snapshots.write
+
+    def stop(self, df, seq):
+        if self.path.endswith("/panel") and seq == 1:
+            raise InterruptedError
+        return write(self, df, seq)
+
+    def update(requests):
+        return incremental.incremental_panel_update(spark, requests, s.locations, s.tax_blocks, scratch, s.params, 1)
+
+    late = "fetched_at >= timestamp_ntz'2023-09-15 00:00:00'"
+    monkeypatch.setattr(incremental.Snapshots, "write", stop)
+    with pytest.raises(InterruptedError):
+        update(s.requests.where(late))
+    monkeypatch.undo()
+    update(s.requests.where(late))
+    got = update(s.requests.where(f"not {late}"))
+    assert diff_rows(got.collect(), Q.activity_panel(spark, folder).collect())[:2] == (0, 0)

@@ -125,3 +125,11 @@ def test_ordered_pairs_expression(spark):
     df = spark.createDataFrame([(["A", "A", "B"],), (["A"],), ([],)], "s array<string>")
     got = [len(r[0] or []) for r in df.select(ordered_pairs(F.col("s"))).collect()]
     assert got == [6, 0, 0]
+
+
+def test_coordinates_with_a_type_suffix_are_not_numbers(spark):
+    from geopanel.plans.cases import _coordinates
+
+    df = spark.createDataFrame([("980000", "1.5e5"), ("980000d", "2F "), ("x", None)],
+                               "x_coordinate_state_plane string, y_coordinate_state_plane string")
+    assert [(r.x, r.y) for r in _coordinates(df).collect()] == [(980000.0, 150000.0), (None, None), (None, None)]
