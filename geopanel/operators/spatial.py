@@ -20,7 +20,7 @@ handful of rows before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopanel.functions import geometry as G
@@ -135,47 +135,59 @@ def buffer_join(points: DataFrame, polygons: DataFrame, radius: float,
     return out.drop(*_internal(out))
 
 
-def nearest_distance(points: DataFrame, polygons: DataFrame, key: str, start_radius: float,
-                     x: str = "x", y: str = "y", parts_col: str = "parts",
-                     max_rounds: int = 24) -> DataFrame:
-    """Distance from each point to its nearest polygon, by a doubling search.
-
-    Round k joins the points still unresolved with the polygons within
-    ``start_radius * 2**k`` on a grid of matching cell size; the nearest
-    polygon found within a radius is the global nearest.  The number of rounds
-    grows with the logarithm of the largest gap, and only the shrinking set of
-    unresolved points takes part in later rounds.  Points with no polygon
-    within the last radius get a null distance.  Output: ``key`` and
-    ``nearest_distance``.
+def _may_be_nearest(pairs: DataFrame, x: str, y: str) -> DataFrame:
+    """Of each point's boxes, those that begin no farther away than some other one ends."""
+    px, py = F.col(x), F.col(y)
+    begins = F.hypot(F.greatest(F.col("_minx") - px, px - F.col("_maxx"), F.lit(0.0)),
+                     F.greatest(F.col("_miny") - py, py - F.col("_maxy"), F.lit(0.0)))
+    ends = F.hypot(F.greatest(F.abs(px - F.col("_minx")), F.abs(px - F.col("_maxx"))),
+                   F.greatest(F.abs(py - F.col("_miny")), F.abs(py - F.col("_maxy"))))
+    margin = 1 + 1e-12  # rounding of the two distances
+    return (pairs.withColumn("_reach", F.min(ends).over(Window.partitionBy(x, y)))
+            .where(begins <= F.col("_reach") * margin).drop("_reach"))
+
+
+def nearest_distance(points: DataFrame, polygons: DataFrame, key: str, cell_size: float,
+                     x: str = "x", y: str = "y", parts_col: str = "parts") -> DataFrame:
+    """Distance from each point to its nearest polygon, however far away.
+
+    Polygons are sorted into grid cells by the centre of their box, and cells
+    into ever larger ones, each with the box around its polygons.  Each distinct
+    location starts at the one cell that holds everything and goes down level by
+    level, keeping only the cells that may hold its nearest polygon.  So a
+    location meets few cells of each level and few polygons, and the number of
+    levels grows with the logarithm of the polygons' extent.
+
+    Output: ``key`` and ``nearest_distance`` of every point with finite
+    coordinates; the distance is null only if there is no polygon.
     """
     shared_dir(points.sparkSession)
-    index = polygon_index(polygons, parts_col).cache()
-    remaining = points.select(key, x, y).where(G.finite(F.col(x)) & G.finite(F.col(y)))
-    found = []
-    radius = float(start_radius)
-    for _ in range(max_rounds):
-        cells = polygon_cells(index, radius, 2 * radius)
-        pts = point_cells(remaining, x, y, 2 * radius)
-        px, py = F.col(x), F.col(y)
-        near_box = ((px >= F.col("_minx") - radius) & (px <= F.col("_maxx") + radius)
-                    & (py >= F.col("_miny") - radius) & (py <= F.col("_maxy") + radius))
-        # The distance is built once per candidate inside a one-element
-        # generator, so the filter on it does not evaluate it a second time.
-        distance = F.explode(F.array(G.point_polygon_distance("_edges", "_nparts", x, y))).alias("_d")
-        pairs = (pts.join(cells, ["_cx", "_cy"]).where(near_box).select("*", distance)
-                 .where(F.col("_d") <= F.lit(radius)))
-        best = pairs.groupBy(key).agg(F.min("_d").alias("nearest_distance")).checkpoint(eager=True)
-        found.append(best)
-        remaining = remaining.join(best.select(key), key, "left_anti").checkpoint(eager=True)
-        if remaining.isEmpty():
-            break
-        radius *= 2
-    index.unpersist()
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    unresolved = remaining.select(key).withColumn("nearest_distance", F.lit(None).cast("double"))
-    return result.unionByName(unresolved)
+    size = F.lit(float(cell_size))
+    index = (polygon_index(polygons, parts_col)
+             .withColumn("_cx", F.floor((F.col("_minx") / 2 + F.col("_maxx") / 2) / size))
+             .withColumn("_cy", F.floor((F.col("_miny") / 2 + F.col("_maxy") / 2) / size))
+             .withColumn("_polygon", F.monotonically_increasing_id()).checkpoint())
+    points = points.select(key, x, y).where(G.finite(F.col(x)) & G.finite(F.col(y)))
+    west, east, south, north = index.agg(F.min("_cx"), F.max("_cx"), F.min("_cy"), F.max("_cy")).first()
+    if west is None:
+        return points.select(key, F.lit(None).cast("double").alias("nearest_distance"))
+
+    boxes = index.select("_polygon", "_minx", "_miny", "_maxx", "_maxy",
+                         (F.col("_cx") - west).alias("_cx"), (F.col("_cy") - south).alias("_cy"))
+    levels = (max(east - west, north - south).bit_length() + 1) // 2  # a cell covers 4 x 4 of the level below
+    near = points.select(x, y).distinct().select("*", F.lit(0).cast("long").alias("_px"), F.lit(0).cast("long").alias("_py"))
+    for level in reversed(range(levels)):
+        cells = (boxes.groupBy(F.shiftright("_cx", 2 * level).alias("_nx"), F.shiftright("_cy", 2 * level).alias("_ny"))
+                 .agg(*(F.min(c).alias(c) for c in ("_minx", "_miny")), *(F.max(c).alias(c) for c in ("_maxx", "_maxy")))
+                 .select("*", F.shiftright("_nx", 2).alias("_px"), F.shiftright("_ny", 2).alias("_py")))
+        if levels - level <= 4:  # at most 16 ** 4 cells
+            cells = F.broadcast(cells)
+        near = _may_be_nearest(near.join(cells, ["_px", "_py"]), x, y).select(
+            x, y, F.col("_nx").alias("_px"), F.col("_ny").alias("_py"))
+    near = _may_be_nearest(near.join(boxes.withColumnsRenamed({"_cx": "_px", "_cy": "_py"}), ["_px", "_py"]), x, y)
+    best = (near.select(x, y, "_polygon").join(index.select("_polygon", "_edges", "_nparts"), "_polygon")
+            .groupBy(x, y).agg(F.min(G.point_polygon_distance("_edges", "_nparts", x, y)).alias("nearest_distance")))
+    return points.join(best, [x, y], "left").select(key, "nearest_distance")
 
 
 def point_distance_join(left: DataFrame, right: DataFrame, radius: float, keys: list[str] | None = None,

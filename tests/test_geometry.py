@@ -6,6 +6,7 @@ from __future__ import annotations
 import json
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,3 +120,21 @@ def test_nearest_distance(spark):
     assert got["p0"] == 0.0
     assert got["p1"] == pytest.approx(1000.0)
     assert got["p2"] == pytest.approx(4900.0)
+
+
+def test_nearest_distance_at_any_range(spark):
+    """Against every polygon in turn, for repeated, near, far and very far points."""
+    rng = np.random.default_rng(4)
+    corners = rng.integers(-20000, 20000, (60, 2)).astype(float).tolist()
+    squares = [[[[[a, b], [a + 90, b], [a + 90, b + 60], [a, b + 60], [a, b]]]] for a, b in corners]
+    places = [*rng.uniform(-30000, 30000, (80, 2)).tolist(), [1e11, 0.0], [0.0, -3e8], [5.0, 5.0], [5.0, 5.0]]
+    got = {r["pid"]: r["nearest_distance"]
+           for r in nearest_distance(points(spark, places), polygons(spark, squares), "pid", 400).collect()}
+    for k, (x, y) in enumerate(places):
+        want = min(np.hypot(max(a - x, x - a - 90, 0), max(b - y, y - b - 60, 0)) for a, b in corners)
+        assert got[f"p{k}"] == pytest.approx(want, rel=1e-9)
+
+
+def test_nearest_distance_without_polygons(spark):
+    got = nearest_distance(points(spark, [(1, 1)]), polygons(spark, [SQUARE]).where("false"), "pid", 400).collect()
+    assert [tuple(r) for r in got] == [("p0", None)]
