@@ -8,7 +8,12 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from geopanel.plans.models import expected_cases, filming_effect_poisson
+from geopanel.plans.models import (
+    expected_cases,
+    expected_cases_forecast,
+    filming_effect_poisson,
+    filming_sensitivity_ranking,
+)
 
 
 def synthetic_panel(spark, blocks=25, days=56, beta=0.4, seed=3):
@@ -79,8 +84,6 @@ def test_expected_cases_hold_out(spark):
 
 def test_sensitivity_ranking_finds_the_affected_district(spark):
     """Filming doubles complaints in district 101 only; it ranks first."""
-    from geopanel.plans.models import expected_cases_forecast, filming_sensitivity_ranking
-
     rng = np.random.default_rng(9)
     start = dt.date(2023, 8, 7)
     rows = []
@@ -96,3 +99,45 @@ def test_sensitivity_ranking_finds_the_affected_district(spark):
     assert ranking[102][1] == pytest.approx(1.0, rel=0.15)
     scored = expected_cases_forecast(panel).toPandas()
     assert scored.loc[scored["boro_cd"] == 101, "z"].mean() > scored.loc[scored["boro_cd"] == 102, "z"].mean()
+
+
+def panel_of(spark, complaints, days=28):
+    """A panel of blocks (number, district) whose complaints are given by a
+    function of block, weekday and filming; every fourth day has filming."""
+    start = dt.date(2023, 8, 7)
+    found = []
+    for block, district in ((1, 101), (2, 101), (3, 102)):
+        for d in range(days):
+            day, filming = start + dt.timedelta(days=d), int(d % 4 == 0)
+            found.append((1, block, day, district, filming, complaints(block, day.weekday(), filming)))
+    return spark.createDataFrame(found, "boro int, block int, date date, boro_cd int, permits bigint, cases_311 bigint")
+
+
+def test_no_estimate_without_complaints_on_filming_days(spark):
+    for panel in (panel_of(spark, lambda b, wd, f: 0 if f else 2), panel_of(spark, lambda b, wd, f: 2 if f else 0)):
+        assert tuple(filming_effect_poisson(panel).first()) == (None, None, None, 84)
+    assert tuple(filming_effect_poisson(panel_of(spark, lambda b, wd, f: 0)).first()) == (None, None, None, 0)
+
+
+def test_weekdays_without_complaints_or_history(spark):
+    panel = panel_of(spark, lambda b, wd, f: 0 if wd == 6 else 2 * b * (1 + f))
+    assert filming_effect_poisson(panel).first()["rate_ratio"] == pytest.approx(2.0)
+    history = panel.where("permits = 0 and dayofweek(date) != 2")  # no Monday
+    got = expected_cases(panel, history).selectExpr("block", "dayofweek(date) as day", "expected").distinct().collect()
+    for block, day, expected in got:
+        assert expected == (None if day == 2 else pytest.approx(0.0 if day == 1 else 2.0 * block))
+    assert len(got) == 21
+
+
+def test_blocks_that_complain_only_while_filming_rank_first(spark):
+    panel = panel_of(spark, lambda b, wd, f: 3 * f if b == 3 else 1)
+    first, second = filming_sensitivity_ranking(panel).collect()
+    assert (first["boro_cd"], first["observed"], first["expected"], first["ratio"]) == (102, 21, 0.0, float("inf"))
+    assert (second["boro_cd"], second["ratio"]) == (101, pytest.approx(1.0))
+    assert expected_cases_forecast(panel).where("block = 3 and expected = 0 and z is null").count() == 7
+
+
+def test_blocks_without_history_are_shown(spark):
+    panel = panel_of(spark, lambda b, wd, f: 1).where("block != 3 or permits > 0")
+    last = filming_sensitivity_ranking(panel).collect()[-1]
+    assert (last["boro_cd"], last["filming_rows"], last["ratio"], last["rows_without_history"]) == (102, 0, None, 7)
