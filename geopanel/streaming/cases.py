@@ -28,7 +28,7 @@ def _base(snaps: Snapshots, epoch: int):
     return snaps.read(older[-1]) if older else None
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append", persist: bool = True) -> None:
+def _run(stream: DataFrame, handler, checkpoint: str, persist: bool = True) -> None:
     """Run ``handler(batch, epoch)`` on each micro-batch until the landed
     files are consumed.  With ``persist`` the batch is cached while the
     handler runs, so its several actions read the micro-batch once."""
@@ -42,7 +42,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append", pers
         finally:
             batch.unpersist()
 
-    query = (stream.writeStream.foreachBatch(once).outputMode(mode)
+    query = (stream.writeStream.foreachBatch(once)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -109,6 +109,37 @@ def block_day_case_stream(spark: SparkSession, landing: str, schema, tax_blocks:
     return count_snaps.read()
 
 
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each request's earliest fetch, with the created time it then had."""
+    return (rows.where("fetched_at is not null").groupBy("unique_key")
+            .agg(F.min(F.struct("fetched_at", "created_date")).alias("first")).select("unique_key", "first.*"))
+
+
+def late_sightings_by_day(firsts: DataFrame, delay_hours: float) -> DataFrame:
+    """``created_day``, ``on_time`` and ``late`` of first sightings.
+
+    The largest created time fetched before a sighting is the larger of the
+    maximum of earlier hours and that of earlier fetches of its own hour, so
+    only the short table of hours is put in one order as a whole.
+    """
+    firsts = firsts.withColumn("created_ts", parse_ts(F.col("created_date")))
+    hour = [F.to_date("fetched_at").alias("day"), F.hour("fetched_at").alias("hour")]
+    fetches = firsts.groupBy("fetched_at", *hour).agg(F.max("created_ts").alias("newest"))
+    hours = fetches.groupBy("day", "hour").agg(F.max("newest").alias("newest"))
+
+    def before(window):
+        return F.max("newest").over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    hours = hours.select("day", "hour", before(Window.orderBy("day", "hour")).alias("earlier_hours"))
+    fetches = (fetches.withColumn("same_hour", before(Window.partitionBy("day", "hour").orderBy("fetched_at")))
+               .join(hours, ["day", "hour"])
+               .select("fetched_at", F.greatest("same_hour", "earlier_hours").alias("newest_before")))
+    late = F.coalesce(hours_between(F.col("newest_before"), F.col("created_ts")) > delay_hours, F.lit(False))
+    return (firsts.where("created_ts is not null").join(fetches, "fetched_at")
+            .groupBy(F.to_date("created_ts").alias("created_day"))
+            .agg(F.count_if(~late).alias("on_time"), F.count_if(late).alias("late")))
+
+
 def late_case_stream(spark: SparkSession, landing: str, schema, out: str, checkpoint: str,
                      delay_hours: float = 48.0, files_per_batch: int = 1) -> DataFrame:
     """Daily counts of first sightings that a ``delay_hours`` watermark would
@@ -116,58 +147,18 @@ def late_case_stream(spark: SparkSession, landing: str, schema, out: str, checkp
 
     A sighting is late when its created time is more than ``delay_hours``
     before the largest created time among first sightings fetched strictly
-    earlier.  A streaming aggregation keeps each request's earliest fetch in
-    Spark's state store; in update mode a micro-batch sees every request it
-    touched, and a request is new when its earliest fetch is later than the
-    latest first sighting of the batches before (files land in fetch order).
-    The running maximum of created times carries from batch to batch and,
-    inside a batch, is a prefix maximum over the distinct fetch times.
+    earlier.  Each micro-batch adds the first sightings among its own rows as
+    one part of a table; the counts are taken over all parts.  So files may land
+    in any order, and rows with one fetch time may lie in several files.
     Returns ``created_day``, ``on_time``, ``late``.
     """
-    stream = read_landing(spark, landing, schema, files_per_batch)
-    firsts = (stream.groupBy("unique_key")
-              .agg(F.min(F.struct("fetched_at", "created_date")).alias("_f"))
-              .select("unique_key", F.col("_f.fetched_at").alias("fetched_at"),
-                      F.col("_f.created_date").alias("created_date")))
-    marks = Snapshots(spark, f"{out}/marks")
     sightings = Snapshots(spark, f"{out}/sightings")
 
-    def classify(batch: DataFrame, epoch: int) -> None:
-        prior = _base(marks, epoch)
-        carried = prior.first() if prior is not None else None
-        rows = batch.select("unique_key", "fetched_at", "created_date",
-                            parse_ts(F.col("created_date")).alias("created_ts"))
-        if carried is not None and carried["max_fetched"] is not None:
-            rows = rows.where(F.col("fetched_at") > F.lit(carried["max_fetched"].isoformat()).cast("timestamp_ntz"))
-        rows = rows.persist()
-        per_fetch = rows.groupBy("fetched_at").agg(F.max("created_ts").alias("_m"))
-        # One row per distinct fetch time of the micro-batch's new requests.
-        before = Window.orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1)
-        prefix = per_fetch.withColumn("_prior", F.max("_m").over(before))
-        if carried is not None and carried["max_created"] is not None:
-            carried_ts = F.lit(carried["max_created"].isoformat()).cast("timestamp_ntz")
-            prefix = prefix.withColumn("_prior", F.greatest(F.col("_prior"), carried_ts))
-        joined = rows.join(prefix.select("fetched_at", "_prior"), "fetched_at")
-        late = F.coalesce(hours_between(F.col("_prior"), F.col("created_ts")) > delay_hours, F.lit(False))
-        sightings.write(joined.select("unique_key", F.to_date("created_ts").alias("created_day"),
-                                      late.alias("late")), epoch + 1)
-        top = rows.agg(F.max("created_ts").alias("c"), F.max("fetched_at").alias("f")).first()
-
-        def later(a, b):
-            return b if a is None else (a if b is None else max(a, b))
-        mark = (later(top["c"], carried["max_created"] if carried else None),
-                later(top["f"], carried["max_fetched"] if carried else None))
-        marks.write(spark.createDataFrame([mark], "max_created timestamp_ntz, max_fetched timestamp_ntz"),
-                    epoch + 1)
-        rows.unpersist()
-
-    # The aggregated micro-batch itself is not cached (its plan refers to
-    # the state store); the handler caches its own projection instead.
-    _run(firsts, classify, checkpoint, "update", persist=False)
-    every = sightings.read_each()
-    return (every.where(F.col("created_day").isNotNull()).groupBy("created_day")
-            .agg(F.count(F.when(~F.col("late"), 1)).alias("on_time"),
-                 F.count(F.when(F.col("late"), 1)).alias("late")))
+    def keep(batch: DataFrame, epoch: int) -> None:
+        sightings.write(_first_sightings(batch), epoch + 1)
+
+    _run(read_landing(spark, landing, schema, files_per_batch), keep, checkpoint, persist=False)
+    return late_sightings_by_day(_first_sightings(sightings.read_each()), delay_hours)
 
 
 # DuckDB SQL stating what each stream holds once every landed file is read:

@@ -12,7 +12,7 @@ from compare import diff_rows
 from geopanel import queries as Q
 from geopanel.plans import incremental
 from geopanel.plans.cases import latest_versions
-from geopanel.streaming.cases import case_dedup_stream
+from geopanel.streaming.cases import case_dedup_stream, late_case_stream
 
 COLUMNS = ("unique_key string, created_date string, status string, fetched_at timestamp_ntz")
 
@@ -107,3 +107,19 @@ def test_panel_restart_between_its_two_writes(spark, data_root, scratch, monkeyp
     update(s.requests.where(late))
     got = update(s.requests.where(f"not {late}"))
     assert diff_rows(got.collect(), Q.activity_panel(spark, folder).collect())[:2] == (0, 0)
+
+
+def test_late_case_stream_any_file_order_and_restart(spark, scratch):
+    """Tied fetch times in two files and a file of older rows count in full."""
+    t = dt.datetime(2023, 8, 10)
+    hour = dt.timedelta(hours=1)
+    files = [[("1", "2023-08-09T00:00:00.000", "Open", t), ("2", "2023-08-10T00:00:00.000", "Open", t + hour)],
+             [("3", "2023-08-01T00:00:00.000", "Open", t + hour), ("1", "2023-08-09T00:00:00.000", "Closed", t + 2 * hour)],
+             [("4", "2023-08-01T00:00:00.000", "Open", t - hour), ("5", "2023-08-01T00:00:00.000", "Open", t + 2 * hour)]]
+    landing = os.path.join(scratch, "landing")
+    for part in files:
+        df = spark.createDataFrame(part, COLUMNS)
+        df.coalesce(1).write.mode("append").parquet(landing)
+        got = late_case_stream(spark, landing, df.schema, os.path.join(scratch, "out"), os.path.join(scratch, "marks"))
+    assert {str(r["created_day"]): (r["on_time"], r["late"]) for r in got.collect()} == {
+        "2023-08-01": (1, 2), "2023-08-09": (1, 0), "2023-08-10": (1, 0)}
