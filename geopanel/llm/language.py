@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geopanel.llm.tables import sampled_ids
+
 PROFILE = 300  # n-grams in a profile
 SAMPLE_ROWS = 2000  # labelled documents read for each language, at most
 
@@ -52,9 +54,7 @@ def learn_profiles(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[
     """Profiles from (doc_id, text, lang) rows: those of up to ``sample_rows``
     documents of each language, chosen by a hash of doc_id."""
     labelled = labelled.where("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= sample_rows).select("doc_id").distinct())
+    chosen = sampled_ids(labelled, "lang", sample_rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopanel.session import new_subdir
@@ -20,6 +20,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sampled_ids(rows: DataFrame, label: str, most: int) -> DataFrame:
+    """doc_id of up to ``most`` rows of each ``label``, those whose doc_id has
+    the lowest hashes.
+
+    Hashes are even over 64 bits, so a cut at twice the share of rows wanted
+    leaves about ``2 * most`` rows of a label to be put in order, however many
+    it has.  There are few labels.
+    """
+    place = F.xxhash64("doc_id")
+    shares = rows.groupBy(label).agg((F.lit(2.0 * most) / F.count("*")).alias("share"))
+    return (rows.select("doc_id", label).join(F.broadcast(shares), label)
+            .where(place / F.lit(2.0 ** 64) + 0.5 <= F.col("share"))
+            .withColumn("place", F.row_number().over(Window.partitionBy(label).orderBy(place, "doc_id")))
+            .where(F.col("place") <= most).select("doc_id").distinct())
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) of every node in ``edges`` (a, b), component being
     the smallest node reachable.

@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.llm.shingles import NOT_ALNUM, chunks, mix, word_hashes
+from geopanel.llm.tables import sampled_ids
 
 SAMPLE_ROWS = 3000  # labelled documents of each label read for the fit, at most
 
@@ -87,9 +88,7 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     toxic, clean = counts.get(1, 0), counts.get(0, 0)
     if not toxic or not clean:
         return Model(np.zeros(0, np.uint64), np.zeros(0), 0.0 if toxic == clean else 30.0 if toxic else -30.0)
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.select("doc_id", "toxic").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= sample_rows).select("doc_id").distinct())
+    chosen = sampled_ids(labelled, "toxic", sample_rows)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -19,6 +19,7 @@ from geopanel.llm.language import learn_profiles, predict_language
 from geopanel.llm.licences import licences
 from geopanel.llm.packing import pack, plan_sequences
 from geopanel.llm.sharding import balanced_shards
+from geopanel.llm.tables import sampled_ids
 from geopanel.llm.token_counts import token_counts
 from geopanel.llm.toxicity import score_toxicity, train
 
@@ -185,3 +186,11 @@ def test_visible_text():
     assert visible_text(page) == ("Head\n\nOne & two\n\nThree\n\n- a\n- b\n\n3. c\n\nx     yy\nlong  z")
     assert visible_text(None) == visible_text("") == visible_text("<div>") == ""
     assert visible_text("<div>" * 5000 + "deep") == "deep"
+
+
+def test_sampled_ids_are_those_of_lowest_hash(spark):
+    rows = spark.range(30000).selectExpr("id as doc_id", "if(id % 100 = 0, 'rare', 'common') as label")
+    got = {r[0] for r in sampled_ids(rows, "label", 500).collect()}
+    hashed = sorted(rows.selectExpr("label", "xxhash64(doc_id)", "doc_id").collect())
+    want = [r[2] for r in hashed if r[0] == "rare"] + [r[2] for r in hashed if r[0] == "common"][:500]
+    assert got == set(want) and len(want) == 800
