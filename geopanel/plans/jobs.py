@@ -7,13 +7,15 @@ copy exists (see ``geopanel.sources.storage``), so a rerun after a stop
 picks up where the last complete stage left off, and ``refresh=True``
 rebuilds everything.
 
-Stage folders live under a work folder named after the input folder and the
-parameters, so a changed window or radius never reuses a stale stage.
+Stages live under a work folder, by default one named after the input folder
+and the parameters.  Each notes the input files and parameters it was made
+from, so changed ones never reuse a stale stage.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +24,9 @@ from geopanel.config import DEFAULT, PanelParams
 from geopanel.plans import blocks, cases, geocode, network, panel, permits
 from geopanel.session import shared_dir
 from geopanel.sources import sinks
-from geopanel.sources.storage import materialize, write_new
+from geopanel.sources.storage import inputs_key, materialize, write_new
 from geopanel.plans.panel import ACTIVITY_PANEL_SQL
-from geopanel.tables import read_table
+from geopanel.tables import INPUT_TABLES, read_table, table_path
 
 PANEL_SCHEMA = "boro int, block int, date date, boro_cd int, permits bigint, cases_311 bigint"
 
@@ -35,28 +37,43 @@ def work_folder(spark: SparkSession, folder: str, params: PanelParams = DEFAULT,
     return f"{shared_dir(spark)}/geopanel/{name}-{key}"
 
 
-def cached_gazetteer(spark: SparkSession, folder: str, path: str, params: PanelParams = DEFAULT,
+def _stage(spark: SparkSession, folder: str, tables: tuple[str, ...], build: Callable[[], DataFrame], path: str,
+           params: PanelParams, refresh: bool) -> DataFrame:
+    """The complete output at ``path`` made from these tables and parameters; built if there is none."""
+    source = inputs_key(spark, [table_path(folder, name) for name in tables], params)
+    return materialize(spark, build, path, refresh, source=source)
+
+
+def cached_gazetteer(spark: SparkSession, folder: str, work: str | None = None, params: PanelParams = DEFAULT,
                      refresh: bool = False) -> DataFrame:
     """The street-pair gazetteer, built from the network tables once and
-    reused from ``path`` while its complete copy exists."""
+    reused from ``{work}/gazetteer`` while its complete copy exists."""
     def build():
         streets = network.node_streets(read_table(spark, folder, "street_nodes"),
                                        read_table(spark, folder, "node_street_names"),
                                        read_table(spark, folder, "street_altnames"))
         return network.gazetteer(network.street_intersections(streets, params))
-    return materialize(spark, build, path, refresh)
+    work = work or work_folder(spark, folder, params)
+    return _stage(spark, folder, ("street_nodes", "node_street_names", "street_altnames"), build,
+                  f"{work}/gazetteer", params, refresh)
 
 
-def stage_feeds(spark: SparkSession, folder: str, work: str, params: PanelParams = DEFAULT,
-                refresh: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Stage the complaints and permits of the window as text tables."""
-    staged_cases = materialize(
-        spark, lambda: cases.stage_cases_window(read_table(spark, folder, "service_requests"), params),
-        f"{work}/staged_cases", refresh)
-    staged_permits = materialize(
-        spark, lambda: permits.stage_permits_window(read_table(spark, folder, "permit_pages"), params),
-        f"{work}/staged_permits", refresh)
-    return staged_cases, staged_permits
+def staged_cases(spark: SparkSession, folder: str, work: str | None = None, params: PanelParams = DEFAULT,
+                 refresh: bool = False) -> DataFrame:
+    """The window's complaints as a text table, written once to ``{work}/staged_cases``."""
+    work = work or work_folder(spark, folder, params)
+    return _stage(spark, folder, ("service_requests",),
+                  lambda: cases.stage_cases_window(read_table(spark, folder, "service_requests"), params),
+                  f"{work}/staged_cases", params, refresh)
+
+
+def staged_permits(spark: SparkSession, folder: str, work: str | None = None, params: PanelParams = DEFAULT,
+                   refresh: bool = False) -> DataFrame:
+    """The window's permits as a text table, written once to ``{work}/staged_permits``."""
+    work = work or work_folder(spark, folder, params)
+    return _stage(spark, folder, ("permit_pages",),
+                  lambda: permits.stage_permits_window(read_table(spark, folder, "permit_pages"), params),
+                  f"{work}/staged_permits", params, refresh)
 
 
 def panel_from_stages(spark: SparkSession, folder: str, staged_cases: DataFrame, staged_permits: DataFrame,
@@ -76,12 +93,17 @@ def activity_panel_job(spark: SparkSession, folder: str, work: str | None = None
                        params: PanelParams = DEFAULT, refresh: bool = False,
                        output_table: str = "points_by_block") -> DataFrame:
     """Stage, build, compute and make the panel the current version of
-    ``{work}/{output_table}``; returns the written table."""
+    ``{work}/{output_table}``; returns the written table.
+
+    With unchanged inputs and parameters and no ``refresh`` the output table
+    stays as it is.
+    """
     work = work or work_folder(spark, folder, params)
-    staged_cases, staged_permits = stage_feeds(spark, folder, work, params, refresh)
-    gaz = cached_gazetteer(spark, folder, f"{work}/gazetteer", params, refresh)
-    result = panel_from_stages(spark, folder, staged_cases, staged_permits, gaz, params)
-    return sinks.write_table(result, f"{work}/{output_table}")
+
+    def build():
+        stages = [stage(spark, folder, work, params, refresh) for stage in (staged_cases, staged_permits, cached_gazetteer)]
+        return panel_from_stages(spark, folder, *stages, params)
+    return _stage(spark, folder, INPUT_TABLES, build, f"{work}/{output_table}", params, refresh)
 
 
 def export_panel_csv(spark: SparkSession, panel_df: DataFrame, path: str) -> DataFrame:
@@ -100,17 +122,15 @@ def write_panel_by_date(spark: SparkSession, panel_df: DataFrame, path: str) ->
 def write_geocode_outputs(located: DataFrame, rejects: DataFrame, path: str, strict: bool = False) -> DataFrame:
     """Write located segments and their rejects side by side under ``path``.
 
-    With ``strict`` the job fails, before writing, when any segment was
+    With ``strict`` the job fails, after writing, when any segment was
     rejected.  Returns the written rejects.
     """
-    spark = located.sparkSession
-    if strict:
-        n = rejects.count()
-        if n:
-            raise ValueError(f"{n} parking segments could not be located; see the rejects")
     write_new(located, f"{path}/located")
     write_new(rejects, f"{path}/rejects")
-    return spark.read.parquet(f"{path}/rejects")
+    written = located.sparkSession.read.parquet(f"{path}/rejects")
+    if strict and (n := written.count()):
+        raise ValueError(f"{n} parking segments could not be located; see {path}/rejects")
+    return written
 
 
 def quarantine(df: DataFrame, path: str) -> DataFrame:

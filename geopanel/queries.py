@@ -131,7 +131,8 @@ class Study:
 # Complaint feed.
 
 def stage_cases_window(spark, folder):
-    return Study(spark, folder).staged_cases
+    """The window's complaints, written once and reused while the feed is unchanged."""
+    return jobs.staged_cases(spark, folder)
 
 
 def prepare_cases(spark, folder):
@@ -187,7 +188,8 @@ def feed_page_walk(spark, folder):
 
 
 def stage_permits_window(spark, folder):
-    return Study(spark, folder).staged_permits
+    """The window's permits, written once and reused while the feed is unchanged."""
+    return jobs.staged_permits(spark, folder)
 
 
 def permit_window_exclusions(spark, folder):
@@ -231,8 +233,8 @@ def intersection_exclusions(spark, folder):
 
 
 def gazetteer_build(spark, folder):
-    """The street-pair gazetteer, written as a cached table and read back."""
-    return jobs.cached_gazetteer(spark, folder, new_subdir(spark, "gazetteer"))
+    """The street-pair gazetteer, written once and reused while the network is unchanged."""
+    return jobs.cached_gazetteer(spark, folder)
 
 
 def ambiguous_street_pairs(spark, folder):
@@ -409,7 +411,7 @@ def approx_panel_totals(spark, folder):
 def activity_panel_job(spark, folder):
     """The staged production job: stage feeds, build the gazetteer, compute
     and replace the panel table."""
-    return jobs.activity_panel_job(spark, folder, work=new_subdir(spark, "panel-job"))
+    return jobs.activity_panel_job(spark, folder)
 
 
 def panel_csv_export(spark, folder):

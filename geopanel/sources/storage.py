@@ -5,8 +5,10 @@ output has been committed.  A folder with the marker is a complete result; a
 folder without it is what a stopped job left behind and is ignored.
 
 Nothing here deletes or overwrites: every write goes to a folder that does
-not exist yet.  A table is kept as numbered versions, ``{path}/seq=N-<id>``,
-and readers take the complete version with the highest number.  Replacing a
+not exist yet.  A table is kept as numbered versions, ``{path}/_version-N-<id>``,
+and readers take the complete version with the highest number.  Spark skips
+names with a leading underscore, so a plain read of ``{path}`` never mixes
+versions; ``Snapshots(spark, path).current()`` names the folder to read plainly.  Replacing a
 table writes the next number; a stopped write leaves the previous version
 current and a rerun writes the same step again under a fresh name.  Old and
 partial versions stay where they are for whoever manages the storage.
@@ -14,14 +16,16 @@ partial versions stay where they are for whoever manages the storage.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
-_VERSION = re.compile(r"seq=(\d+)-[0-9a-f]+")
+_VERSION = re.compile(r"_version-(\d+)-[0-9a-f]+")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -92,6 +96,15 @@ class Snapshots:
         """The folder of complete version ``seq`` (None if there is none)."""
         return self._complete().get(seq)
 
+    def current(self) -> str | None:
+        """The folder that holds the table now; any Spark reader can open it."""
+        return self.folder(self.latest() or 0)
+
+    def made_from(self, source: str) -> bool:
+        """Whether the current version was written with this ``source``."""
+        folder = self.current()
+        return folder is not None and folder.rpartition("-")[2].startswith(source)
+
     def read(self, seq: int | None = None) -> DataFrame | None:
         seq = self.latest() if seq is None else seq
         folder = self.folder(seq) if seq is not None else None
@@ -110,26 +123,42 @@ class Snapshots:
             reader = reader.schema(self.schema)
         return reader.load(folders)
 
-    def write(self, df: DataFrame, seq: int) -> DataFrame:
-        """Write version ``seq`` to a fresh folder and read it back."""
-        folder = f"{self.path}/seq={seq:08d}-{uuid.uuid4().hex[:12]}"
+    def write(self, df: DataFrame, seq: int, source: str = "") -> DataFrame:
+        """Write version ``seq`` to a fresh folder and read it back.
+
+        ``source`` is a hexadecimal text that says what the version was made
+        from (see ``inputs_key``).
+        """
+        folder = f"{self.path}/_version-{seq:08d}-{source}{uuid.uuid4().hex[:12]}"
         write_new(df, folder, self.fmt, self.partition_by, **self.options)
         return read_output(self.spark, folder, self.fmt, self.schema, **self.options)
 
-    def replace(self, df: DataFrame) -> DataFrame:
+    def replace(self, df: DataFrame, source: str = "") -> DataFrame:
         """Make ``df`` the current table: write the next version."""
-        return self.write(df, (self.latest() or 0) + 1)
+        return self.write(df, (self.latest() or 0) + 1, source)
+
+
+def inputs_key(spark: SparkSession, paths: list[str], *settings: object) -> str:
+    """A short key of the files under ``paths`` and of ``settings``.
+
+    It changes when a file is added, removed or written anew.  Only names,
+    sizes and times are read, not the files.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    state = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return hashlib.sha256(repr((*state, *settings)).encode()).hexdigest()[:16]
 
 
 def materialize(spark: SparkSession, build: Callable[[], DataFrame], path: str, refresh: bool = False,
-                fmt: str = "parquet", partition_by: list[str] | None = None, **options) -> DataFrame:
+                fmt: str = "parquet", partition_by: list[str] | None = None, source: str = "", **options) -> DataFrame:
     """Reuse the complete output kept at ``path``, or build, write and read it.
 
-    ``refresh`` builds a new version even when a complete one exists.
+    ``refresh`` builds a new version even when a complete one exists, and so
+    does a ``source`` other than the one it was made from.
     Reading the written copy back cuts the lineage, so later stages neither
     recompute the stage nor depend on the executors that built it.
     """
     versions = Snapshots(spark, path, fmt, partition_by, **options)
-    if refresh or versions.latest() is None:
-        return versions.replace(build())
+    if refresh or not versions.made_from(source):
+        return versions.replace(build(), source)
     return versions.read()

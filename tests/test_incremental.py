@@ -66,10 +66,11 @@ def test_panel_job_reuses_stages(spark, data_root, scratch):
 
     folder = os.path.join(data_root, "sf0.001")
     stage = Snapshots(spark, os.path.join(scratch, "staged_cases"))
+    output = Snapshots(spark, os.path.join(scratch, "points_by_block"))
     first = activity_panel_job(spark, folder, work=scratch).collect()
     assert stage.complete() == [1]
     second = activity_panel_job(spark, folder, work=scratch).collect()
-    assert stage.complete() == [1]
+    assert stage.complete() == output.complete() == [1]
     assert diff_rows(first, second)[:2] == (0, 0)
     third = activity_panel_job(spark, folder, work=scratch, refresh=True).collect()
     assert stage.complete() == [1, 2]

@@ -10,10 +10,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from geopanel.plans.jobs import write_geocode_outputs
 from geopanel.plans.permits import union_feed_pages
 from geopanel.sources import sinks
 from geopanel.sources.feed import apply_hook, query_params, read_feed_pages
-from geopanel.sources.storage import Snapshots, materialize
+from geopanel.sources.storage import Snapshots, inputs_key, materialize
 
 REPLAY = "geopanel.sources.feed:replay_fetch"
 
@@ -72,7 +73,7 @@ def test_hook_runs_per_batch(spark):
 def test_materialize_reuses_complete_and_ignores_partial(spark, scratch):
     path = os.path.join(scratch, "stage")
     # A partial version left by a stopped run: no completion marker.
-    os.makedirs(os.path.join(path, "seq=00000001-abcdef"))
+    os.makedirs(os.path.join(path, "_version-00000001-abcdef"))
     calls = []
 
     def build():
@@ -84,13 +85,13 @@ def test_materialize_reuses_complete_and_ignores_partial(spark, scratch):
     assert len(calls) == 1
     assert materialize(spark, build, path, refresh=True).count() == 5
     assert len(calls) == 2
-    assert os.path.isdir(os.path.join(path, "seq=00000001-abcdef"))
+    assert os.path.isdir(os.path.join(path, "_version-00000001-abcdef"))
 
 
 def test_snapshots_skip_partial(spark, scratch):
     snaps = Snapshots(spark, os.path.join(scratch, "t"))
     snaps.write(spark.range(2), 1)
-    os.makedirs(os.path.join(scratch, "t", "seq=00000002-0123ab"))
+    os.makedirs(os.path.join(scratch, "t", "_version-00000002-0123ab"))
     assert snaps.latest() == 1 and snaps.read().count() == 2
     snaps.write(spark.range(3), 2)
     assert snaps.latest() == 2 and snaps.read().count() == 3
@@ -110,6 +111,39 @@ def test_csv_replace_keeps_one_current_copy(spark, scratch):
         sinks.write_csv(df, current)
 
 
+@pytest.mark.parametrize("days", [[], ["date"]])
+def test_plain_reads_never_mix_versions(spark, scratch, days):
+    df = spark.createDataFrame([(1, dt.date(2023, 8, 1)), (2, dt.date(2023, 8, 2))], "v int, date date")
+    table = Snapshots(spark, os.path.join(scratch, "t"), partition_by=days)
+    table.replace(df)
+    table.replace(df)
+    plain = spark.read.parquet(table.current())
+    assert plain.columns == ["v", "date"] and sorted(plain.collect()) == sorted(df.collect())
+    assert spark.read.schema(df.schema).parquet(table.path).count() == 0
+
+
+def test_changed_inputs_rebuild_a_stage(spark, scratch):
+    given, path = os.path.join(scratch, "given"), os.path.join(scratch, "stage")
+
+    def stage():
+        return materialize(spark, lambda: spark.read.parquet(given), path, source=inputs_key(spark, [given], "window"))
+
+    spark.range(5).write.parquet(given)
+    assert stage().count() == 5 and stage().count() == 5
+    assert Snapshots(spark, path).complete() == [1]
+    spark.range(3).write.mode("append").parquet(given)
+    assert stage().count() == 8
+    assert inputs_key(spark, [given], "window") != inputs_key(spark, [given], "other window")
+
+
+def test_strict_geocoding_writes_the_rejects_then_fails(spark, scratch):
+    path = os.path.join(scratch, "geocode")
+    with pytest.raises(ValueError, match="2 parking segments"):
+        write_geocode_outputs(spark.range(3), spark.range(2), path, strict=True)
+    assert spark.read.parquet(f"{path}/rejects").count() == 2 and spark.read.parquet(f"{path}/located").count() == 3
+    assert write_geocode_outputs(spark.range(3), spark.range(0), f"{path}-2", strict=True).count() == 0
+
+
 def test_partitioned_by_date(spark, scratch):
     df = spark.createDataFrame([(1, dt.date(2023, 8, 1)), (2, dt.date(2023, 8, 2))], "v int, date date")
     path = os.path.join(scratch, "bydate")
