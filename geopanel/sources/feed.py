@@ -20,6 +20,8 @@ Options (all strings):
   paging parameters (``$limit``, ``$offset``, ``$order``) are refused;
 * ``timeout`` seconds (default 60) and ``retries`` (default 3) per page;
   a page that still fails fails the job;
+* ``headers``: a JSON object of further HTTP request headers, such as an
+  application's name;
 * ``fetcher``: ``module:function`` taking ``(url, params, timeout)`` and
   returning the page's JSON text, to read from somewhere other than HTTP.
 
@@ -37,6 +39,7 @@ import os
 import time
 import urllib.parse
 import urllib.request
+from functools import partial
 from typing import Callable, Iterator
 
 from pyspark.sql import DataFrame
@@ -47,9 +50,9 @@ PAGE_SCHEMA = "page_offset bigint, page_limit int, fetched_at timestamp_ntz, bod
 PAGING_PARAMETERS = ("$limit", "$offset", "$order")
 
 
-def http_fetch(url: str, params: dict, timeout: float) -> str:
+def http_fetch(url: str, params: dict, timeout: float, headers: dict | None = None) -> str:
     """GET ``url`` with ``params``; basic auth from the environment if set."""
-    req = urllib.request.Request(f"{url}?{urllib.parse.urlencode(params)}")
+    req = urllib.request.Request(f"{url}?{urllib.parse.urlencode(params)}", headers=headers or {})
     user, password = os.environ.get("FEED_USER"), os.environ.get("FEED_PASSWORD")
     if user and password:
         token = base64.b64encode(f"{user}:{password}".encode()).decode()
@@ -70,10 +73,10 @@ def replay_fetch(url: str, params: dict, timeout: float) -> str:
     return json.dumps(records[offset: offset + limit])
 
 
-def load_fetcher(spec: str | None) -> Callable[[str, dict, float], str]:
-    if not spec:
-        return http_fetch
-    module, _, name = spec.partition(":")
+def load_fetcher(options: dict) -> Callable[[str, dict, float], str]:
+    if not options.get("fetcher"):
+        return partial(http_fetch, headers=json.loads(options.get("headers") or "{}"))
+    module, _, name = options["fetcher"].partition(":")
     return getattr(importlib.import_module(module), name)
 
 
@@ -126,7 +129,7 @@ class FeedPagesReader(DataSourceReader):
         if self.options.get("total_rows"):
             rows = int(self.options["total_rows"])
         else:
-            fetch = load_fetcher(self.options.get("fetcher"))
+            fetch = load_fetcher(self.options)
             params = dict(self.params, **{"$select": "count(*) AS n"})
             body = json.loads(fetch_with_retry(fetch, self.url, params, self.timeout, self.retries))
             rows = int(body[0]["n"]) if body else 0
@@ -148,7 +151,7 @@ class FeedPagesReader(DataSourceReader):
         return out or [PageRange(0, 0)]
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
-        fetch = load_fetcher(self.options.get("fetcher"))
+        fetch = load_fetcher(self.options)
         k = partition.first
         while partition.count is None or k < partition.first + partition.count:
             offset = self.start + k * self.page_size

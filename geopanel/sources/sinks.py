@@ -44,21 +44,23 @@ def write_table(df: DataFrame, target: str, fmt: str = "parquet", table_name: st
     """Store a result table.
 
     ``fmt`` is a file format: ``target`` is then the table's folder and
-    ``df`` becomes its next version (returned, read back).  ``table`` creates
-    the catalog table ``table_name`` (default ``default``) and ``jdbc`` the
-    table ``table_name`` at the JDBC URL ``target``; both refuse to drop an
-    existing table.  Anything else is an error.
+    ``df`` becomes its next version (returned, read back).  ``table`` does the
+    same with Parquet and points the catalog name ``table_name`` (default
+    ``points_by_block``) at the new version, as a view, so that readers of the
+    name always see one complete copy; a name that belongs to a real table is
+    an error.  ``jdbc`` creates the table ``table_name`` at the JDBC URL
+    ``target`` and refuses to drop an existing one.  Anything else is an error.
     """
     if fmt not in TABLE_FORMATS:
         raise ValueError(f"unknown output format {fmt!r}; use one of {', '.join(TABLE_FORMATS)}")
     if fmt == "table":
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(table_name or "default")
-        return None
+        versions = Snapshots(df.sparkSession, target, "parquet", partition_by, **options)
+        written = versions.replace(df)
+        df.sparkSession.sql(f"CREATE OR REPLACE VIEW {table_name or 'points_by_block'} AS "
+                            f"SELECT * FROM parquet.`{versions.current()}`")
+        return written
     if fmt == "jdbc":
-        df.write.mode("errorifexists").jdbc(target, table_name or "default", properties=options)
+        df.write.mode("errorifexists").jdbc(target, table_name or "points_by_block", properties=options)
         return None
     return Snapshots(df.sparkSession, target, fmt, partition_by, **options).replace(df)
 
@@ -82,8 +84,8 @@ def write_geojson_lines(features: DataFrame, path: str, column: str = "feature")
 
 
 def feature_collections(features: DataFrame, shards: int, column: str = "feature") -> DataFrame:
-    """Fold Feature texts into ``shards`` FeatureCollection documents, one
-    per output file, so no single record holds the whole table."""
+    """Fold Feature texts into up to ``shards`` FeatureCollection documents, so
+    no single record holds the whole table."""
     shard = F.pmod(F.xxhash64(column), F.lit(shards))
     grouped = features.groupBy(shard.alias("_shard")).agg(F.collect_list(column).alias("_f"))
     doc = F.concat(F.lit('{"type":"FeatureCollection","features":['), F.array_join("_f", ","), F.lit("]}"))
@@ -91,8 +93,9 @@ def feature_collections(features: DataFrame, shards: int, column: str = "feature
 
 
 def write_feature_collections(features: DataFrame, path: str, shards: int, column: str = "feature") -> None:
+    """Write the documents of ``feature_collections``, each to a file of its own."""
     docs = feature_collections(features, shards, column)
-    write_new(docs.repartition(shards), path, "text")
+    write_new(docs.repartitionByRange(shards, "collection"), path, "text", maxRecordsPerFile=1)
 
 
 def append_batch(df: DataFrame, path: str) -> None:

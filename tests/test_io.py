@@ -4,6 +4,7 @@ date-partitioned tables and GeoJSON."""
 from __future__ import annotations
 
 import datetime as dt
+import io
 import json
 import os
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from geopanel.plans.jobs import write_geocode_outputs
 from geopanel.plans.permits import union_feed_pages
 from geopanel.sources import sinks
-from geopanel.sources.feed import apply_hook, query_params, read_feed_pages
+from geopanel.sources.feed import apply_hook, load_fetcher, query_params, read_feed_pages
 from geopanel.sources.storage import Snapshots, inputs_key, materialize
 
 REPLAY = "geopanel.sources.feed:replay_fetch"
@@ -168,6 +169,27 @@ def test_geojson_lines_and_collections(spark, scratch):
     assert parsed[0]["geometry"] == {"type": "Point", "coordinates": [1.5, 2.5]}
     assert parsed[1]["geometry"] is None and parsed[1]["properties"]["streets"] == ["C", None]
     path = os.path.join(scratch, "fc")
-    sinks.write_feature_collections(feats, path, shards=2)
-    docs = [json.loads(line) for line in spark.read.text(path).select("value").toPandas()["value"]]
-    assert sum(len(d["features"]) for d in docs) == 2 and all(d["type"] == "FeatureCollection" for d in docs)
+    many = spark.range(100).select(F.format_string('{"type":"Feature","id":%d}', "id").alias("feature"))
+    sinks.write_feature_collections(feats.unionByName(many), path, shards=8)
+    docs = [json.loads(open(os.path.join(path, name)).read()) for name in os.listdir(path) if name.endswith(".txt")]
+    assert len(docs) == 8 and all(d["type"] == "FeatureCollection" for d in docs)
+    assert sum(len(d["features"]) for d in docs) == 102
+
+
+def test_catalog_name_follows_the_current_version(spark, scratch):
+    path = os.path.join(scratch, "t")
+    for n in (3, 5):
+        sinks.write_table(spark.range(n), path, "table", "latest_points")
+        assert spark.table("latest_points").count() == n
+
+
+def test_request_headers_reach_the_service(monkeypatch):
+    seen = []
+
+    def answer(request, timeout):
+        seen.append(request.get_header("X-app-name"))
+        return io.BytesIO(b"[]")
+
+    monkeypatch.setattr("urllib.request.urlopen", answer)
+    fetch = load_fetcher({"headers": '{"X-App-Name": "panel"}'})
+    assert fetch("https://example.org/feed.json", {"$limit": 1}, 5) == "[]" and seen == ["panel"]
