@@ -1,8 +1,9 @@
 """The visible text of HTML pages, laid out as a reader sees it.
 
 A page is read tag by tag into open elements; closing one hands its rendered
-lines to the element around it.  End tags that HTML lets authors leave out are
-implied.  Blocks start on lines of their own, paragraphs and headings are set
+lines to the block around it.  An inline element writes into that block too, so
+it may hold blocks and tables itself.  End tags that HTML lets authors leave out
+are implied.  Blocks start on lines of their own, paragraphs and headings are set
 off by blank lines, list items get bullets or numbers, and table cells are
 padded so that columns line up.  Scripts, styles and hidden elements show
 nothing.
@@ -21,12 +22,12 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
 UNSEEN = {"script", "style", "title", "template", "noscript", "iframe", "noembed", "noframes", "datalist", "object",
           "audio", "video", "canvas", "select", "textarea", "head"}
-SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "blockquote", "table", "figure"}
+SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "menu", "dl", "pre", "blockquote", "table", "figure"}
 BLOCK = SPACED | {"html", "body", "address", "article", "aside", "dd", "details", "dialog", "div", "dt", "fieldset",
                   "figcaption", "footer", "form", "header", "hgroup", "li", "main", "nav", "section", "summary",
                   "caption", "thead", "tbody", "tfoot", "tr", "td", "th", "legend", "center", "hr"}
 # A start tag ends an open element of the second set, unless one of the third stands between.
-IMPLIED = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+IMPLIED = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
            "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"}),
            "thead": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
            "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "body": ({"head"}, set())}
@@ -38,12 +39,17 @@ _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
 class _Element:
-    """An open element: its finished lines, the line being written, and table rows."""
+    """An open element: its finished lines, the line being written, and table rows.
 
-    __slots__ = ("tag", "hidden", "lines", "text", "rows", "count")
+    ``home`` is the element that takes what is written here: the nearest block,
+    or a hidden element itself.
+    """
 
-    def __init__(self, tag: str, hidden: bool, count: int = 1):
+    __slots__ = ("tag", "hidden", "home", "lines", "text", "rows", "count")
+
+    def __init__(self, tag: str, hidden: bool, parent: _Element | None = None, count: int = 1):
         self.tag, self.hidden, self.count = tag, hidden, count
+        self.home: _Element = self if hidden or tag in BLOCK or parent is None else parent.home
         self.lines: list[str] = []
         self.text: list[str] = []
         self.rows: list[list[list[str]]] = []
@@ -78,12 +84,9 @@ def _table(rows: list[list[list[str]]]) -> list[str]:
 
 
 def _close(element: _Element, parent: _Element) -> None:
-    """Hand what ``element`` shows to ``parent``."""
+    """Hand what ``element`` shows to ``parent``, the block around it."""
     tag = element.tag
-    if element.hidden:
-        return
-    if tag not in BLOCK:
-        parent.text += element.text
+    if element.hidden or element.home is not element:
         return
     element.end_line()
     lines = element.lines
@@ -110,14 +113,14 @@ def visible_text(page: str | None) -> str:
     def close_to(depth: int) -> None:
         while len(stack) > depth:
             element = stack.pop()
-            _close(element, stack[-1])
+            _close(element, stack[-1].home)
 
     def write(text: str) -> None:
         if text and not stack[-1].hidden:
             text = html.unescape(text)
             if any(x.tag == "pre" for x in stack[-4:]) and stack[-1].tag != "pre":
                 text = text.replace("\n", " ")
-            stack[-1].text.append(text if stack[-1].tag == "pre" else _SPACE.sub(" ", text))
+            stack[-1].home.text.append(text if stack[-1].tag == "pre" else _SPACE.sub(" ", text))
 
     while found := _TAG.search(page, at):
         write(page[at:found.start()])
@@ -140,17 +143,12 @@ def visible_text(page: str | None) -> str:
                 break
             if stack[depth].tag in within:
                 break
-        if tag == "br":
-            if stack[-1].tag in BLOCK:
-                stack[-1].end_line()
-            else:
-                stack[-1].text.append("\n")
-        elif tag == "hr":
-            stack[-1].end_line()
+        if tag in ("br", "hr"):
+            stack[-1].home.end_line()
         elif tag not in VOID:
             start = _START.search(found[3]) if tag == "ol" else None
             stack.append(_Element(tag, stack[-1].hidden or tag in UNSEEN or bool(_HIDDEN.search(found[3])),
-                                  int(start[1]) if start else 1))
+                                  stack[-1], int(start[1]) if start else 1))
             if tag in RAW:
                 end = re.compile(f"</{re.escape(tag)}", re.I).search(page, at)
                 at = end.start() if end else len(page)

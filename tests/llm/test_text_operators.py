@@ -188,6 +188,14 @@ def test_visible_text():
     assert visible_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_blocks_inside_inline_elements_show():
+    assert visible_text("<div><a href=x><h3>Title</h3><p>Text</p></a></div>") == "Title\n\nText"
+    assert visible_text("<span>a<table><tr><td>x<td>yy<tr><td>long<td>z</table>b</span>c") == "a\n\nx     yy\nlong  z\n\nbc"
+    assert visible_text("<div><b>open<p>one</p><p>two</p></div>after") == "open\n\none\n\ntwo\nafter"
+    assert visible_text("<div><i>before<hr>after</i></div>") == "before\nafter"
+    assert visible_text("<menu><li>a<li><a><p>b</p></a></menu>") == "- a\n- b"
+
+
 def test_sampled_ids_are_those_of_lowest_hash(spark):
     rows = spark.range(30000).selectExpr("id as doc_id", "if(id % 100 = 0, 'rare', 'common') as label")
     got = {r[0] for r in sampled_ids(rows, "label", 500).collect()}
