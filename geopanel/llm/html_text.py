@@ -5,8 +5,8 @@ lines to the block around it.  An inline element writes into that block too, so
 it may hold blocks and tables itself.  End tags that HTML lets authors leave out
 are implied.  Blocks start on lines of their own, paragraphs and headings are set
 off by blank lines, list items get bullets or numbers, and table cells are
-padded so that columns line up.  Scripts, styles and hidden elements show
-nothing.
+padded so that columns line up.  Form fields show their text and all
+their options.  Scripts, styles and hidden elements show nothing.
 """
 
 from __future__ import annotations
@@ -21,20 +21,24 @@ from pyspark.sql import DataFrame
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
 UNSEEN = {"script", "style", "title", "template", "noscript", "iframe", "noembed", "noframes", "datalist", "object",
-          "audio", "video", "canvas", "select", "textarea", "head"}
+          "audio", "video", "canvas", "head"}
+IN_HEAD = {"base", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}  # others end it
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "menu", "dl", "pre", "blockquote", "table", "figure"}
 BLOCK = SPACED | {"html", "body", "address", "article", "aside", "dd", "details", "dialog", "div", "dt", "fieldset",
                   "figcaption", "footer", "form", "header", "hgroup", "li", "main", "nav", "section", "summary",
-                  "caption", "thead", "tbody", "tfoot", "tr", "td", "th", "legend", "center", "hr"}
+                  "caption", "thead", "tbody", "tfoot", "tr", "td", "th", "legend", "center", "hr", "select", "optgroup",
+                  "option", "textarea"}
 # A start tag ends an open element of the second set, unless one of the third stands between.
 IMPLIED = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
            "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"}),
            "thead": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
-           "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "body": ({"head"}, set())}
+           "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "body": ({"head"}, set()),
+           "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"})}
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*(?:\"[^\"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
-_START = re.compile(r"start\s*=\s*[\"']?(\d{1,9})", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S*)))?")
+_UNSEEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
+_START = re.compile(r"\s*(\d{1,9})")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -75,6 +79,14 @@ class _Element:
             self.lines.append("")
 
 
+def _attributes(text: str) -> dict[str, str]:
+    """The attributes of a start tag; the first of equal names counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
 def _table(rows: list[list[list[str]]]) -> list[str]:
     """Rows of cells, each a list of lines, with the columns lined up."""
     widths = [max((len(line) for row in rows if k < len(row) for line in row[k]), default=0)
@@ -116,6 +128,8 @@ def visible_text(page: str | None) -> str:
             _close(element, stack[-1].home)
 
     def write(text: str) -> None:
+        if stack[-1].tag == "head" and text.strip():
+            close_to(len(stack) - 1)
         if text and not stack[-1].hidden:
             text = html.unescape(text)
             if any(x.tag == "pre" for x in stack[-4:]) and stack[-1].tag != "pre":
@@ -136,6 +150,8 @@ def visible_text(page: str | None) -> str:
                 if stack[depth].tag in ("td", "th", "table") and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
                     break
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            close_to(len(stack) - 1)
         ends, within = IMPLIED.get(tag, ({"p"}, {"table", "td", "th", "li", "div", "section", "article"}) if tag in BLOCK else (set(), set()))
         for depth in range(len(stack) - 1, 0, -1) if ends else ():
             if stack[depth].tag in ends:
@@ -146,12 +162,18 @@ def visible_text(page: str | None) -> str:
         if tag in ("br", "hr"):
             stack[-1].home.end_line()
         elif tag not in VOID:
-            start = _START.search(found[3]) if tag == "ol" else None
-            stack.append(_Element(tag, stack[-1].hidden or tag in UNSEEN or bool(_HIDDEN.search(found[3])),
+            named = _attributes(found[3]) if found[3] else {}
+            start = _START.match(named.get("start", "")) if tag == "ol" else None
+            stack.append(_Element(tag, stack[-1].hidden or tag in UNSEEN or "hidden" in named
+                                  or bool(_UNSEEN_STYLE.search(named.get("style", ""))),
                                   stack[-1], int(start[1]) if start else 1))
+            if tag == "optgroup":
+                write(html.escape(named.get("label", "")))
+                stack[-1].home.end_line()
             if tag in RAW:
                 end = re.compile(f"</{re.escape(tag)}", re.I).search(page, at)
-                at = end.start() if end else len(page)
+                begin, at = at, end.start() if end else len(page)
+                write(page[begin:at])
     write(page[at:])
     close_to(1)
     root = stack[0]

@@ -196,6 +196,14 @@ def test_blocks_inside_inline_elements_show():
     assert visible_text("<menu><li>a<li><a><p>b</p></a></menu>") == "- a\n- b"
 
 
+def test_only_hidden_elements_are_left_out():
+    assert visible_text('<p title="a hidden gem">One<p class="nav hidden md:flex">two<p data-hidden=1>three') == "One\n\ntwo\n\nthree"
+    assert visible_text('<p hidden>a<p HIDDEN="">b<p style="color: red; display: none">c<p>d') == "d"
+    assert visible_text("<head><title>T</title><p>Text") == visible_text("<head><meta charset=x>Text") == "Text"
+    assert visible_text("<label>Name <textarea>a &amp; b</textarea></label><select><optgroup label=G><option>Red<option>Blue"
+                        "</select>") == "Name\na & b\nG\nRed\nBlue"
+
+
 def test_sampled_ids_are_those_of_lowest_hash(spark):
     rows = spark.range(30000).selectExpr("id as doc_id", "if(id % 100 = 0, 'rare', 'common') as label")
     got = {r[0] for r in sampled_ids(rows, "label", 500).collect()}
