@@ -5,7 +5,7 @@ lines to the block around it.  An inline element writes into that block too, so
 it may hold blocks and tables itself.  End tags that HTML lets authors leave out
 are implied.  Blocks start on lines of their own, paragraphs and headings are set
 off by blank lines, list items get bullets or numbers, and table cells are
-padded so that columns line up.  Form fields show their text and all
+padded so that columns line up.  Preformatted text keeps its white space.  Form fields show their text and all
 their options.  Scripts, styles and hidden elements show nothing.
 """
 
@@ -28,6 +28,7 @@ BLOCK = SPACED | {"html", "body", "address", "article", "aside", "dd", "details"
                   "figcaption", "footer", "form", "header", "hgroup", "li", "main", "nav", "section", "summary",
                   "caption", "thead", "tbody", "tfoot", "tr", "td", "th", "legend", "center", "hr", "select", "optgroup",
                   "option", "textarea"}
+KEPT = {"pre", "textarea"}  # white space in them shows, also inside their elements
 # A start tag ends an open element of the second set, unless one of the third stands between.
 IMPLIED = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
            "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"}),
@@ -49,20 +50,21 @@ class _Element:
     or a hidden element itself.
     """
 
-    __slots__ = ("tag", "hidden", "home", "lines", "text", "rows", "count")
+    __slots__ = ("tag", "hidden", "home", "kept", "lines", "text", "rows", "count")
 
     def __init__(self, tag: str, hidden: bool, parent: _Element | None = None, count: int = 1):
         self.tag, self.hidden, self.count = tag, hidden, count
         self.home: _Element = self if hidden or tag in BLOCK or parent is None else parent.home
+        self.kept: bool = tag in KEPT or parent is not None and parent.kept
         self.lines: list[str] = []
         self.text: list[str] = []
         self.rows: list[list[list[str]]] = []
 
     def end_line(self) -> None:
         text = "".join(self.text)
-        text = text if self.tag == "pre" else _SPACE.sub(" ", text).strip(" ")
+        text = text if self.kept else _SPACE.sub(" ", text).strip(" ")
         if text:
-            self.lines += text.strip("\n").split("\n")
+            self.lines += text.removesuffix("\n").split("\n")
         self.text = []
 
     def add(self, lines: list[str], spaced: bool) -> None:
@@ -119,7 +121,7 @@ def _close(element: _Element, parent: _Element) -> None:
 
 def visible_text(page: str | None) -> str:
     """The text that a page shows; empty for a null or empty page."""
-    page = page or ""
+    page = (page or "").replace("\r\n", "\n").replace("\r", "\n")
     stack, at = [_Element("html", False)], 0
 
     def close_to(depth: int) -> None:
@@ -132,9 +134,7 @@ def visible_text(page: str | None) -> str:
             close_to(len(stack) - 1)
         if text and not stack[-1].hidden:
             text = html.unescape(text)
-            if any(x.tag == "pre" for x in stack[-4:]) and stack[-1].tag != "pre":
-                text = text.replace("\n", " ")
-            stack[-1].home.text.append(text if stack[-1].tag == "pre" else _SPACE.sub(" ", text))
+            stack[-1].home.text.append(text if stack[-1].kept else _SPACE.sub(" ", text))
 
     while found := _TAG.search(page, at):
         write(page[at:found.start()])
@@ -159,7 +159,9 @@ def visible_text(page: str | None) -> str:
                 break
             if stack[depth].tag in within:
                 break
-        if tag in ("br", "hr"):
+        if tag == "br" and stack[-1].kept:
+            stack[-1].home.text.append("\n")
+        elif tag in ("br", "hr"):
             stack[-1].home.end_line()
         elif tag not in VOID:
             named = _attributes(found[3]) if found[3] else {}
@@ -167,6 +169,8 @@ def visible_text(page: str | None) -> str:
             stack.append(_Element(tag, stack[-1].hidden or tag in UNSEEN or "hidden" in named
                                   or bool(_UNSEEN_STYLE.search(named.get("style", ""))),
                                   stack[-1], int(start[1]) if start else 1))
+            if tag in KEPT and page.startswith("\n", at):
+                at += 1  # a line break right after the start tag does not show
             if tag == "optgroup":
                 write(html.escape(named.get("label", "")))
                 stack[-1].home.end_line()

@@ -204,6 +204,13 @@ def test_only_hidden_elements_are_left_out():
                         "</select>") == "Name\na & b\nG\nRed\nBlue"
 
 
+def test_preformatted_text_keeps_white_space():
+    code = "def f():\n    return 1\n\n\nf()"
+    assert visible_text(f"<pre><code>{code}\n</code></pre>") == code
+    assert visible_text("<pre>\n<span>if</span>  x:\r\n    <b><i>y</i></b><br><br>  z</pre>w  w") == "if  x:\n    y\n\n  z\n\nw w"
+    assert visible_text("<textarea>a\n  b</textarea>") == "a\n  b"
+
+
 def test_sampled_ids_are_those_of_lowest_hash(spark):
     rows = spark.range(30000).selectExpr("id as doc_id", "if(id % 100 = 0, 'rare', 'common') as label")
     got = {r[0] for r in sampled_ids(rows, "label", 500).collect()}
