@@ -180,6 +180,27 @@ def test_licences(spark):
     assert {(r.doc_id, r.licence) for r in licences(docs).collect()} == {(1, "MIT"), (5, "Apache-2.0")}
 
 
+def test_licences_among_other_words(spark):
+    """Licence wording inside made-up documents."""
+    filler = " ".join(words(random.Random(3), 300))
+    gpl = "The GNU General Public License is a free, copyleft license for software and other kinds of works."
+    commons = "Creative Commons Attribution-ShareAlike 4.0 International"
+    docs = frame(spark, [
+        (1, "Copyright 2024 Example. Licensed under the MIT License."),
+        (2, f"{filler} Copyright Example. All rights reserved. {filler} released under the Apache License 2.0, {filler}"),
+        (3, f"{filler} Preamble {gpl} {filler}"),
+        (4, f"{filler} This work is licensed under the {commons} License. {filler}"),
+        (5, f"{filler} agree to be bound by the terms and conditions of this {commons} Public License {filler}"),
+        (6, f"{filler} This project is licensed under the terms of the contract {filler}"),
+        (7, f"{filler} licensed under the"), (8, f"{filler} the GNU Lesser General Public License, Version 2.1, {filler}"),
+        (9, f"{filler} By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and "
+            f"conditions of this {commons} Public License (\"Public License\"). {filler}")])
+    found = {(r.doc_id, r.licence): r.matched for r in licences(docs).collect()}
+    assert set(found) == {(1, "MIT"), (2, "All rights reserved"), (2, "Apache-2.0"), (3, "GPL-3.0"), (4, "CC-BY-SA-4.0"),
+                          (9, "CC-BY-SA-4.0")}
+    assert found[1, "MIT"] == "Licensed under the MIT License." and found[3, "GPL-3.0"] == gpl
+
+
 def test_visible_text():
     page = ("<title>no</title><style>p{}</style><h1>Head</h1><p>One &amp; <b>two</b><p>Three<div hidden>no<p>no</div>"
             "<ul><li>a<li>b</ul><ol start=3><li>c</ol><table><tr><td>x<td>yy<tr><td>long<td>z</table><script>no('</p>')</script>")
