@@ -90,6 +90,12 @@ def test_contained_items_equal_brute_force(spark, rows):
     assert len(expected) > 20
 
 
+def test_short_items_inside_longer_documents(spark):
+    docs = frame(spark, [(1, "So, what is love? Nobody knows for sure"), (2, "What is love"), (3, "is love what it seems to be"), (4, "love")])
+    items = spark.createDataFrame([(1, "What is love?"), (2, "love"), (3, "nobody knows for sure then")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contaminated(docs, items).collect()} == {(1, 1), (2, 1), (1, 2), (2, 2), (3, 2), (4, 2)}
+
+
 def test_language_and_toxicity(spark):
     """Invented sentences in two languages; 'grok' marks the made-up toxic ones."""
     rng = random.Random(7)
