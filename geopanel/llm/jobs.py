@@ -87,10 +87,12 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in eight shards of equal count, equal texts together where the counts allow."""
     text = F.coalesce("text", F.lit(""))
     docs = stored(read_table(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.monotonically_increasing_id().alias("row"), "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("link")), "sizes")
-    placed = balanced_shards(docs.select("doc_id"), docs.select("doc_id", "link"))
-    return docs.join(placed, "doc_id").select(
+    # Rows are placed by a number of their own, as a doc_id may be null or on several rows.
+    row = F.col("row").alias("doc_id")
+    placed = balanced_shards(docs.select(row), docs.select(row, "link")).withColumnRenamed("doc_id", "row")
+    return docs.join(placed, "row").select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 

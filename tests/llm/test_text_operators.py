@@ -15,6 +15,7 @@ from geopanel.llm.decontaminate import contaminated
 from geopanel.llm.fingerprints import fingerprint_edits
 from geopanel.llm.html_text import visible_text
 from geopanel.llm.jaccard_join import jaccard_components
+from geopanel.llm.jobs import document_shards
 from geopanel.llm.language import learn_profiles, predict_language
 from geopanel.llm.licences import licences
 from geopanel.llm.packing import pack, plan_sequences
@@ -128,6 +129,15 @@ def test_shards(spark):
     assert balanced_shards(docs.limit(0).select("doc_id"), docs.limit(0)).count() == 0
 
 
+def test_every_row_gets_one_place_in_a_shard(spark, tmp_path):
+    ids = [None, None, 7, 7, 7, *range(100, 195)]
+    frame(spark, [(k, f"text {n}") for n, k in enumerate(ids)]).write.parquet(str(tmp_path / "documents.parquet"))
+    placed = document_shards(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id or 0 for r in placed) == sorted(k or 0 for k in ids)
+    assert len({r.text_crc32 for r in placed}) == len({(r.shard, r.slot) for r in placed}) == 100
+    assert all(0 <= r.slot < 13 for r in placed)
+
+
 def vocabulary(name: str) -> str:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
