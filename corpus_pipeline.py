@@ -35,9 +35,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    extra = jaccard_components(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each group of near copies, and one row of each doc_id.
+
+    Rows are compared under a number of their own, so that repeated rows and
+    rows without a doc_id count as copies too.
+    """
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    groups = jaccard_components(rows, "row").select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = (rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first).select("first.*")
+            .groupBy("doc_id", F.when(F.col("unnamed"), F.col("row"))).agg(F.min("row").alias("row")))
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

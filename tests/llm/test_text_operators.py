@@ -11,6 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from geopanel.llm.decontaminate import contaminated
 from geopanel.llm.fingerprints import fingerprint_edits
 from geopanel.llm.html_text import visible_text
@@ -77,6 +78,14 @@ def test_components_equal_brute_force(spark, rows):
     assert jaccard_components(frame(spark, [])).count() == 0
 
 
+def test_repeated_and_unnamed_rows_are_near_duplicates_too(spark, rows):
+    a, b, c, d = (" ".join(words(random.Random(k), 30)) for k in range(4))
+    docs = frame(spark, [(3, a), (1, a), (1, a), (None, a), (None, b), (None, b), (5, c), (5, d), (6, None), (None, "")])
+    kept = [(r.doc_id, r.text) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(k or 0 for k, _ in kept) == [0, 0, 1, 5, 6]
+    assert {(1, a), (None, b), (6, None), (None, "")} < set(kept)
+
+
 def test_contained_items_equal_brute_force(spark, rows):
     rng = random.Random(6)
     text = dict(rows)[6].split()
