@@ -11,14 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geopanel.llm.collocations import collocations
 from geopanel.llm.decontaminate import contaminated
 from geopanel.llm.fingerprints import fingerprint_edits
 from geopanel.llm.html_text import page_texts
 from geopanel.llm.jaccard_join import jaccard_components
 from geopanel.llm.language import learn_profiles, predict_language
+from geopanel.llm.lexical_search import ranked_documents
 from geopanel.llm.licences import licences
 from geopanel.llm.packing import pack
 from geopanel.llm.sharding import balanced_shards
+from geopanel.llm.simhash import simhash_components
 from geopanel.llm.tables import stored
 from geopanel.llm.token_counts import token_counts
 from geopanel.llm.toxicity import score_toxicity, train
@@ -104,3 +107,18 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def visible_page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every page."""
     return page_texts(read_table(spark, folder, "pages"))
+
+
+def near_fingerprint_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by SimHash fingerprints that differ in at most four bits."""
+    return simhash_components(read_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 firmest phrases of each language in the documents."""
+    return collocations(read_table(spark, folder, "documents"))

@@ -69,8 +69,9 @@ def chunks(texts: pa.Array, limit: int = CHUNK) -> Iterator[tuple[int, np.ndarra
         row = end
 
 
-def word_hashes(offsets: np.ndarray, data: np.ndarray, gap: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and each row's first word (one more at the end).
+def word_spans(offsets: np.ndarray, data: np.ndarray, gap: np.ndarray = _SPACE) -> tuple[np.ndarray, ...]:
+    """Hashes of all words in order, the places of their first and last bytes,
+    and each row's first word (one more at the end).
 
     ``gap`` says for each of the 256 bytes whether it separates words.
     """
@@ -87,7 +88,13 @@ def word_hashes(offsets: np.ndarray, data: np.ndarray, gap: np.ndarray = _SPACE)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_CODE[data] * _power(_BASE, len(data)), out=total[1:])
     hashes = (total[last + 1] - total[first]) * _power(_INVERSE, len(data) + 1)[first]
-    return mix(hashes), np.searchsorted(first, offsets)
+    return mix(hashes), first, last, np.searchsorted(first, offsets)
+
+
+def word_hashes(offsets: np.ndarray, data: np.ndarray, gap: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and each row's first word (one more at the end)."""
+    hashes, _, _, rows = word_spans(offsets, data, gap)
+    return hashes, rows
 
 
 def combine(hashes: np.ndarray, width: int) -> np.ndarray:
