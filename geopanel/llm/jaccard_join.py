@@ -13,9 +13,13 @@ whole texts.
   bit tables of fixed size.  Chance hits in them change the order of shingles,
   never the result.
 * A shingle of one document links nothing, so most documents get no index key.
+* Documents with equal shingle sets are one document in all comparisons.
+* A key's place in the order says how many shingles two documents can share if
+  it is the first that they have in common.  That rules out documents that
+  merely repeat the same passages, whose shingles come last.
 * Members of a group meet its smallest document first.  Only candidates that
   are still in different components are compared after that, so a large group
-  of copies costs about one comparison for each member.
+  of near copies costs about one comparison for each member.
 * For these, ``PARITY`` bits of each document say whether the number of its
   shingles in each of so many hash classes is odd.  Two sets differ in at least
   as many shingles as their bits do, which rules out most pairs that merely
@@ -100,24 +104,31 @@ def _levels(tables: list[np.ndarray], shingles: np.ndarray) -> np.ndarray:
     return out
 
 
-def index_keys(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
-    """The keys under which a document is indexed."""
+def index_keys(shingles: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys under which a document is indexed, and for each how many of its
+    shingles it can share with a document whose first common key this is."""
     n = len(shingles)
     needed = -(-percent * n // 100)
     order = np.lexsort((shingles, levels))
     order = order[np.searchsorted(levels[order], 1):]  # those of one document link nothing
     alone = n - len(order)
-    keys = []
+    left = np.arange(len(order), 0, -1)  # shingles from this one on
+    keys, reach = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     if n * 100 > PAIRED * percent or needed < 2:
-        keys.append(shingles[order[:max(0, n - needed + 1 - alone)]])
+        size = max(0, n - needed + 1 - alone)
+        keys.append(shingles[order[:size]])
+        reach.append(left[:size])
     if n <= PAIRED and needed >= 2:
-        first = order[:max(0, n - needed + 2 - alone)]
-        often = shingles[first][levels[first] >= FREQUENT]
-        keys.append(shingles[first][levels[first] < FREQUENT])
-        if len(often) > 1:
-            a, b = np.array(list(combinations(range(len(often)), 2))).T
-            keys.append(mix(often[a] * np.uint64(3) + often[b]))
-    return np.unique(np.concatenate(keys))
+        size = max(0, n - needed + 2 - alone)
+        often = levels[order[:size]] >= FREQUENT
+        keys.append(shingles[order[:size][~often]])
+        reach.append(left[:size][~often])
+        if np.count_nonzero(often) > 1:
+            a, b = np.array(list(combinations(np.flatnonzero(often), 2))).T
+            keys.append(mix(shingles[order[a]] * np.uint64(3) + shingles[order[b]]))
+            reach.append(left[b] + 1)
+    found, first = np.unique(np.concatenate(keys), return_index=True)
+    return found, np.concatenate(reach)[first]
 
 
 def _indexed(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -126,21 +137,31 @@ def _indexed(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, bits = [], [], []
+            sizes, sums, keys, reach, bits = [], [], [], [], []
             for s in shingle_sets(batch.column(1), width):
                 sizes.append(len(s))
-                found = index_keys(s, _levels(tables.value, s), percent) if len(s) else s
+                sums.append(s.sum(dtype=np.uint64))
+                found, shared = index_keys(s, _levels(tables.value, s), percent) if len(s) else (s, s)
                 keys.append(found.view(np.int64) if len(found) else None)
+                reach.append(shared.astype(np.int64) if len(found) else None)
                 odd = np.bincount((s % np.uint64(PARITY)).astype(np.int64), minlength=PARITY) % 2 if len(found) else None
                 bits.append(None if odd is None else np.packbits(odd.astype(bool)).view(np.int64))
             linked = pa.array([k is not None for k in keys])
+            longs = pa.list_(pa.int64())
             yield pa.record_batch({
                 "doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()),
-                "keys": pa.array(keys, pa.list_(pa.int64())), "bits": pa.array(bits, pa.list_(pa.int64())),
+                "set": np.array(sums, np.uint64).view(np.int64), "keys": pa.array(keys, longs),
+                "reach": pa.array(reach, longs), "bits": pa.array(bits, longs),
                 "text": pa.compute.if_else(linked, batch.column(1), pa.scalar(None, batch.column(1).type))})
 
-    return stored(docs.mapInArrow(index, "doc_id long, n_shingles long, keys array<long>, bits array<long>, text string"),
-                  "indexed")
+    return stored(docs.mapInArrow(index, "doc_id long, n_shingles long, set long, keys array<long>, "
+                                         "reach array<long>, bits array<long>, text string"), "indexed")
+
+
+def _may_link(x: str, y: str, percent: int) -> str:
+    """Whether two rows of one key can overlap enough, as far as their sizes and places of the key tell."""
+    return (f"{100 + percent} * least({x}.reach, {y}.reach) >= {percent} * ({x}.n_shingles + {y}.n_shingles) "
+            f"and 100 * {x}.n_shingles >= {percent} * {y}.n_shingles and 100 * {y}.n_shingles >= {percent} * {x}.n_shingles")
 
 
 def _verified(pairs: DataFrame, indexed: DataFrame, width: int, percent: int) -> DataFrame:
@@ -172,26 +193,29 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     indexed = _indexed(docs, width, percent)
-    keys = indexed.where("keys is not null and doc_id is not null").select(
-        "doc_id", "n_shingles", F.explode("keys").alias("key"))
-
-    hubs = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub != last")
-    pairs = stored(keys.join(hubs, "key").where("doc_id != hub")
-                   .select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
-    links = stored(_verified(pairs, indexed, width, percent), "links")
-    found = components(links)
-
-    keys = indexed.where("keys is not null and doc_id is not null").select(
-        "doc_id", "n_shingles", "bits", F.explode("keys").alias("key"))
-    known = keys.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+    linked = indexed.where("keys is not null and doc_id is not null")
+    sets = stored(linked.groupBy("set", "n_shingles").agg(F.min("doc_id").alias("first")), "sets")
+    copies = linked.select("set", "n_shingles", "doc_id").join(sets, ["set", "n_shingles"]).where("doc_id != first").select(
+        F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    entries = linked.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
+        "doc_id", "n_shingles", "bits", F.explode(F.arrays_zip(F.col("keys").alias("key"), "reach")).alias("e")).select(
+        "doc_id", "n_shingles", "bits", "e.*")
+
+    member = F.struct("doc_id", "n_shingles", "reach")
+    hubs = entries.groupBy("key").agg(F.min(member).alias("hub"), F.max("doc_id").alias("last")).where("hub.doc_id != last")
+    pairs = stored(entries.select("key", member.alias("x")).join(hubs, "key")
+                   .where("x.doc_id != hub.doc_id and " + _may_link("x", "hub", percent))
+                   .select(F.col("hub.doc_id").alias("a"), F.col("x.doc_id").alias("b")).distinct(), "pairs")
+    found = components(_verified(pairs, indexed, width, percent).union(copies))
+
+    known = entries.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     mixed = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low != high")
-    left = stored(known.join(mixed.select("key"), "key"), "left")
+    left = stored(known.join(mixed.select("key", "low"), "key"), "left")
     differ = " + ".join(f"bit_count(x.bits[{k}] ^ y.bits[{k}])" for k in range(PARITY // 64))
-    more = (left.alias("x").join(left.alias("y"), "key")
-            .where(F.expr(f"x.component < y.component and 100 * x.n_shingles >= {percent} * y.n_shingles "
-                          f"and 100 * y.n_shingles >= {percent} * x.n_shingles "
+    more = (left.alias("x").join(left.where("component != low").alias("y"), "key")
+            .where(F.expr(f"x.component < y.component and {_may_link('x', 'y', percent)} "
                           f"and {100 + percent} * ({differ}) <= {100 - percent} * (x.n_shingles + y.n_shingles)"))
             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
             .distinct().join(pairs, ["a", "b"], "left_anti"))
