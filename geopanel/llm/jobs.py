@@ -49,7 +49,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document; fold 1 of 3 is held out of training."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _fold(3) == 1)
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = train(docs.where("not held_out").join(labels, "doc_id"))
+    model = train(docs.where("not held_out"), labels)
     return score_toxicity(docs, model).select(
         "doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
 
@@ -72,7 +72,7 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """The tokens of ``docs`` in sequences of up to 1024, one row per piece."""
-    return pack(docs, _vocabulary("byte_bpe_50k.tiktoken", tokenizers))
+    return pack(docs, _vocabulary("byte_bpe_50k.json", tokenizers))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

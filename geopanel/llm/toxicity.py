@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.llm.shingles import NOT_ALNUM, chunks, mix, word_hashes
-from geopanel.llm.tables import sampled_ids
+from geopanel.llm.tables import sampled_ids, stored
 
 SAMPLE_ROWS = 3000  # labelled documents of each label read for the fit, at most
 
@@ -50,15 +50,15 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, alpha: float = 3.0, bet
              l2: float = 0.0, passes: int = 10) -> Model:
     """Fit on the distinct feature hashes of each row.
 
-    Features of a single row cannot outweigh the L1 term and are left out.
+    Features of a single row say nothing about other texts and are left out.
     """
     everything = np.sort(np.concatenate([np.zeros(0, np.uint64), *rows]))
     known = np.unique(everything[1:][everything[1:] == everything[:-1]])
     ids = []
     for row in rows:
         at = np.searchsorted(known, row)
-        at = at[at < len(known)]
-        ids.append(np.append(at[np.isin(known[at], row, assume_unique=True)], len(known)))  # the last is the intercept
+        held = np.append(known, np.uint64(0))[at] == row
+        ids.append(np.append(at[held & (at < len(known))], len(known)))  # the last is the intercept
     z, n = np.zeros(len(known) + 1), np.zeros(len(known) + 1)
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -76,19 +76,21 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, alpha: float = 3.0, bet
     return Model(known[used], w[used], float(w[-1]))
 
 
-def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
-    """Fit on (doc_id, text, toxic) rows: up to ``sample_rows`` of each label,
-    chosen by a hash of doc_id.  Scores hold for the odds of this sample.
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
+    """Fit on the (doc_id, text) rows of ``docs`` that have a (doc_id, toxic) row
+    in ``labels``: up to ``sample_rows`` of each label, chosen by a hash of doc_id.
 
-    Without rows of both labels every score is the share of toxic rows, 0.5 if
-    there are none.
+    The sample is drawn from ids and labels alone, so only its texts are read.
+    The intercept is then set to the odds of all labelled rows, which makes
+    scores probabilities whatever the size of the sample.  Without rows of both
+    labels every score is the share of toxic rows, 0.5 if there are none.
     """
-    labelled = labelled.where("toxic in (0, 1)")
+    labelled = docs.select("doc_id").join(labels.select("doc_id", "toxic").where("toxic in (0, 1)"), "doc_id")
     counts = {int(r["toxic"]): r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic, clean = counts.get(1, 0), counts.get(0, 0)
     if not toxic or not clean:
         return Model(np.zeros(0, np.uint64), np.zeros(0), 0.0 if toxic == clean else 30.0 if toxic else -30.0)
-    chosen = sampled_ids(labelled, "toxic", sample_rows)
+    chosen = stored(labelled.join(F.broadcast(sampled_ids(labelled, "toxic", sample_rows)), "doc_id").distinct(), "sample")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,15 +102,17 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found, pa.binary())],
                                   ["doc_id", "toxic", "features"])
 
-    sample = (labelled.join(F.broadcast(chosen), "doc_id").select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text")
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+              .select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text")
               .mapInArrow(extract, "doc_id long, toxic int, features binary"))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches)).sort_by([("doc_id", "ascending")])
         labels = table["toxic"].to_numpy()
         model = fit_ftrl([np.frombuffer(x.as_py(), np.uint64) for x in table["features"]], labels)
+        odds = labels.sum() / (len(labels) - labels.sum())
         yield pa.record_batch({"features": [model.features.tobytes()], "weights": [model.weights.tobytes()],
-                               "intercept": [model.intercept]})
+                               "intercept": [model.intercept + np.log(toxic / clean / odds)]})
 
     row = sample.repartition(1).mapInArrow(fit, "features binary, weights binary, intercept double").first()
     return Model(np.frombuffer(row[0], np.uint64), np.frombuffer(row[1]), row[2])
