@@ -67,8 +67,10 @@ def with_next(docs: DataFrame, parts: int) -> DataFrame:
     """
     ids = docs.select(F.col("doc_id").cast("double").alias("at"))
     cuts = sorted(set(ids.approxQuantile("at", [k / parts for k in range(1, parts)], 0.2 / parts))) if parts > 1 else []
-    ranges = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="at", outputCol="part")
-    docs = ranges.transform(docs.withColumn("at", F.col("doc_id").cast("double"))).withColumn("part", F.col("part").cast("int"))
+    docs = docs.withColumn("at", F.col("doc_id").cast("double")).withColumn("part", F.lit(0.0))
+    if cuts:
+        docs = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="at", outputCol="part").transform(docs.drop("part"))
+    docs = docs.withColumn("part", F.col("part").cast("int"))
     firsts = [tuple(r) for r in docs.groupBy("part").agg(F.min("doc_id")).orderBy("part").collect()]
     before = [(first, firsts[k - 1][0]) for k, (_, first) in enumerate(firsts)]
     guests = F.broadcast(docs.sparkSession.createDataFrame(before, "doc_id long, before int"))

@@ -11,7 +11,8 @@ number of documents; the rests then take their places in it by rank.
 
 from __future__ import annotations
 
-import base64
+import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,6 +22,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from geopanel.llm.tables import stored
 
@@ -31,27 +33,47 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPECIAL = {"<|endoftext|>": 50256}
 
 
+LONG_GAP = re.compile(r"\s{5000}")  # white space that the pattern's matcher may have no stack for
+
+
+def _bytes_of_letters() -> dict[str, int]:
+    """The vocabulary writes each byte as one printable letter: most as
+    themselves, the others as the letters from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(256 + k): byte for k, byte in enumerate(others)}
+
+
 @lru_cache(maxsize=2)
-def _encoding(ranks: str) -> tiktoken.Encoding:
-    lines = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("packing", pat_str=PATTERN, special_tokens=SPECIAL,
-                             mergeable_ranks={base64.b64decode(a): int(b) for a, b in lines})
+def _encoders(vocabulary: str) -> tuple[tiktoken.Encoding, Tokenizer]:
+    """Two encoders that give the same ids: a fast one, and one for any text."""
+    code = _bytes_of_letters()
+    ranks = {bytes(code[letter] for letter in token): number for token, number in json.loads(vocabulary)["model"]["vocab"].items()
+             if token not in SPECIAL}
+    return (tiktoken.Encoding("packing", pat_str=PATTERN, special_tokens=SPECIAL, mergeable_ranks=ranks),
+            Tokenizer.from_str(vocabulary))
+
+
+def _ids(text: str, fast: tiktoken.Encoding, plain: Tokenizer) -> np.ndarray:
+    if LONG_GAP.search(text):
+        return np.array(plain.encode(text, add_special_tokens=False).ids, np.uint32)
+    return fast.encode_to_numpy(text, allowed_special="all")
 
 
-def tokenised(docs: DataFrame, ranks: str) -> DataFrame:
+def tokenised(docs: DataFrame, vocabulary: str) -> DataFrame:
     """doc_id, tokens and ids (unsigned 32-bit, little-endian) of every row,
     closed by ``END``; a null text is empty and so only ``END``.
 
-    ``ranks`` is the content of a vocabulary file of ranked byte strings.
+    ``vocabulary`` is the content of a byte-level BPE tokenizer's JSON file.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(ranks)
+    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(sent.value)
+        encoders = _encoders(sent.value)
         for batch in batches:
             for k in range(0, batch.num_rows, 256):
                 part = batch.slice(k, 256)
-                ids = [np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), np.uint32(END)).astype("<u4")
+                ids = [np.append(_ids(text or "", *encoders), np.uint32(END)).astype("<u4")
                        for text in part.column(1).to_pylist()]
                 yield pa.record_batch([part.column(0), pa.array([len(x) for x in ids], pa.int64()),
                                        pa.array([x.tobytes() for x in ids], pa.binary())], ["doc_id", "tokens", "ids"])
@@ -165,7 +187,7 @@ def _tokens(ids: str, start: Column, length: Column) -> Column:
     return F.substring(F.col(ids), (start * 4 + 1).cast("int"), (length * 4).cast("int"))
 
 
-def pack(docs: DataFrame, ranks: str, window: int = WINDOW) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
     """One row per piece: doc_id, start, length, ids, doc_tokens, sequence_id, offset.
 
     ``ids`` holds the piece's tokens.  Every token lies in one piece, and the
@@ -173,7 +195,7 @@ def pack(docs: DataFrame, ranks: str, window: int = WINDOW) -> DataFrame:
     doc_id are packed as documents of their own.
     """
     spark = docs.sparkSession
-    rows = stored(tokenised(docs, ranks), "tokens")
+    rows = stored(tokenised(docs, vocabulary), "tokens")
     salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rests = (rows.withColumn("rest", F.col("tokens") % window).where("rest > 0")
              .select("doc_id", "tokens", "rest", F.xxhash64("ids").alias("check"),
