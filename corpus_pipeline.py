@@ -30,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score as toxic."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train(docs, labels)
     return score_toxicity(docs, model).where(F.col("toxicity") < MOST_TOXIC).select(docs.columns)
 
 
@@ -49,9 +49,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaks = contaminated(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain a benchmark item.
+
+    Texts are searched under a hash of their own, as a doc_id may be null or on several rows.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = contaminated(texts, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["leak"], "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
