@@ -35,7 +35,7 @@ SUPPORT = 30  # occurrences that a phrase needs in a language
 LONGEST = 4  # words in a phrase
 COVERED = 80  # percent of a phrase's occurrences inside one longer phrase that make it a mere part of that
 TOP = 2000  # phrases returned for each language
-SHARD = 1 << 21  # bytes of text mined at a time; a longer text is one shard
+SHARD = 1 << 20  # bytes of text mined at a time; a longer text is one shard
 TABLE = 28  # log2 of the most bits that mark candidates
 
 _STOPS = np.zeros(256, bool)
@@ -66,14 +66,19 @@ class Marks:
 
 @dataclass(frozen=True)
 class Shard:
-    """Words of texts of one language: their hashes, which piece each lies in,
-    and the words themselves as an Arrow array."""
+    """Texts of one language (``data``) and their words: hashes, lengths, and
+    which piece each lies in."""
 
     lang: str
-    size: int
+    data: np.ndarray
     hashes: np.ndarray
+    lengths: np.ndarray
     pieces: np.ndarray
-    words: pa.Array
+
+    def words(self) -> pa.Array:
+        """The words in lower case."""
+        ends = np.append(0, np.cumsum(self.lengths)).astype(np.int32)
+        return pa.StringArray.from_buffers(len(self.lengths), pa.py_buffer(ends), pa.py_buffer(_LOWER[self.data[~_GAPS[self.data]]]))
 
     def phrases(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of the phrase of ``length`` words from each word on, and whether
@@ -94,14 +99,13 @@ class Shard:
 
 def shards(batch: pa.RecordBatch, most: int) -> Iterator[Shard]:
     """The texts of a (lang, text) batch, language by language, about ``most`` bytes at a time."""
-    for lang in pc.unique(batch.column(0)).to_pylist():
-        for _, offsets, data in chunks(batch.column(1).filter(pc.equal(batch.column(0), lang)), most):
-            hashes, first, last, rows = word_spans(offsets, data, _GAPS)
-            stops = np.cumsum(_STOPS[data])
-            pieces = stops[first] + np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-            ends = np.append(0, np.cumsum(last + 1 - first)).astype(np.int32)
-            words = pa.StringArray.from_buffers(len(first), pa.py_buffer(ends), pa.py_buffer(_LOWER[data[~_GAPS[data]]]))
-            yield Shard(lang, len(data), hashes, pieces, words)
+    for first_row, some, _ in chunks(batch.column(1), 8 * most):
+        part = batch.slice(first_row, len(some) - 1)
+        for lang in pc.unique(part.column(0)).to_pylist():
+            for _, offsets, data in chunks(part.column(1).filter(pc.equal(part.column(0), lang)), most):
+                hashes, first, last, rows = word_spans(offsets, data, _GAPS)
+                pieces = np.searchsorted(np.flatnonzero(_STOPS[data]), first) + np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+                yield Shard(lang, data, hashes, last + 1 - first, pieces)
 
 
 def _mined(texts: DataFrame, sizes: dict[str, tuple[int, int]], lengths: tuple[int, ...], support: int,
@@ -115,7 +119,7 @@ def _mined(texts: DataFrame, sizes: dict[str, tuple[int, int]], lengths: tuple[i
         for batch in batches:
             for shard in shards(batch, most):
                 total, longest = sizes[shard.lang]
-                lowered = support * shard.size // total + 1
+                lowered = support * len(shard.data) // total + 1
                 # If no shard can hold a support-th of the language, every occurrence is reported and the sums are exact.
                 exact = support * max(most, longest) < total
                 for length in lengths:
@@ -148,11 +152,12 @@ def phrase_counts(docs: DataFrame, support: int = SUPPORT, most: int = SHARD) ->
         for batch in batches:
             for shard in shards(batch, most):
                 yield pa.record_batch({"lang": [shard.lang], "phrase": [""], "count": [len(shard.hashes)]})
+                every = shard.words()
                 for length in range(1, LONGEST + 1):
                     hashes, whole = shard.phrases(length)
                     at = np.flatnonzero(whole & marks.value.has(hashes))
                     _, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
-                    words = [shard.words.take(pa.array(at[first] + k)) for k in range(length)]
+                    words = [every.take(pa.array(at[first] + k)) for k in range(length)]
                     yield pa.record_batch({"lang": pa.repeat(shard.lang, len(first)),
                                            "phrase": pc.binary_join_element_wise(*words, " "), "count": counts.astype(np.int64)})
 

@@ -49,7 +49,7 @@ def rows():
     return out
 
 
-@pytest.mark.parametrize("shard", [500, 20_000, 1 << 21])
+@pytest.mark.parametrize("shard", [500, 20_000, 1 << 20])
 def test_phrases_equal_those_of_full_counts(spark, rows, shard):
     docs = spark.createDataFrame([(a, b, 1, "x") for a, b in rows], "lang string, text string, count int, phrase string").repartition(4)
     got = collocations(docs, top=150, shard=shard)
