@@ -22,8 +22,9 @@ Options (all strings):
   a page that still fails fails the job;
 * ``headers``: a JSON object of further HTTP request headers, such as an
   application's name;
-* ``fetcher``: ``module:function`` taking ``(url, params, timeout)`` and
-  returning the page's JSON text, to read from somewhere other than HTTP.
+* ``fetcher``: ``module:function`` taking ``(url, params, timeout)``, and
+  ``headers`` if there are any, and returning the page's JSON text, to read
+  from somewhere other than HTTP.
 
 Credentials come from the executors' environment (``FEED_USER`` and
 ``FEED_PASSWORD``), never from options, so they stay out of plans and logs.
@@ -61,23 +62,11 @@ def http_fetch(url: str, params: dict, timeout: float, headers: dict | None = No
         return resp.read().decode("utf-8")
 
 
-def replay_fetch(url: str, params: dict, timeout: float) -> str:
-    """Serve pages from a recorded feed: ``url`` is a local JSON file holding
-    the feed's whole record array, sliced by ``$offset`` and ``$limit``.
-    Answers the count request as well; for offline replays and tests."""
-    with open(url, encoding="utf-8") as f:
-        records = json.load(f)
-    if params.get("$select", "").startswith("count("):
-        return json.dumps([{"n": str(len(records))}])
-    offset, limit = int(params["$offset"]), int(params["$limit"])
-    return json.dumps(records[offset: offset + limit])
-
-
 def load_fetcher(options: dict) -> Callable[[str, dict, float], str]:
-    if not options.get("fetcher"):
-        return partial(http_fetch, headers=json.loads(options.get("headers") or "{}"))
-    module, _, name = options["fetcher"].partition(":")
-    return getattr(importlib.import_module(module), name)
+    module, _, name = (options.get("fetcher") or f"{__name__}:http_fetch").partition(":")
+    fetch = getattr(importlib.import_module(module), name)
+    headers = json.loads(options.get("headers") or "{}")
+    return partial(fetch, headers=headers) if headers else fetch
 
 
 def query_params(options: dict) -> dict:

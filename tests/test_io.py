@@ -7,6 +7,7 @@ import datetime as dt
 import io
 import json
 import os
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,10 +15,17 @@ from pyspark.sql import functions as F
 from geopanel.plans.jobs import write_geocode_outputs
 from geopanel.plans.permits import union_feed_pages
 from geopanel.sources import sinks
+from geopanel.sources.extract import extract_feed
 from geopanel.sources.feed import apply_hook, load_fetcher, query_params, read_feed_pages
 from geopanel.sources.storage import Snapshots, inputs_key, materialize
 
-REPLAY = "geopanel.sources.feed:replay_fetch"
+REPLAY = "recorded_feed:replay_fetch"
+
+
+@pytest.fixture(scope="module", autouse=True)
+def recorded_feed(spark):
+    """Let the executors read recorded feeds."""
+    spark.sparkContext.addPyFile(os.path.join(os.path.dirname(os.path.abspath(__file__)), "recorded_feed.py"))
 
 
 def feed_file(folder, n):
@@ -50,6 +58,35 @@ def test_failing_page_fails_the_job(spark, scratch):
         pages.collect()
 
 
+def test_extract_resumes_and_refreshes(spark, scratch):
+    """Every record is staged once, though pages are retried and the feed fails midway."""
+    feed, staged = os.path.join(scratch, "feed.json"), os.path.join(scratch, "staged")
+    with open(feed, "w") as f:
+        json.dump([{"k": str(i), "v": "1"} if i % 3 else {"k": str(i)} for i in range(95)], f)
+    with open(f"{feed}.down", "w") as f:
+        f.write("60")
+
+    def extract(token="made-up", **more):
+        return extract_feed(spark, feed, staged, ["k", "v"], page_size=10, pages_per_step=3, where="v > 0", retries=1,
+                            headers={"X-App-Token": token}, fetcher="recorded_feed:guarded_fetch", **more)
+
+    with pytest.raises(Exception, match="401"):
+        extract("wrong")
+    with pytest.raises(Exception, match="503"):
+        extract()
+    assert spark.read.parquet(*[str(p) for p in pathlib.Path(staged).glob("*/_version-*")]).count() == 60
+    os.remove(f"{feed}.down")
+    got = extract()
+    assert got.columns == ["page_offset", "k", "v"]
+    want = [(i // 10 * 10, str(i), "1" if i % 3 else None) for i in range(95)]
+    assert sorted(map(tuple, got.collect()), key=lambda r: int(r[1])) == want
+    with open(feed, "w") as f:
+        json.dump([{"k": str(i), "v": "2"} for i in range(30)], f)
+    assert extract().count() == 95  # complete, so nothing is asked for
+    assert sorted(int(r["k"]) for r in extract(refresh=True).collect()) == list(range(30))
+    assert extract(hook=lambda df: df.where("v = '3'"), refresh=True).count() == 0
+
+
 def test_paging_overrides_are_refused():
     with pytest.raises(ValueError):
         query_params({"$offset": "10"})
