@@ -135,6 +135,25 @@ def buffer_join(points: DataFrame, polygons: DataFrame, radius: float,
     return out.drop(*_internal(out))
 
 
+def nearest_join(points: DataFrame, polygons: DataFrame, radius: float, order: str, cell_size: float | None = None,
+                 tolerance: float = 1e-6, x: str = "x", y: str = "y", parts_col: str = "parts",
+                 distance_col: str = "distance") -> DataFrame:
+    """Every point with its one nearest polygon within ``radius``, or with nulls.
+
+    Polygons no farther than ``tolerance`` beyond the nearest one are tied, and
+    the smallest value of their column ``order`` wins.  Each distinct location
+    is matched once; the few polygons near one location are compared as an
+    array.  Columns as in ``distance_join``.
+    """
+    near = distance_join(points.select(x, y).where(G.finite(F.col(x)) & G.finite(F.col(y))).distinct(), polygons, radius,
+                         cell_size, x, y, parts_col, distance_col)
+    found = [order, *(c for c in near.columns if c not in (x, y, order))]
+    per_place = near.groupBy(x, y).agg(F.min(distance_col).alias("_least"), F.collect_list(F.struct(*found)).alias("_near"))
+    tied = F.filter("_near", lambda n: n[distance_col] <= F.col("_least") + F.lit(tolerance))
+    return points.join(per_place.select(x, y, F.array_min(tied).alias("_home")), [x, y], "left").select(
+        *points.columns, *(F.col(f"_home.{c}").alias(c) for c in found))
+
+
 def _may_be_nearest(pairs: DataFrame, x: str, y: str) -> DataFrame:
     """Of each point's boxes, those that begin no farther away than some other one ends."""
     px, py = F.col(x), F.col(y)

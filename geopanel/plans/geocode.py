@@ -14,20 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.config import BOROUGH_CODES, DEFAULT, PanelParams
-from geopanel.plans.network import NETWORK_CTE
+from geopanel.operators.spatial import distance_join
+from geopanel.plans.network import NETWORK_CTE, pair_lookup
 from geopanel.plans.permits import PREPARED_PERMITS_CTE, parse_segment, permit_days
 
 
-def locate_ends(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
+def locate_ends(parsed: DataFrame, lookup: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Add the from and to intersections of parsed segments (left joins, so a
-    miss leaves nulls)."""
-    frm = lookup.select(F.col("street_a").alias("main_street"), F.col("street_b").alias("from_street"),
+    miss leaves nulls).  Segment and intersection must agree on ``keys``."""
+    frm = lookup.select(*keys, F.col("street_a").alias("main_street"), F.col("street_b").alias("from_street"),
                         F.col("nodeid").alias("from_nodeid"), F.col("x").alias("_fx"),
                         F.col("y").alias("_fy"))
-    to = lookup.select(F.col("street_a").alias("main_street"), F.col("street_b").alias("to_street"),
+    to = lookup.select(*keys, F.col("street_a").alias("main_street"), F.col("street_b").alias("to_street"),
                        F.col("nodeid").alias("to_nodeid"), F.col("x").alias("_tx"), F.col("y").alias("_ty"))
-    return (parsed.join(frm, ["main_street", "from_street"], "left")
-            .join(to, ["main_street", "to_street"], "left"))
+    return (parsed.join(frm, ["main_street", "from_street", *keys], "left")
+            .join(to, ["main_street", "to_street", *keys], "left"))
 
 
 def _midpoint(df: DataFrame) -> DataFrame:
@@ -36,13 +37,35 @@ def _midpoint(df: DataFrame) -> DataFrame:
             .withColumn("y", F.when(both, (F.col("_fy") + F.col("_ty")) / 2)))
 
 
-def geocode_segments(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
+def geocode_segments(parsed: DataFrame, lookup: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Each parsed segment at the midpoint of its two end intersections;
-    both coordinates are null if either end misses."""
-    located = _midpoint(locate_ends(parsed.where("ok"), lookup))
+    both coordinates are null if either end misses.  With ``keys``, columns of
+    both tables, only intersections that agree with the segment on them count."""
+    located = _midpoint(locate_ends(parsed.where("ok"), lookup, keys))
     return located.select("eventid", "seg_no", "from_nodeid", "to_nodeid", "x", "y")
 
 
+def gazetteer_by_borough(gaz: DataFrame, features: DataFrame, params: PanelParams = DEFAULT) -> DataFrame:
+    """The gazetteer with ``boro``: one row for each borough that has a block
+    within the radius of the intersection."""
+    nodes = distance_join(gaz.select("nodeid", "x", "y").distinct(), features.select("boro", "parts"),
+                          params.radius, params.cell_size).select("nodeid", "boro").distinct()
+    return gaz.join(nodes, "nodeid")
+
+
+def geocode_in_borough(parsed: DataFrame, permits: DataFrame, gaz: DataFrame, features: DataFrame,
+                       params: PanelParams = DEFAULT) -> DataFrame:
+    """Segments located by intersections in the permit's own borough only;
+    ``changed`` says whether an end differs from the lookup in all boroughs.  A
+    permit without a known borough has no intersections."""
+    own = parsed.join(permits.select("eventid", borough_code(F.col("borough")).alias("boro")), "eventid")
+    inside = geocode_segments(own, pair_lookup(gazetteer_by_borough(gaz, features, params), ("boro",)), ("boro",))
+    anywhere = geocode_segments(parsed, pair_lookup(gaz)).select(
+        "eventid", "seg_no", F.col("from_nodeid").alias("_from"), F.col("to_nodeid").alias("_to"))
+    same = F.col("from_nodeid").eqNullSafe(F.col("_from")) & F.col("to_nodeid").eqNullSafe(F.col("_to"))
+    return inside.join(anywhere, ["eventid", "seg_no"]).select(*inside.columns, (~same).alias("changed"))
+
+
 def geocode_rejects(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
     """Segments that could not be located: ``parse`` when the grammar failed,
     else which end lookups missed."""

@@ -74,12 +74,12 @@ def gazetteer(intersections: DataFrame) -> DataFrame:
     return pairs.select(F.col("p.a").alias("street_a"), F.col("p.b").alias("street_b"), "nodeid", "x", "y")
 
 
-def pair_lookup(gaz: DataFrame) -> DataFrame:
-    """One row per ordered street pair: the entry with the smallest node id,
-    the rule segment ends are located by."""
+def pair_lookup(gaz: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ordered street pair, and per value of further ``keys``: the
+    entry with the smallest node id, the rule segment ends are located by."""
     first = F.min(F.struct("nodeid", "x", "y")).alias("_n")
-    return (gaz.groupBy("street_a", "street_b").agg(first)
-            .select("street_a", "street_b", F.col("_n.nodeid").alias("nodeid"),
+    return (gaz.groupBy("street_a", "street_b", *keys).agg(first)
+            .select("street_a", "street_b", *keys, F.col("_n.nodeid").alias("nodeid"),
                     F.col("_n.x").alias("x"), F.col("_n.y").alias("y")))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.config import DEFAULT, PanelParams
-from geopanel.operators.spatial import buffer_join, distance_join
+from geopanel.operators.spatial import buffer_join, distance_join, nearest_join
 from geopanel.plans.blocks import zone_day_grid
 
 BLOCK_COLUMNS = ["feature_no", "boro", "block", "parts"]
@@ -36,6 +36,15 @@ def case_block_pairs(cases: DataFrame, features: DataFrame, params: PanelParams
     return pairs.select("unique_key", "feature_no", "boro", "block", "date", "distance")
 
 
+def case_home_block(cases: DataFrame, features: DataFrame, districts: DataFrame, params: PanelParams = DEFAULT) -> DataFrame:
+    """Every complaint with its one nearest block feature within the radius and
+    that block's district; complaints near none stay, with nulls."""
+    home = nearest_join(cases.select("unique_key", "date", "x", "y"), features.select(*BLOCK_COLUMNS), params.radius,
+                        "feature_no", params.cell_size)
+    return home.join(districts.select("boro", "block", "boro_cd"), ["boro", "block"], "left").select(
+        "unique_key", "date", "feature_no", "boro", "block", "boro_cd", "distance")
+
+
 def permit_block_pairs(locations: DataFrame, features: DataFrame, params: PanelParams = DEFAULT) -> DataFrame:
     """Every located permit day paired with every block feature within the radius."""
     pts = locations.select("eventid", "seg_no", "date", "x", "y")
@@ -171,12 +180,42 @@ def _distance_pairs_sql(points: str, keys: list[str], prefix: str = "") -> str:
 )"""
 
 
+GEOCODE_IN_BOROUGH_SQL = ("WITH" + GEOCODED_CTE + "," + BLOCK_FEATURES_CTE + "," + EDGES_CTE + """,
+node_points AS (SELECT DISTINCT nodeid, CAST(NULL AS DATE) AS date, x, y FROM gazetteer_rows),"""
+                          + _distance_pairs_sql("node_points", ["nodeid"]) + """,
+node_boros AS (SELECT DISTINCT nodeid, boro FROM pairs),
+boro_lookup AS (
+  SELECT street_a, street_b, boro, min(nodeid) AS nodeid, arg_min(x, nodeid) AS x, arg_min(y, nodeid) AS y
+  FROM gazetteer_rows JOIN node_boros USING (nodeid) GROUP BY ALL
+),
+own AS (
+  SELECT s.*, CASE p.borough WHEN 'Manhattan' THEN 1 WHEN 'Bronx' THEN 2 WHEN 'Brooklyn' THEN 3 WHEN 'Queens' THEN 4
+         WHEN 'Staten Island' THEN 5 END AS boro
+  FROM parsed_segments s JOIN prepared_permits p USING (eventid) WHERE s.ok
+)
+SELECT o.eventid, o.seg_no, f.nodeid AS from_nodeid, t.nodeid AS to_nodeid, (f.x + t.x) / 2 AS x, (f.y + t.y) / 2 AS y,
+       f.nodeid IS DISTINCT FROM g.from_nodeid OR t.nodeid IS DISTINCT FROM g.to_nodeid AS changed
+FROM own o JOIN located_segments g USING (eventid, seg_no)
+LEFT JOIN boro_lookup f ON f.street_a = o.main_street AND f.street_b = o.from_street AND f.boro = o.boro
+LEFT JOIN boro_lookup t ON t.street_a = o.main_street AND t.street_b = o.to_street AND t.boro = o.boro""")
+
 CASE_PAIRS_CTE = (PREPARED_CASES_CTE + "," + BLOCK_FEATURES_CTE + "," + EDGES_CTE + ","
                   + _distance_pairs_sql("prepared_cases", ["unique_key"]))
 
 CASE_BLOCK_PAIRS_SQL = "WITH" + CASE_PAIRS_CTE + """
 SELECT unique_key, feature_no, boro, block, date, distance FROM pairs"""
 
+CASE_HOME_BLOCK_SQL = "WITH" + CASE_PAIRS_CTE + """,
+tied AS (
+  SELECT unique_key, feature_no, boro, block, distance,
+         row_number() OVER (PARTITION BY unique_key ORDER BY feature_no) AS turn
+  FROM (SELECT *, min(distance) OVER (PARTITION BY unique_key) AS least FROM pairs)
+  WHERE distance <= least + 0.000001
+)
+SELECT c.unique_key, c.date, t.feature_no, t.boro, t.block, d.boro_cd, t.distance
+FROM prepared_cases c LEFT JOIN tied t ON t.unique_key = c.unique_key AND t.turn = 1
+LEFT JOIN district_rows d ON d.boro = t.boro AND d.block = t.block"""
+
 BLOCK_DAY_CASE_COUNTS_SQL = "WITH" + CASE_PAIRS_CTE + """
 SELECT boro, block, date, count(*) AS cases_311 FROM pairs GROUP BY ALL"""
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from geopanel.config import DEFAULT, PanelParams
 from geopanel.operators.spatial import distance_join, nearest_distance
-from geopanel.plans import analysis, blocks, cases, geocode, incremental, jobs, models, network, panel, permits
+from geopanel.plans import analysis, blocks, cases, geocode, incremental, jobs, models, network, panel, permits, zones
 from geopanel.session import new_subdir
+from geopanel.sources import sinks
 from geopanel.sources.feed import apply_hook
 from geopanel.tables import read_table
 
@@ -280,6 +281,11 @@ def wrong_borough_geocodes(spark, folder):
     return geocode.wrong_borough_geocodes(s.geocoded, s.permits, near)
 
 
+def geocode_in_borough(spark, folder):
+    s = Study(spark, folder)
+    return geocode.geocode_in_borough(s.parsed_segments, s.permits, s.gazetteer, s.features, s.params)
+
+
 # Blocks and the panel.
 
 def parse_tax_blocks(spark, folder):
@@ -299,6 +305,11 @@ def case_block_pairs(spark, folder):
     return Study(spark, folder).case_pairs
 
 
+def case_home_block(spark, folder):
+    s = Study(spark, folder)
+    return panel.case_home_block(s.cases, s.features, s.districts, s.params)
+
+
 def permit_block_pairs(spark, folder):
     return Study(spark, folder).permit_pairs
 
@@ -408,6 +419,13 @@ def approx_panel_totals(spark, folder):
 
 # Jobs that write their results.
 
+def district_agency_panel(spark, folder):
+    """Closures and complaints by agency near each district, published as a catalog table."""
+    s = Study(spark, folder)
+    counts = zones.district_agency_panel(s.cases, s.locations, s.parsed_blocks, s.params)
+    return sinks.write_table(counts, f"{jobs.work_folder(spark, folder)}/district_agency_panel", "table", "district_agency_panel")
+
+
 def activity_panel_job(spark, folder):
     """The staged production job: stage feeds, build the gazetteer, compute
     and replace the panel table."""
@@ -472,7 +490,7 @@ def reference_sql() -> dict[str, str]:
     out = {}
     from geopanel.streaming import cases as stream_cases, permits as stream_permits
 
-    for module in (cases, permits, network, geocode, blocks, panel, analysis, jobs, incremental,
+    for module in (cases, permits, network, geocode, blocks, panel, zones, analysis, jobs, incremental,
                    stream_cases, stream_permits):
         for attr in dir(module):
             if attr.endswith("_SQL") and isinstance(getattr(module, attr), str):

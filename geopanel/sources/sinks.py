@@ -46,7 +46,7 @@ def write_table(df: DataFrame, target: str, fmt: str = "parquet", table_name: st
     ``fmt`` is a file format: ``target`` is then the table's folder and
     ``df`` becomes its next version (returned, read back).  ``table`` does the
     same with Parquet and points the catalog name ``table_name`` (default
-    ``points_by_block``) at the new version, as a view, so that readers of the
+    ``default``) at the new version, as a view, so that readers of the
     name always see one complete copy; a name that belongs to a real table is
     an error.  ``jdbc`` creates the table ``table_name`` at the JDBC URL
     ``target`` and refuses to drop an existing one.  Anything else is an error.
@@ -56,11 +56,11 @@ def write_table(df: DataFrame, target: str, fmt: str = "parquet", table_name: st
     if fmt == "table":
         versions = Snapshots(df.sparkSession, target, "parquet", partition_by, **options)
         written = versions.replace(df)
-        df.sparkSession.sql(f"CREATE OR REPLACE VIEW {table_name or 'points_by_block'} AS "
+        df.sparkSession.sql(f"CREATE OR REPLACE VIEW {table_name or '`default`'} AS "
                             f"SELECT * FROM parquet.`{versions.current()}`")
         return written
     if fmt == "jdbc":
-        df.write.mode("errorifexists").jdbc(target, table_name or "points_by_block", properties=options)
+        df.write.mode("errorifexists").jdbc(target, table_name or "default", properties=options)
         return None
     return Snapshots(df.sparkSession, target, fmt, partition_by, **options).replace(df)
 
