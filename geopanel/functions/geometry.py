@@ -109,12 +109,16 @@ def edge_distance_sq(edges: str, px: str, py: str) -> Column:
     return F.expr(f"array_min(transform({edges}, e -> {_edge_d2('e', px, py)}))")
 
 
+def _inside(edges: str, n_parts: str, px: str, py: str) -> str:
+    crosses = (f"e.p = k AND ((e.ay > {py}) <> (e.by > {py}))"
+               f" AND {px} < e.ax + ({py} - e.ay) * e.dx / e.dy")
+    return f"exists(sequence(0, {n_parts} - 1), k -> size(filter({edges}, e -> {crosses})) % 2 = 1)"
+
+
 def point_inside(edges: str, n_parts: str, px: str, py: str) -> Column:
     """Even-odd ray crossing per part: inside a part's outer ring and outside
     its holes.  Points on the boundary are caught by the edge distance."""
-    crosses = (f"e.p = k AND ((e.ay > {py}) <> (e.by > {py}))"
-               f" AND {px} < e.ax + ({py} - e.ay) * e.dx / e.dy")
-    return F.expr(f"exists(sequence(0, {n_parts} - 1), k -> size(filter({edges}, e -> {crosses})) % 2 = 1)")
+    return F.expr(_inside(edges, n_parts, px, py))
 
 
 def point_polygon_distance(edges: str, n_parts: str, px: str, py: str) -> Column:
@@ -193,11 +197,11 @@ def edges_cross(left_edges: str, right_edges: str) -> Column:
     return F.expr(f"exists({left_edges}, a -> exists({right_edges}, b -> {cross}))")
 
 
-def polygons_intersect(left_edges: str, left_parts: str, left_x: str, left_y: str,
-                       right_edges: str, right_parts: str, right_x: str, right_y: str) -> Column:
+def polygons_intersect(left_edges: str, left_parts: str, left_corners: str,
+                       right_edges: str, right_parts: str, right_corners: str) -> Column:
     """Two polygon areas intersect (touching counts) when their boundaries
-    meet or one holds a vertex of the other; ``*_x``/``*_y`` name a vertex
-    of each side."""
+    meet or one holds a part of the other; ``*_corners`` names an array with
+    one vertex [x, y] of each part."""
     return (edges_cross(left_edges, right_edges)
-            | point_inside(right_edges, right_parts, left_x, left_y)
-            | point_inside(left_edges, left_parts, right_x, right_y))
+            | F.expr(f"exists({left_corners}, v -> {_inside(right_edges, right_parts, 'v[0]', 'v[1]')})")
+            | F.expr(f"exists({right_corners}, v -> {_inside(left_edges, left_parts, 'v[0]', 'v[1]')})"))

@@ -234,13 +234,13 @@ def point_distance_join(left: DataFrame, right: DataFrame, radius: float, keys:
 
 
 def _side(df: DataFrame, parts_col: str, tag: str) -> DataFrame:
-    """Edge list, part count, one vertex and bounding box of each polygon,
+    """Edge list, part count, a vertex of each part and bounding box of each polygon,
     in columns prefixed ``_{tag}``."""
     minx, miny, maxx, maxy = G.bbox(parts_col)
     p = F.col(parts_col)
     return (df.where(p.isNotNull())
             .select("*", G.edge_list(parts_col).alias(f"_{tag}edges"), F.size(p).alias(f"_{tag}np"),
-                    p[0][0][0][0].alias(f"_{tag}vx"), p[0][0][0][1].alias(f"_{tag}vy"),
+                    F.transform(p, lambda part: part[0][0]).alias(f"_{tag}corners"),
                     minx.alias(f"_{tag}minx"), miny.alias(f"_{tag}miny"),
                     maxx.alias(f"_{tag}maxx"), maxy.alias(f"_{tag}maxy")))
 
@@ -272,7 +272,7 @@ def intersects_join(left: DataFrame, right: DataFrame, cell_size: float, left_pa
     home = ((F.col("_cx") == F.floor(F.greatest("_lminx", "_rminx") / F.lit(cell)))
             & (F.col("_cy") == F.floor(F.greatest("_lminy", "_rminy") / F.lit(cell))))
     pairs = lc.join(rc, ["_cx", "_cy"]).where(overlap & home)
-    hits = pairs.where(G.polygons_intersect("_ledges", "_lnp", "_lvx", "_lvy", "_redges", "_rnp", "_rvx", "_rvy"))
+    hits = pairs.where(G.polygons_intersect("_ledges", "_lnp", "_lcorners", "_redges", "_rnp", "_rcorners"))
     hits = hits.drop(*_internal(hits))
     if how == "inner":
         return hits

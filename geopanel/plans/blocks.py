@@ -31,6 +31,13 @@ def parse_tax_blocks(blocks: DataFrame) -> DataFrame:
         "valid")
 
 
+def blocks_of_features(features: DataFrame) -> DataFrame:
+    """Imported map features (``position``, ``properties``, ``geometry``) as a
+    table of tax blocks."""
+    number = {name: F.col("properties")[name].try_cast("int").alias(name) for name in ("boro", "block", "boro_cd")}
+    return features.select(F.col("position").alias("feature_no"), *number.values(), "geometry")
+
+
 def valid_features(parsed: DataFrame) -> DataFrame:
     """Features with usable polygons: ``feature_no``, ``boro``, ``block``, ``parts``."""
     return parsed.where("valid").select("feature_no", "boro", "block", "parts")

@@ -18,12 +18,15 @@ never taken for it.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel.config import DEFAULT, PanelParams
 from geopanel.operators.relational import latest_per_key
-from geopanel.plans import blocks, cases, panel
+from geopanel.plans import blocks, cases, geocode, panel, permits
 from geopanel.plans.cases import LATEST_CASES_CTE
 from geopanel.plans.panel import ACTIVITY_PANEL_SQL
 from geopanel.sources.storage import Snapshots
@@ -121,8 +124,33 @@ def incremental_panel_update(spark: SparkSession, requests: DataFrame, permit_lo
     return panel_snaps.read().drop(STATE).select("boro", "block", "date", "boro_cd", "permits", "cases_311")
 
 
+def extend_panel(written: DataFrame, former: PanelParams, requests: DataFrame, pages: DataFrame, lookup: DataFrame,
+                 features: DataFrame, districts: DataFrame, params: PanelParams) -> DataFrame:
+    """The panel of the window ``params`` from the one written for ``former``,
+    which starts on the same day and ends earlier.
+
+    Earlier days keep their complaints, so only those of new days are counted.
+    A permit that crossed the former end was left out as a whole; it is counted
+    now on all its days and added to what the written panel has.
+    """
+    new_days = replace(params, start=former.end + dt.timedelta(days=1))
+    complaints = cases.prepare_cases(cases.stage_cases_window(requests, new_days, cases.LOCATED_COLUMNS))
+    added = permits.prepare_permits(permits.newly_inside(permits.stage_permits_window(pages, params), former))
+    located = geocode.geocode_segments(permits.parse_parking_segments(added, params.min_segments), lookup)
+    locations = geocode.permit_day_locations(located, permits.permit_days(added))
+    delta = panel.block_day_counts(complaints, locations, features, params)
+    known = written.select("boro", "block", "date", "permits", "cases_311")
+    counts = known.unionByName(delta).groupBy("boro", "block", "date").agg(
+        F.sum("permits").alias("permits"), F.sum("cases_311").alias("cases_311"))
+    return panel.densify(blocks.zone_day_grid(districts, params), counts, ["permits", "cases_311"])
+
+
 # DuckDB SQL stating the results of the jobs above: after all batches the
 # merged tables equal the batch computations over the whole feed.
 
 UPSERT_STAGED_CASES_SQL = "WITH" + LATEST_CASES_CTE + "\nSELECT * FROM latest_cases"
 INCREMENTAL_PANEL_UPDATE_SQL = ACTIVITY_PANEL_SQL
+EXTEND_PANEL_WINDOW_SQL = f"""
+WITH extended AS ({ACTIVITY_PANEL_SQL}),
+first_panel AS ({ACTIVITY_PANEL_SQL.replace("2023-10-31", "2023-08-31")})
+SELECT e.*, f.permits AS former_permits FROM extended e LEFT JOIN first_panel f USING (boro, block, date)"""

@@ -28,6 +28,10 @@ from geopanel.sources.storage import inputs_key, materialize, write_new
 from geopanel.plans.panel import ACTIVITY_PANEL_SQL
 from geopanel.tables import INPUT_TABLES, read_table, table_path
 
+# Raised whenever a change of the library alters what a stage holds, so that
+# stages made before it are built anew.
+RULES = 2
+
 PANEL_SCHEMA = "boro int, block int, date date, boro_cd int, permits bigint, cases_311 bigint"
 
 
@@ -40,7 +44,7 @@ def work_folder(spark: SparkSession, folder: str, params: PanelParams = DEFAULT,
 def _stage(spark: SparkSession, folder: str, tables: tuple[str, ...], build: Callable[[], DataFrame], path: str,
            params: PanelParams, refresh: bool) -> DataFrame:
     """The complete output at ``path`` made from these tables and parameters; built if there is none."""
-    source = inputs_key(spark, [table_path(folder, name) for name in tables], params)
+    source = inputs_key(spark, [table_path(folder, name) for name in tables], params, RULES)
     return materialize(spark, build, path, refresh, source=source)
 
 

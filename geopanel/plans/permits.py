@@ -9,7 +9,7 @@ simply null, and extra fields are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,43 @@ def union_feed_pages(pages: DataFrame) -> DataFrame:
     return page_records(distinct_pages(pages)).select("page_offset", *PERMIT_RECORD_FIELDS)
 
 
+def permit_feed_rejects(pages: DataFrame) -> DataFrame:
+    """Fetched pages and records that cannot be used, with the first reason
+    that applies and their text (``rejected``).
+
+    ``unreadable_page``: the body is not one complete JSON array, as after a
+    cut in transfer; its records are not reported singly.  For each element of
+    a readable page: ``not_a_record``, ``no_eventid``, ``bad_time`` (start or
+    end missing or not a real time in the feed's form), ``ends_early`` (on a day
+    before the start) or ``no_parking``.  Text of white space only is missing.
+    """
+    # Parsing stops at the end of a value, so a second one shows that nothing else follows the first.
+    closed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]"))), "$", "array<variant>")
+    records = F.when(F.size(closed) == 2, F.try_variant_get(F.get(closed, F.lit(0)), "$", "array<variant>"))
+    page = pages.select("page_offset", "fetched_at", "body", records.alias("records"))
+
+    def text(name: str) -> Column:
+        value = F.try_variant_get("record", f"$.{name}", "string")
+        return F.when(value.rlike(r"\S"), value)
+
+    def time(name: str) -> Column:
+        return F.when(text(name).rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}$"), parse_ts(text(name)))
+
+    start, end = time("startdatetime"), time("enddatetime")
+    reason = (F.when(~F.schema_of_variant("record").startswith("OBJECT"), "not_a_record")
+              .when(text("eventid").isNull(), "no_eventid")
+              .when(start.isNull() | end.isNull(), "bad_time")
+              .when(F.to_date(end) < F.to_date(start), "ends_early")
+              .when(text("parkingheld").isNull(), "no_parking"))
+    single = (page.select("page_offset", "fetched_at", F.posexplode("records").alias("position", "record"))
+              .select("page_offset", "fetched_at", "position", text("eventid").alias("eventid"), reason.alias("reason"),
+                      F.to_json("record").alias("rejected")).where("reason is not null"))
+    whole = page.where("records is null").select(
+        "page_offset", "fetched_at", F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("eventid"),
+        F.lit("unreadable_page").alias("reason"), F.col("body").alias("rejected"))
+    return whole.unionByName(single)
+
+
 def unique_permits(pages: DataFrame) -> DataFrame:
     """Each permit record once: a re-fetched page repeats identical records,
     and the copy on the lowest page offset and position is kept."""
@@ -69,6 +106,11 @@ def stage_permits_window(pages: DataFrame, params: PanelParams = DEFAULT) -> Dat
     return permits.where(F.coalesce(_inside(params), F.lit(False))).select(*PERMIT_COLUMNS)
 
 
+def newly_inside(staged: DataFrame, former: PanelParams) -> DataFrame:
+    """Staged permits that an earlier window left out."""
+    return staged.where(~F.coalesce(_inside(former), F.lit(False)))
+
+
 def stage_records(records: DataFrame, params: PanelParams = DEFAULT) -> DataFrame:
     """Stage parsed records: each permit once, wholly inside the window."""
     permits = unique_records(records)

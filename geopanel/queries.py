@@ -8,6 +8,8 @@ one plan and Spark can reuse its exchanges.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +17,11 @@ from pyspark.sql import functions as F
 
 from geopanel.config import DEFAULT, PanelParams
 from geopanel.operators.spatial import distance_join, nearest_distance
-from geopanel.plans import analysis, blocks, cases, geocode, incremental, jobs, models, network, panel, permits, zones
+from geopanel.plans import analysis, blocks, cases, geocode, incremental, jobs, models, network, panel, permits, reconcile, zones
 from geopanel.session import new_subdir
 from geopanel.sources import sinks
 from geopanel.sources.feed import apply_hook
+from geopanel.sources.storage import Snapshots
 from geopanel.tables import read_table
 
 
@@ -193,6 +196,12 @@ def stage_permits_window(spark, folder):
     return jobs.staged_permits(spark, folder)
 
 
+def permit_feed_rejects(spark, folder):
+    """Pages and records that cannot be used, written with their text to a quarantine table."""
+    rejects = permits.permit_feed_rejects(Study(spark, folder).pages)
+    return jobs.quarantine(rejects, new_subdir(spark, "permit-feed-rejects")).drop("rejected")
+
+
 def permit_window_exclusions(spark, folder):
     return permits.permit_window_exclusions(Study(spark, folder).pages)
 
@@ -348,6 +357,13 @@ def unmatched_cases(spark, folder):
     return lost.join(nearest, "unique_key", "left").select("unique_key", "date", "x", "y", "nearest_distance")
 
 
+def panel_reconciliation(spark, folder):
+    s = Study(spark, folder)
+    located = cases.stage_cases_window(s.requests, s.params, cases.LOCATED_COLUMNS)
+    return reconcile.panel_reconciliation(located, cases.prepare_cases(located), s.parsed_segments, s.permit_days, s.locations,
+                                          s.features, s.districts, s.params)
+
+
 # Analyses of the panel.
 
 def filming_vs_baseline_by_block(spark, folder):
@@ -453,6 +469,19 @@ def incremental_panel_update(spark, folder):
                                                 new_subdir(spark, "panel-updates"), s.params)
 
 
+def extend_panel_window(spark, folder, former_end=dt.date(2023, 8, 31)):
+    """The panel written for a shorter window, then moved on to the whole one;
+    ``former_permits`` is what the shorter panel had."""
+    s = Study(spark, folder)
+    first = Study(spark, folder, replace(DEFAULT, end=former_end))
+    table = Snapshots(spark, new_subdir(spark, "extended-panel"))
+    written = table.replace(first.panel)
+    extended = table.replace(incremental.extend_panel(written, first.params, s.requests, s.pages, s.lookup, s.features,
+                                                      s.districts, s.params))
+    return extended.join(written.select("boro", "block", "date", F.col("permits").alias("former_permits")),
+                         ["boro", "block", "date"], "left").select(*extended.columns, "former_permits")
+
+
 def tidy_text_fields(pdf):
     """Example staging hook: strip surrounding white space from text fields."""
     out = pdf.copy()
@@ -490,7 +519,7 @@ def reference_sql() -> dict[str, str]:
     out = {}
     from geopanel.streaming import cases as stream_cases, permits as stream_permits
 
-    for module in (cases, permits, network, geocode, blocks, panel, zones, analysis, jobs, incremental,
+    for module in (cases, permits, network, geocode, blocks, panel, zones, reconcile, analysis, jobs, incremental,
                    stream_cases, stream_permits):
         for attr in dir(module):
             if attr.endswith("_SQL") and isinstance(getattr(module, attr), str):

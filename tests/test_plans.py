@@ -34,7 +34,7 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "resolution_description" not in scan and "incident_address" not in scan
-    staged = Q.stage_permits_window(spark, os.path.join(data_root, "sf0.001"))
+    staged = Q.Study(spark, os.path.join(data_root, "sf0.001")).staged_permits
     pages = [line for line in staged._jdf.queryExecution().executedPlan().toString().splitlines()
              if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<page_offset:bigint,body:string>" in pages

@@ -89,3 +89,17 @@ def test_polygon_panel_matches_general_intersection(spark, data_root):
     want = densify(B.zone_day_grid(s.districts, s.params), counts, ["permits", "cases_311"]).collect()
     got = Q.activity_panel_polygon(spark, folder).collect()
     assert diff_rows(got, want)[:2] == (0, 0)
+
+
+@pytest.mark.parametrize("far_first", [False, True])
+def test_any_part_may_lie_inside_the_other_polygon(spark, far_first):
+    def square(x, y, size):
+        return [[[x, y], [x + size, y], [x + size, y + size], [x, y + size], [x, y]]]
+
+    parts = [square(9000.0, 9000.0, 10.0), square(40.0, 40.0, 10.0)]
+    kind = "array<array<array<array<double>>>>"
+    left = spark.createDataFrame([(1, parts if far_first else parts[::-1])], f"a int, parts {kind}")
+    right = spark.createDataFrame([(2, [square(0.0, 0.0, 100.0)])], f"b int, other_parts {kind}")
+    assert [(r["a"], r["b"]) for r in intersects_join(left, right, 500.0).collect()] == [(1, 2)]
+    swapped = intersects_join(right, left, 500.0, "other_parts", "parts").collect()
+    assert [(r["a"], r["b"]) for r in swapped] == [(1, 2)]
