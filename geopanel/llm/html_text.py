@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -36,7 +37,8 @@ IMPLIED = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "
            "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "body": ({"head"}, set()),
            "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"})}
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S)
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>", re.S)
+# Quotes count only after an equals sign, so a stray one does not swallow the text behind its tag.
 _ATTRIBUTE = re.compile(r"([^\s/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S*)))?")
 _UNSEEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
 _START = re.compile(r"\s*(\d{1,9})")
@@ -123,10 +125,13 @@ def visible_text(page: str | None) -> str:
     """The text that a page shows; empty for a null or empty page."""
     page = (page or "").replace("\r\n", "\n").replace("\r", "\n")
     stack, at = [_Element("html", False)], 0
+    opened = Counter()  # elements of each tag in the stack
+    last = page.rfind(">") + 1  # no tag ends behind it
 
     def close_to(depth: int) -> None:
         while len(stack) > depth:
             element = stack.pop()
+            opened[element.tag] -= 1
             _close(element, stack[-1].home)
 
     def write(text: str) -> None:
@@ -136,14 +141,16 @@ def visible_text(page: str | None) -> str:
             text = html.unescape(text)
             stack[-1].home.text.append(text if stack[-1].kept else _SPACE.sub(" ", text))
 
-    while found := _TAG.search(page, at):
+    while found := _TAG.search(page, at, last):
         write(page[at:found.start()])
         at = found.end()
+        if found[0].startswith("<!--") and not found[0].endswith("-->"):
+            at = len(page)  # a comment that never ends
         if not found[2]:
             continue
         tag = found[2].lower()
         if found[1]:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if stack[depth].tag == tag:
                     close_to(depth)
                     break
@@ -153,7 +160,7 @@ def visible_text(page: str | None) -> str:
         if stack[-1].tag == "head" and tag not in IN_HEAD:
             close_to(len(stack) - 1)
         ends, within = IMPLIED.get(tag, ({"p"}, {"table", "td", "th", "li", "div", "section", "article"}) if tag in BLOCK else (set(), set()))
-        for depth in range(len(stack) - 1, 0, -1) if ends else ():
+        for depth in range(len(stack) - 1, 0, -1) if any(opened[end] for end in ends) else ():
             if stack[depth].tag in ends:
                 close_to(depth)
                 break
@@ -169,6 +176,7 @@ def visible_text(page: str | None) -> str:
             stack.append(_Element(tag, stack[-1].hidden or tag in UNSEEN or "hidden" in named
                                   or bool(_UNSEEN_STYLE.search(named.get("style", ""))),
                                   stack[-1], int(start[1]) if start else 1))
+            opened[tag] += 1
             if tag in KEPT and page.startswith("\n", at):
                 at += 1  # a line break right after the start tag does not show
             if tag == "optgroup":

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 
 from corpus_pipeline import drop_benchmark_leaks
 from geopanel.llm.fingerprints import fingerprint_edits
+from geopanel.llm.html_text import visible_text
 from geopanel.llm.jaccard_join import jaccard_components
 from geopanel.llm.jobs import document_toxicity
 from geopanel.llm.packing import pack
@@ -116,3 +118,17 @@ def test_toxicity_never_learns_from_held_out_rows(spark, tmp_path):
     got = {r["doc_id"]: r for r in document_toxicity(spark, str(tmp_path)).collect()}
     assert {k: r["held_out"] for k, r in got.items()} == {k: f == 1 for k, f in fold.items()}
     assert all(r["predicted"] == (k % 2 if fold[k] != 1 else 0) for k, r in got.items())
+
+
+def test_stray_quotes_lose_no_text():
+    assert visible_text("<p title=don't>Hello</p><p>it's here</p><p>z</p>").split() == ["Hello", "it's", "here", "z"]
+    assert visible_text('<a href="x"">Text</a> and <a href="y">More</a>') == "Text and More"
+    assert visible_text("<p title='a > b'>one</p> <b x = \"c>d\">two</b>").split() == ["one", "two"]
+    assert visible_text("seen <!-- not > seen") == "seen"
+
+
+@pytest.mark.parametrize("page", ["<a " * 60_000, "<div>" * 8_000 + "</p>" * 8_000, "<span>" * 8_000 + "<li>" * 8_000, "<a b='" * 60_000])
+def test_time_grows_with_the_length_of_a_page(page):
+    start = time.process_time()
+    visible_text(page)
+    assert time.process_time() - start < 5
