@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from geopanel.config import DEFAULT, PanelParams
 from geopanel.operators.spatial import distance_join, nearest_distance
-from geopanel.plans import analysis, blocks, cases, geocode, incremental, jobs, models, network, panel, permits, reconcile, zones
+from geopanel.plans import analysis, blocks, cases, exposure, geocode, incremental, jobs, models, network, panel, permits, reconcile, zones
 from geopanel.session import new_subdir
 from geopanel.sources import sinks
 from geopanel.sources.feed import apply_hook
@@ -433,6 +433,20 @@ def approx_panel_totals(spark, folder):
     return analysis.approx_panel_totals(s.cases, s.locations, s.features, s.districts, s.params)
 
 
+def block_distance_profile(spark, folder):
+    s = Study(spark, folder)
+    return exposure.block_distance_profile(s.panel, s.permit_pairs)
+
+
+def permit_category_effect(spark, folder):
+    s = Study(spark, folder)
+    return exposure.permit_category_effect(s.panel, s.permit_pairs, s.staged_permits)
+
+
+def filming_before_after(spark, folder):
+    return exposure.filming_before_after(Study(spark, folder).panel)
+
+
 # Jobs that write their results.
 
 def district_agency_panel(spark, folder):
@@ -519,7 +533,7 @@ def reference_sql() -> dict[str, str]:
     out = {}
     from geopanel.streaming import cases as stream_cases, permits as stream_permits
 
-    for module in (cases, permits, network, geocode, blocks, panel, zones, reconcile, analysis, jobs, incremental,
+    for module in (cases, permits, network, geocode, blocks, panel, zones, reconcile, exposure, analysis, jobs, incremental,
                    stream_cases, stream_permits):
         for attr in dir(module):
             if attr.endswith("_SQL") and isinstance(getattr(module, attr), str):
