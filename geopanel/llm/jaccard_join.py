@@ -10,7 +10,7 @@ many documents repeat, in pairs.  Every candidate pair is then verified on the
 whole texts.
 
 * How often a shingle occurs is counted over all documents and kept as three
-  bit tables of fixed size.  Chance hits in them change the order of shingles,
+  bit tables, sized from the bytes of text up to a bound.  Chance hits in them change the order of shingles,
   never the result.
 * A shingle of one document links nothing, so most documents get no index key.
 * Documents with equal shingle sets are one document in all comparisons.
@@ -39,7 +39,8 @@ from pyspark.sql import functions as F
 from geopanel.llm.shingles import WIDTH, mix, shingle_sets
 from geopanel.llm.tables import components, stored
 
-LEVELS = ((2, 28), (16, 25), (256, 22))  # documents with a shingle, and log2 of the bits that mark such shingles
+LEVELS = (2, 16, 256)  # documents with a shingle; each level's table has an eighth of the bits of the one before
+TABLE = 28  # log2 of the most bits of the first table
 FREQUENT = 2  # levels that make a shingle frequent
 PAIRED = 100  # documents with up to so many shingles index frequent ones in pairs
 PARITY = 512  # a multiple of 64
@@ -50,7 +51,10 @@ def _counted(docs: DataFrame, width: int) -> list[np.ndarray]:
     """The bit tables: for each level, the shingles in that many documents."""
     spark = docs.sparkSession
     bits = max(8, (2 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length())
-    most = LEVELS[-1][0]
+    most = LEVELS[-1]
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    first = max(bits + 9, min(TABLE, (text_bytes // 3).bit_length()))
+    sizes = [first - 3 * k for k in range(len(LEVELS))]
 
     def deal(found: list[np.ndarray]) -> pa.RecordBatch:
         values = np.sort(np.concatenate(found)) >> np.uint64(32 - bits)
@@ -79,7 +83,7 @@ def _counted(docs: DataFrame, width: int) -> list[np.ndarray]:
         n = part["part"][0].as_py()
         low = np.sort(np.frombuffer(b"".join(part["low"].to_pylist()), np.uint32))
         out = {"part": pa.array([n], pa.int32())}
-        for k, (least, size) in enumerate(LEVELS):
+        for k, (least, size) in enumerate(zip(LEVELS, sizes)):
             often = low[least - 1:][low[least - 1:] == low[:max(0, len(low) - least + 1)]]
             table = np.zeros(1 << (size - bits), bool)
             table[often >> np.uint32(32 - size + bits)] = True
@@ -88,7 +92,7 @@ def _counted(docs: DataFrame, width: int) -> list[np.ndarray]:
 
     parts = (docs.select("text").mapInArrow(shingles, "part int, low binary").groupBy("part")
              .applyInArrow(count, "part int, level0 binary, level1 binary, level2 binary"))
-    tables = [np.zeros(1 << (size - 3), np.uint8) for _, size in LEVELS]
+    tables = [np.zeros(1 << (size - 3), np.uint8) for size in sizes]
     for row in parts.toLocalIterator():
         for table, piece in zip(tables, row[1:]):
             table[row[0] * len(piece):(row[0] + 1) * len(piece)] = np.frombuffer(piece, np.uint8)
@@ -98,8 +102,8 @@ def _counted(docs: DataFrame, width: int) -> list[np.ndarray]:
 def _levels(tables: list[np.ndarray], shingles: np.ndarray) -> np.ndarray:
     """How many levels each shingle reaches."""
     out = np.zeros(len(shingles), np.uint8)
-    for table, (_, size) in zip(tables, LEVELS):
-        at = shingles >> np.uint64(64 - size)
+    for table in tables:
+        at = shingles >> np.uint64(65 - (8 * len(table)).bit_length())
         out += (table[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1
     return out
 
@@ -154,8 +158,10 @@ def _indexed(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 "reach": pa.array(reach, longs), "bits": pa.array(bits, longs),
                 "text": pa.compute.if_else(linked, batch.column(1), pa.scalar(None, batch.column(1).type))})
 
-    return stored(docs.mapInArrow(index, "doc_id long, n_shingles long, set long, keys array<long>, "
+    found = stored(docs.mapInArrow(index, "doc_id long, n_shingles long, set long, keys array<long>, "
                                          "reach array<long>, bits array<long>, text string"), "indexed")
+    tables.destroy()  # the written rows never need it again
+    return found
 
 
 def _may_link(x: str, y: str, percent: int) -> str:
