@@ -205,3 +205,19 @@ def polygons_intersect(left_edges: str, left_parts: str, left_corners: str,
     return (edges_cross(left_edges, right_edges)
             | F.expr(f"exists({left_corners}, v -> {_inside(right_edges, right_parts, 'v[0]', 'v[1]')})")
             | F.expr(f"exists({right_corners}, v -> {_inside(left_edges, left_parts, 'v[0]', 'v[1]')})"))
+
+
+def boundary_distance_sq(left_edges: str, right_edges: str) -> Column:
+    """Smallest squared distance between two boundaries that do not cross: it
+    lies between a vertex of one and an edge of the other."""
+    def nearest(vertices: str, edges: str) -> str:
+        return f"array_min(transform({vertices}, v -> array_min(transform({edges}, e -> {_edge_d2('e', 'v.ax', 'v.ay')}))))"
+    return F.expr(f"least({nearest(left_edges, right_edges)}, {nearest(right_edges, left_edges)})")
+
+
+def polygon_distance(left_edges: str, left_parts: str, left_corners: str,
+                     right_edges: str, right_parts: str, right_corners: str) -> Column:
+    """Distance between two polygon areas, 0 where they touch or overlap; the
+    arguments are those of ``polygons_intersect``."""
+    meet = polygons_intersect(left_edges, left_parts, left_corners, right_edges, right_parts, right_corners)
+    return F.when(meet, F.lit(0.0)).otherwise(F.sqrt(boundary_distance_sq(left_edges, right_edges)))

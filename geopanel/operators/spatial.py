@@ -47,12 +47,13 @@ def check_same_srid(left: DataFrame, left_col: str, right: DataFrame, right_col:
 
 
 def polygon_index(features: DataFrame, parts_col: str = "parts") -> DataFrame:
-    """Add the columns the joins read: the edge list, the number of parts and
-    the bounding box.  Rows whose polygon is null are dropped."""
+    """Add the columns the joins read: the edge list, the number of parts, a
+    vertex of each part and the bounding box.  Rows whose polygon is null are dropped."""
     minx, miny, maxx, maxy = G.bbox(parts_col)
     keep = [c for c in features.columns if c != parts_col]
     return (features.where(F.col(parts_col).isNotNull())
             .select(*keep, G.edge_list(parts_col).alias("_edges"), F.size(parts_col).alias("_nparts"),
+                    F.transform(parts_col, lambda part: part[0][0]).alias("_corners"),
                     minx.alias("_minx"), miny.alias("_miny"), maxx.alias("_maxx"), maxy.alias("_maxy")))
 
 
@@ -154,61 +155,106 @@ def nearest_join(points: DataFrame, polygons: DataFrame, radius: float, order: s
         *points.columns, *(F.col(f"_home.{c}").alias(c) for c in found))
 
 
-def _may_be_nearest(pairs: DataFrame, x: str, y: str) -> DataFrame:
-    """Of each point's boxes, those that begin no farther away than some other one ends."""
-    px, py = F.col(x), F.col(y)
-    begins = F.hypot(F.greatest(F.col("_minx") - px, px - F.col("_maxx"), F.lit(0.0)),
-                     F.greatest(F.col("_miny") - py, py - F.col("_maxy"), F.lit(0.0)))
-    ends = F.hypot(F.greatest(F.abs(px - F.col("_minx")), F.abs(px - F.col("_maxx"))),
-                   F.greatest(F.abs(py - F.col("_miny")), F.abs(py - F.col("_maxy"))))
+def _may_be_nearest(pairs: DataFrame, place: list[str], box: list[str], tolerance: float) -> DataFrame:
+    """Of each place's boxes, those that begin no farther away than some other
+    one ends, give or take ``tolerance``; ``box`` names the edges of the place's own box."""
+    west, south, east, north = (F.col(c) for c in box)
+    begins = F.hypot(F.greatest(F.col("_minx") - east, west - F.col("_maxx"), F.lit(0.0)),
+                     F.greatest(F.col("_miny") - north, south - F.col("_maxy"), F.lit(0.0)))
+    ends = F.hypot(F.greatest(F.abs(east - F.col("_minx")), F.abs(west - F.col("_maxx"))),
+                   F.greatest(F.abs(north - F.col("_miny")), F.abs(south - F.col("_maxy"))))
     margin = 1 + 1e-12  # rounding of the two distances
-    return (pairs.withColumn("_reach", F.min(ends).over(Window.partitionBy(x, y)))
-            .where(begins <= F.col("_reach") * margin).drop("_reach"))
+    return (pairs.withColumn("_reach", F.min(ends).over(Window.partitionBy(*place)))
+            .where(begins <= F.col("_reach") * margin + tolerance).drop("_reach"))
 
 
-def nearest_distance(points: DataFrame, polygons: DataFrame, key: str, cell_size: float,
-                     x: str = "x", y: str = "y", parts_col: str = "parts") -> DataFrame:
-    """Distance from each point to its nearest polygon, however far away.
+def _numbered_index(polygons: DataFrame, parts_col: str, cell_size: float) -> DataFrame:
+    """The polygon index, checkpointed, with a number and the grid cell of the middle of each box."""
+    shared_dir(polygons.sparkSession)
+    size = F.lit(float(cell_size))
+    return (polygon_index(polygons, parts_col)
+            .withColumn("_cx", F.floor((F.col("_minx") / 2 + F.col("_maxx") / 2) / size))
+            .withColumn("_cy", F.floor((F.col("_miny") / 2 + F.col("_maxy") / 2) / size))
+            .withColumn("_polygon", F.monotonically_increasing_id()).checkpoint())
+
+
+def _nearest_candidates(places: DataFrame, index: DataFrame, place: list[str], box: list[str],
+                        keys: list[str] | None = None, tolerance: float = 0.0) -> DataFrame:
+    """Rows of ``places`` with the ``_polygon`` of each indexed polygon that may
+    be the nearest one with the same ``keys``.
 
     Polygons are sorted into grid cells by the centre of their box, and cells
-    into ever larger ones, each with the box around its polygons.  Each distinct
-    location starts at the one cell that holds everything and goes down level by
-    level, keeping only the cells that may hold its nearest polygon.  So a
-    location meets few cells of each level and few polygons, and the number of
-    levels grows with the logarithm of the polygons' extent.
-
-    Output: ``key`` and ``nearest_distance`` of every point with finite
-    coordinates; the distance is null only if there is no polygon.
+    into ever larger ones, each with the box around its polygons.  Each place
+    starts at the one cell that holds everything and goes down level by level,
+    keeping only the cells that may hold its nearest polygon.  So a place meets
+    few cells of each level and few polygons, and the number of levels grows
+    with the logarithm of the polygons' extent.
     """
-    shared_dir(points.sparkSession)
-    size = F.lit(float(cell_size))
-    index = (polygon_index(polygons, parts_col)
-             .withColumn("_cx", F.floor((F.col("_minx") / 2 + F.col("_maxx") / 2) / size))
-             .withColumn("_cy", F.floor((F.col("_miny") / 2 + F.col("_maxy") / 2) / size))
-             .withColumn("_polygon", F.monotonically_increasing_id()).checkpoint())
-    points = points.select(key, x, y).where(G.finite(F.col(x)) & G.finite(F.col(y)))
+    keys, kept = keys or [], places.columns
     west, east, south, north = index.agg(F.min("_cx"), F.max("_cx"), F.min("_cy"), F.max("_cy")).first()
     if west is None:
-        return points.select(key, F.lit(None).cast("double").alias("nearest_distance"))
+        return places.select("*", F.lit(0).cast("long").alias("_polygon")).where(F.lit(False))
 
-    boxes = index.select("_polygon", "_minx", "_miny", "_maxx", "_maxy",
-                         (F.col("_cx") - west).alias("_cx"), (F.col("_cy") - south).alias("_cy"))
+    corners = ["_minx", "_miny", "_maxx", "_maxy"]
+    boxes = index.select(*keys, "_polygon", *corners, (F.col("_cx") - west).alias("_cx"), (F.col("_cy") - south).alias("_cy"))
     levels = (max(east - west, north - south).bit_length() + 1) // 2  # a cell covers 4 x 4 of the level below
-    near = points.select(x, y).distinct().select("*", F.lit(0).cast("long").alias("_px"), F.lit(0).cast("long").alias("_py"))
+    near = places.select("*", F.lit(0).cast("long").alias("_px"), F.lit(0).cast("long").alias("_py"))
     for level in reversed(range(levels)):
-        cells = (boxes.groupBy(F.shiftright("_cx", 2 * level).alias("_nx"), F.shiftright("_cy", 2 * level).alias("_ny"))
-                 .agg(*(F.min(c).alias(c) for c in ("_minx", "_miny")), *(F.max(c).alias(c) for c in ("_maxx", "_maxy")))
+        cells = (boxes.groupBy(*keys, F.shiftright("_cx", 2 * level).alias("_nx"), F.shiftright("_cy", 2 * level).alias("_ny"))
+                 .agg(*(F.min(c).alias(c) for c in corners[:2]), *(F.max(c).alias(c) for c in corners[2:]))
                  .select("*", F.shiftright("_nx", 2).alias("_px"), F.shiftright("_ny", 2).alias("_py")))
-        if levels - level <= 4:  # at most 16 ** 4 cells
+        if not keys and levels - level <= 4:  # at most 16 ** 4 cells
             cells = F.broadcast(cells)
-        near = _may_be_nearest(near.join(cells, ["_px", "_py"]), x, y).select(
-            x, y, F.col("_nx").alias("_px"), F.col("_ny").alias("_py"))
-    near = _may_be_nearest(near.join(boxes.withColumnsRenamed({"_cx": "_px", "_cy": "_py"}), ["_px", "_py"]), x, y)
-    best = (near.select(x, y, "_polygon").join(index.select("_polygon", "_edges", "_nparts"), "_polygon")
+        near = _may_be_nearest(near.join(cells, [*keys, "_px", "_py"]), place, box, tolerance).select(
+            *kept, F.col("_nx").alias("_px"), F.col("_ny").alias("_py"))
+    boxes = boxes.withColumnsRenamed({"_cx": "_px", "_cy": "_py"})
+    return _may_be_nearest(near.join(boxes, [*keys, "_px", "_py"]), place, box, tolerance).select(*kept, "_polygon")
+
+
+def nearest_distance(points: DataFrame, polygons: DataFrame, key: str, cell_size: float,
+                     x: str = "x", y: str = "y", parts_col: str = "parts") -> DataFrame:
+    """Distance from each point to its nearest polygon, however far away.
+
+    Each distinct location is compared only with the few polygons that may be
+    its nearest.  Output: ``key`` and ``nearest_distance`` of every point with
+    finite coordinates; the distance is null only if there is no polygon.
+    """
+    index = _numbered_index(polygons, parts_col, cell_size)
+    points = points.select(key, x, y).where(G.finite(F.col(x)) & G.finite(F.col(y)))
+    near = _nearest_candidates(points.select(x, y).distinct(), index, [x, y], [x, y, x, y])
+    best = (near.join(index.select("_polygon", "_edges", "_nparts"), "_polygon")
             .groupBy(x, y).agg(F.min(G.point_polygon_distance("_edges", "_nparts", x, y)).alias("nearest_distance")))
     return points.join(best, [x, y], "left").select(key, "nearest_distance")
 
 
+def nearest_polygon(shapes: DataFrame, polygons: DataFrame, by: list[str], order: str, cell_size: float,
+                    keys: list[str] | None = None, tolerance: float = 1e-6, parts_col: str = "parts",
+                    distance_col: str = "distance") -> DataFrame:
+    """For each group of ``shapes`` that agree on ``by``, the one polygon nearest
+    to any of them, however far away, among those with the same ``keys`` (some
+    of ``by``).
+
+    The distance is between the polygon areas, 0 where they touch or overlap.
+    Polygons no farther than ``tolerance`` beyond the nearest one are tied, and
+    the smallest value of their column ``order`` wins.  Output: ``by``, the
+    polygon's columns without its geometry, and the distance.  Groups without a
+    shape or a polygon to compare are absent.
+    """
+    keys = keys or []
+    index = _numbered_index(polygons, parts_col, cell_size)
+    own = polygon_index(shapes.select(*by, parts_col), parts_col)
+    own = (own.withColumnsRenamed({c: f"_own{c}" for c in _internal(own)})
+           .withColumn("_shape", F.monotonically_increasing_id()).checkpoint())
+    box = [f"_own{c}" for c in ("_minx", "_miny", "_maxx", "_maxy")]
+    near = _nearest_candidates(own.select("_shape", *by, *box), index, by, box, keys, tolerance).select("_shape", "_polygon")
+    found = [order, distance_col, *(c for c in polygons.columns if c not in (order, parts_col, *keys))]
+    pairs = (near.join(own, "_shape").join(index.drop(*keys), "_polygon")
+             .withColumn(distance_col, G.polygon_distance("_own_edges", "_own_nparts", "_own_corners", "_edges", "_nparts", "_corners"))
+             .withColumn("_least", F.min(distance_col).over(Window.partitionBy(*by))))
+    return (pairs.where(F.col(distance_col) <= F.col("_least") + F.lit(tolerance))
+            .groupBy(*by).agg(F.min(F.struct(*found)).alias("_home")).select(*by, "_home.*"))
+
+
 def point_distance_join(left: DataFrame, right: DataFrame, radius: float, keys: list[str] | None = None,
                         x: str = "x", y: str = "y", right_x: str = "rx", right_y: str = "ry",
                         distance_col: str = "distance") -> DataFrame:
@@ -250,29 +296,50 @@ def _box_cells(df: DataFrame, tag: str, cell: float) -> DataFrame:
             .withColumn("_cy", F.explode(_cells(F.col(f"_{tag}miny"), F.col(f"_{tag}maxy"), cell))))
 
 
+def _meeting_boxes(left: DataFrame, right: DataFrame, cell: float, left_parts: str, right_parts: str,
+                   margin: float = 0.0) -> DataFrame:
+    """Pairs of polygons whose boxes overlap once the right one has grown by ``margin``.
+
+    Both sides are replicated to the grid cells their boxes touch; a pair whose
+    boxes overlap meets in several cells and is kept only in the cell holding
+    the lower-left corner of the overlap, so it appears once.
+    """
+    check_same_srid(left, left_parts, right, right_parts)
+    grown = _side(right, right_parts, "r").withColumns(
+        {f"_r{c}": F.col(f"_r{c}") + F.lit(by) for c, by in
+         (("minx", -margin), ("miny", -margin), ("maxx", margin), ("maxy", margin))})
+    lc, rc = _box_cells(_side(left, left_parts, "l"), "l", cell), _box_cells(grown, "r", cell)
+    overlap = ((F.greatest("_lminx", "_rminx") <= F.least("_lmaxx", "_rmaxx"))
+               & (F.greatest("_lminy", "_rminy") <= F.least("_lmaxy", "_rmaxy")))
+    home = ((F.col("_cx") == F.floor(F.greatest("_lminx", "_rminx") / F.lit(cell)))
+            & (F.col("_cy") == F.floor(F.greatest("_lminy", "_rminy") / F.lit(cell))))
+    return lc.join(rc, ["_cx", "_cy"]).where(overlap & home)
+
+
+_BOTH = ("_ledges", "_lnp", "_lcorners", "_redges", "_rnp", "_rcorners")
+
+
+def near_polygons_join(left: DataFrame, right: DataFrame, radius: float, cell_size: float, left_parts: str = "parts",
+                       right_parts: str = "other_parts") -> DataFrame:
+    """Pair polygons of ``left`` and ``right`` whose areas lie within ``radius``
+    of each other, one row per pair.  Column names of the two sides must not overlap."""
+    pairs = _meeting_boxes(left, right, float(cell_size), left_parts, right_parts, float(radius))
+    hits = pairs.where((G.boundary_distance_sq("_ledges", "_redges") <= F.lit(float(radius) ** 2)) | G.polygons_intersect(*_BOTH))
+    return hits.drop(*_internal(hits))
+
+
 def intersects_join(left: DataFrame, right: DataFrame, cell_size: float, left_parts: str = "parts",
                     right_parts: str = "other_parts", how: str = "inner", left_key: str | None = None) -> DataFrame:
     """Pair polygons of ``left`` and ``right`` whose areas intersect
     (touching counts), one row per pair.
 
-    Both sides are replicated to the grid cells their boxes touch; a pair
-    whose boxes overlap meets in several cells and is kept only in the cell
-    holding the lower-left corner of the overlap, so it appears once.  With
-    ``how="left"`` every left row appears, with nulls where nothing
+    With ``how="left"`` every left row appears, with nulls where nothing
     intersects; the matches are joined back by ``left_key`` so no false
     null rows come from cells without a partner.  Column names of the two
     sides must not overlap.
     """
-    check_same_srid(left, left_parts, right, right_parts)
-    cell = float(cell_size)
-    lc = _box_cells(_side(left, left_parts, "l"), "l", cell)
-    rc = _box_cells(_side(right, right_parts, "r"), "r", cell)
-    overlap = ((F.greatest("_lminx", "_rminx") <= F.least("_lmaxx", "_rmaxx"))
-               & (F.greatest("_lminy", "_rminy") <= F.least("_lmaxy", "_rmaxy")))
-    home = ((F.col("_cx") == F.floor(F.greatest("_lminx", "_rminx") / F.lit(cell)))
-            & (F.col("_cy") == F.floor(F.greatest("_lminy", "_rminy") / F.lit(cell))))
-    pairs = lc.join(rc, ["_cx", "_cy"]).where(overlap & home)
-    hits = pairs.where(G.polygons_intersect("_ledges", "_lnp", "_lcorners", "_redges", "_rnp", "_rcorners"))
+    pairs = _meeting_boxes(left, right, float(cell_size), left_parts, right_parts)
+    hits = pairs.where(G.polygons_intersect(*_BOTH))
     hits = hits.drop(*_internal(hits))
     if how == "inner":
         return hits

@@ -120,6 +120,24 @@ def cases_near_filming(cases: DataFrame, locations: DataFrame, params: PanelPara
         F.countDistinct("eventid").alias("n_permits"), F.min("distance").alias("nearest"))
 
 
+def repeat_complaints(cases: DataFrame, params: PanelParams = DEFAULT) -> DataFrame:
+    """Each complaint with ``first_key``, the earliest complaint of its day and
+    type within the radius, or null if that is the complaint itself.
+
+    ``cases`` carry ``created_date``, whose text gives the order, ties going by
+    request number.  Only the first complaint of each place takes part in the
+    distance join, so a place that many callers name costs no more than others.
+    """
+    place = ["date", "complaint_type", "x", "y"]
+    first = cases.groupBy(*place).agg(F.min(F.struct("created_date", "unique_key")).alias("first"))
+    other = first.withColumnsRenamed({"x": "rx", "y": "ry"})
+    earliest = (point_distance_join(first.drop("first"), other, params.radius, keys=place[:2])
+                .groupBy(*place).agg(F.min("first").alias("first")))
+    first_key = F.col("first.unique_key")
+    return cases.join(earliest, place).select(
+        "unique_key", "date", "complaint_type", F.when(first_key != F.col("unique_key"), first_key).alias("first_key"))
+
+
 def permit_complaint_counts(cases: DataFrame, locations: DataFrame, params: PanelParams = DEFAULT) -> DataFrame:
     """Per permit: days it was located, and distinct complaints near any of
     its closures on the same day."""
@@ -310,3 +328,10 @@ WHERE ts IS NOT NULL GROUP BY ALL"""
 MULTI_PERMIT_BLOCK_DAYS_SQL = "WITH" + PERMIT_PAIRS_CTE + """
 SELECT boro, block, date, count(DISTINCT eventid) AS n_permits, list(DISTINCT eventid ORDER BY eventid) AS eventids
 FROM pairs GROUP BY ALL HAVING count(DISTINCT eventid) >= 2"""
+
+REPEAT_COMPLAINTS_SQL = "WITH" + PREPARED_CASES_CTE + """,
+timed AS (SELECT p.*, s.created_date FROM prepared_cases p JOIN staged_cases s USING (unique_key))
+SELECT c.unique_key, c.date, c.complaint_type, arg_min(o.unique_key, (o.created_date, o.unique_key)) AS first_key
+FROM timed c LEFT JOIN timed o ON o.date = c.date AND o.complaint_type = c.complaint_type
+  AND sqrt((o.x - c.x) ^ 2 + (o.y - c.y) ^ 2) <= 200 AND (o.created_date, o.unique_key) < (c.created_date, c.unique_key)
+GROUP BY c.unique_key, c.date, c.complaint_type"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from geopanel.config import DEFAULT, PanelParams
 from geopanel.operators.spatial import distance_join, nearest_distance
-from geopanel.plans import analysis, blocks, cases, exposure, geocode, incremental, jobs, models, network, panel, permits, reconcile, zones
+from geopanel.plans import analysis, blocks, cases, exposure, geocode, incremental, jobs, models, neighbours, network, panel, permits, reconcile, zones
 from geopanel.session import new_subdir
 from geopanel.sources import sinks
 from geopanel.sources.feed import apply_hook
@@ -305,6 +305,11 @@ def block_districts(spark, folder):
     return Study(spark, folder).districts
 
 
+def mend_block_districts(spark, folder):
+    s = Study(spark, folder)
+    return neighbours.mend_block_districts(s.tax_blocks, s.parsed_blocks, s.params)
+
+
 def zone_day_grid(spark, folder):
     s = Study(spark, folder)
     return blocks.zone_day_grid(s.districts, s.params)
@@ -408,6 +413,12 @@ def permit_complaint_counts(spark, folder):
     return analysis.permit_complaint_counts(s.cases, s.locations, s.params)
 
 
+def repeat_complaints(spark, folder):
+    s = Study(spark, folder)
+    located = cases.stage_cases_window(s.requests, s.params, cases.LOCATED_COLUMNS)
+    return analysis.repeat_complaints(cases.prepare_cases(located, ("created_date",)), s.params)
+
+
 def complaint_type_filming_lift(spark, folder):
     s = Study(spark, folder)
     return analysis.complaint_type_filming_lift(s.cases, s.near_filming)
@@ -447,6 +458,11 @@ def filming_before_after(spark, folder):
     return exposure.filming_before_after(Study(spark, folder).panel)
 
 
+def filming_spillover(spark, folder):
+    s = Study(spark, folder)
+    return neighbours.filming_spillover(s.panel, s.permit_pairs, s.features, s.districts, s.params)
+
+
 # Jobs that write their results.
 
 def district_agency_panel(spark, folder):
@@ -533,7 +549,7 @@ def reference_sql() -> dict[str, str]:
     out = {}
     from geopanel.streaming import cases as stream_cases, permits as stream_permits
 
-    for module in (cases, permits, network, geocode, blocks, panel, zones, reconcile, exposure, analysis, jobs, incremental,
+    for module in (cases, permits, network, geocode, blocks, panel, zones, reconcile, exposure, analysis, neighbours, jobs, incremental,
                    stream_cases, stream_permits):
         for attr in dir(module):
             if attr.endswith("_SQL") and isinstance(getattr(module, attr), str):
