@@ -296,9 +296,10 @@ def _box_cells(df: DataFrame, tag: str, cell: float) -> DataFrame:
             .withColumn("_cy", F.explode(_cells(F.col(f"_{tag}miny"), F.col(f"_{tag}maxy"), cell))))
 
 
-def _meeting_boxes(left: DataFrame, right: DataFrame, cell: float, left_parts: str, right_parts: str,
-                   margin: float = 0.0) -> DataFrame:
-    """Pairs of polygons whose boxes overlap once the right one has grown by ``margin``.
+def _polygon_pairs(left: DataFrame, right: DataFrame, cell: float, left_parts: str, right_parts: str,
+                   meet: Column, margin: float = 0.0) -> DataFrame:
+    """Pairs of polygons that pass the test ``meet`` and whose boxes overlap once
+    the right one has grown by ``margin``.
 
     Both sides are replicated to the grid cells their boxes touch; a pair whose
     boxes overlap meets in several cells and is kept only in the cell holding
@@ -313,7 +314,9 @@ def _meeting_boxes(left: DataFrame, right: DataFrame, cell: float, left_parts: s
                & (F.greatest("_lminy", "_rminy") <= F.least("_lmaxy", "_rmaxy")))
     home = ((F.col("_cx") == F.floor(F.greatest("_lminx", "_rminx") / F.lit(cell)))
             & (F.col("_cy") == F.floor(F.greatest("_lminy", "_rminy") / F.lit(cell))))
-    return lc.join(rc, ["_cx", "_cy"]).where(overlap & home)
+    # The conditional keeps the costly test behind the cheap ones.
+    pairs = lc.join(rc, ["_cx", "_cy"]).where(F.when(overlap & home, meet))
+    return pairs.drop(*_internal(pairs))
 
 
 _BOTH = ("_ledges", "_lnp", "_lcorners", "_redges", "_rnp", "_rcorners")
@@ -323,9 +326,8 @@ def near_polygons_join(left: DataFrame, right: DataFrame, radius: float, cell_si
                        right_parts: str = "other_parts") -> DataFrame:
     """Pair polygons of ``left`` and ``right`` whose areas lie within ``radius``
     of each other, one row per pair.  Column names of the two sides must not overlap."""
-    pairs = _meeting_boxes(left, right, float(cell_size), left_parts, right_parts, float(radius))
-    hits = pairs.where((G.boundary_distance_sq("_ledges", "_redges") <= F.lit(float(radius) ** 2)) | G.polygons_intersect(*_BOTH))
-    return hits.drop(*_internal(hits))
+    near = (G.boundary_distance_sq("_ledges", "_redges") <= F.lit(float(radius) ** 2)) | G.polygons_intersect(*_BOTH)
+    return _polygon_pairs(left, right, float(cell_size), left_parts, right_parts, near, float(radius))
 
 
 def intersects_join(left: DataFrame, right: DataFrame, cell_size: float, left_parts: str = "parts",
@@ -338,9 +340,7 @@ def intersects_join(left: DataFrame, right: DataFrame, cell_size: float, left_pa
     null rows come from cells without a partner.  Column names of the two
     sides must not overlap.
     """
-    pairs = _meeting_boxes(left, right, float(cell_size), left_parts, right_parts)
-    hits = pairs.where(G.polygons_intersect(*_BOTH))
-    hits = hits.drop(*_internal(hits))
+    hits = _polygon_pairs(left, right, float(cell_size), left_parts, right_parts, G.polygons_intersect(*_BOTH))
     if how == "inner":
         return hits
     if how != "left" or left_key is None:

@@ -38,7 +38,7 @@ def mend_block_districts(blocks: DataFrame, parsed: DataFrame, params: PanelPara
 def block_neighbours(features: DataFrame, params: PanelParams = DEFAULT) -> DataFrame:
     """Each pair of different blocks within the radius of each other, both ways
     round: ``boro``, ``block`` and ``next_boro``, ``next_block``."""
-    left = features.select(*BLOCK, "parts")
+    left = features.select(*BLOCK, "parts").repartition(*BLOCK)  # a map comes in few splits, and each pair takes time
     right = features.select(F.col("boro").alias("next_boro"), F.col("block").alias("next_block"), F.col("parts").alias("other_parts"))
     pairs = near_polygons_join(left, right, params.radius, params.cell_size)
     return (pairs.where("boro != next_boro OR block != next_block")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from geopanel.config import DEFAULT, PanelParams
 from geopanel.operators.spatial import distance_join, nearest_distance
-from geopanel.plans import analysis, blocks, cases, exposure, geocode, incremental, jobs, models, neighbours, network, panel, permits, reconcile, zones
+from geopanel.plans import analysis, blocks, cases, district_model, exposure, geocode, incremental, jobs, maps, models, neighbours, network, panel, permits, reconcile, zones
 from geopanel.session import new_subdir
 from geopanel.sources import sinks
 from geopanel.sources.feed import apply_hook
@@ -472,6 +472,13 @@ def district_agency_panel(spark, folder):
     return sinks.write_table(counts, f"{jobs.work_folder(spark, folder)}/district_agency_panel", "table", "district_agency_panel")
 
 
+def district_map_export(spark, folder):
+    """Map files of the blocks' totals, replaced on every run and read back."""
+    s = Study(spark, folder)
+    collections = maps.district_maps(s.panel, s.features, s.districts)
+    return maps.export_district_maps(spark, collections, f"{jobs.work_folder(spark, folder)}/district_maps")
+
+
 def activity_panel_job(spark, folder):
     """The staged production job: stage feeds, build the gazetteer, compute
     and replace the panel table."""
@@ -535,6 +542,10 @@ def filming_effect_poisson(spark, folder):
     return models.filming_effect_poisson(Study(spark, folder).panel)
 
 
+def district_filming_effect_poisson(spark, folder):
+    return district_model.district_filming_effect_poisson(Study(spark, folder).panel)
+
+
 def expected_cases_forecast(spark, folder):
     return models.expected_cases_forecast(Study(spark, folder).panel)
 
@@ -549,7 +560,7 @@ def reference_sql() -> dict[str, str]:
     out = {}
     from geopanel.streaming import cases as stream_cases, permits as stream_permits
 
-    for module in (cases, permits, network, geocode, blocks, panel, zones, reconcile, exposure, analysis, neighbours, jobs, incremental,
+    for module in (cases, permits, network, geocode, blocks, panel, zones, reconcile, exposure, analysis, neighbours, maps, jobs, incremental,
                    stream_cases, stream_permits):
         for attr in dir(module):
             if attr.endswith("_SQL") and isinstance(getattr(module, attr), str):
