@@ -5,16 +5,19 @@ lines to the block around it.  An inline element writes into that block too, so
 it may hold blocks and tables itself.  End tags that HTML lets authors leave out
 are implied.  Blocks start on lines of their own, paragraphs and headings are set
 off by blank lines, list items get bullets or numbers, and table cells are
-padded so that columns line up.  Preformatted text keeps its white space.  Form fields show their text and all
-their options.  Scripts, styles and hidden elements show nothing.
+padded so that columns line up, cells across several columns included.
+Preformatted text keeps its white space.  Form fields show their text and all
+their options.  Scripts, styles and hidden elements show nothing; what is made
+visible again inside an invisible element shows.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,8 +43,9 @@ IMPLIED = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>", re.S)
 # Quotes count only after an equals sign, so a stray one does not swallow the text behind its tag.
 _ATTRIBUTE = re.compile(r"([^\s/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S*)))?")
-_UNSEEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
-_START = re.compile(r"\s*(\d{1,9})")
+_NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
+_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)\b", re.I)
+_NUMBER = re.compile(r"\s*(\d{1,9})")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -49,18 +53,20 @@ class _Element:
     """An open element: its finished lines, the line being written, and table rows.
 
     ``home`` is the element that takes what is written here: the nearest block,
-    or a hidden element itself.
+    or a hidden element itself.  Nothing in a ``hidden`` element shows; an
+    ``invisible`` one has its place, but its own text does not show.  ``count``
+    is the number of a list's next item, or of the columns that a cell spans.
     """
 
-    __slots__ = ("tag", "hidden", "home", "kept", "lines", "text", "rows", "count")
+    __slots__ = ("tag", "hidden", "invisible", "home", "kept", "lines", "text", "rows", "count")
 
-    def __init__(self, tag: str, hidden: bool, parent: _Element | None = None, count: int = 1):
-        self.tag, self.hidden, self.count = tag, hidden, count
+    def __init__(self, tag: str, hidden: bool, parent: _Element | None = None, count: int = 1, invisible: bool = False):
+        self.tag, self.hidden, self.count, self.invisible = tag, hidden, count, invisible
         self.home: _Element = self if hidden or tag in BLOCK or parent is None else parent.home
         self.kept: bool = tag in KEPT or parent is not None and parent.kept
         self.lines: list[str] = []
         self.text: list[str] = []
-        self.rows: list[list[list[str]]] = []
+        self.rows: list[list[tuple[int, list[str]]]] = []
 
     def end_line(self) -> None:
         text = "".join(self.text)
@@ -91,12 +97,27 @@ def _attributes(text: str) -> dict[str, str]:
     return found
 
 
-def _table(rows: list[list[list[str]]]) -> list[str]:
-    """Rows of cells, each a list of lines, with the columns lined up."""
-    widths = [max((len(line) for row in rows if k < len(row) for line in row[k]), default=0)
-              for k in range(max(map(len, rows), default=0))]
-    return ["  ".join((cell[n] if n < len(cell) else "").ljust(w) for cell, w in zip(row, widths)).rstrip()
-            for row in rows for n in range(max(map(len, row), default=0))]
+def _table(rows: list[list[tuple[int, list[str]]]]) -> list[str]:
+    """Rows of cells, each its number of columns and its lines, with the columns lined up."""
+    placed, ending = [], defaultdict(list)
+    for row in rows:
+        ends = list(accumulate(span for span, _ in row))
+        placed.append([(end - span, lines) for end, (span, lines) in zip(ends, row)])
+        for end, (span, lines) in zip(ends, row):
+            ending[end].append((end - span, max(map(len, lines), default=0)))
+    # A column begins two characters behind the longest text that ends before it.
+    begins, reached = {0: 0}, 0
+    for column in sorted({start for row in placed for start, _ in row} | set(ending)):
+        reached = begins[column] = max([reached, *(begins[start] + width + 2 for start, width in ending[column])])
+    shown = []
+    for row in placed:
+        for n in range(max((len(lines) for _, lines in row), default=0)):
+            line = ""
+            for start, lines in row:
+                if n < len(lines) and lines[n]:
+                    line = line.ljust(begins[start]) + lines[n]
+            shown.append(line.rstrip())
+    return shown
 
 
 def _close(element: _Element, parent: _Element) -> None:
@@ -109,7 +130,7 @@ def _close(element: _Element, parent: _Element) -> None:
     while lines and not lines[-1]:
         lines.pop()
     if tag in ("td", "th"):
-        (parent.rows or parent.rows.append([]) or parent.rows)[-1].append(lines)
+        (parent.rows or parent.rows.append([]) or parent.rows)[-1].append((element.count, lines))
     elif tag in ("tr", "thead", "tbody", "tfoot"):
         parent.rows += [row for row in element.rows if row]
         parent.add(lines, False)
@@ -137,7 +158,7 @@ def visible_text(page: str | None) -> str:
     def write(text: str) -> None:
         if stack[-1].tag == "head" and text.strip():
             close_to(len(stack) - 1)
-        if text and not stack[-1].hidden:
+        if text and not (stack[-1].hidden or stack[-1].invisible):
             text = html.unescape(text)
             stack[-1].home.text.append(text if stack[-1].kept else _SPACE.sub(" ", text))
 
@@ -167,15 +188,18 @@ def visible_text(page: str | None) -> str:
             if stack[depth].tag in within:
                 break
         if tag == "br" and stack[-1].kept:
-            stack[-1].home.text.append("\n")
+            write("\n")
         elif tag in ("br", "hr"):
             stack[-1].home.end_line()
         elif tag not in VOID:
             named = _attributes(found[3]) if found[3] else {}
-            start = _START.match(named.get("start", "")) if tag == "ol" else None
-            stack.append(_Element(tag, stack[-1].hidden or tag in UNSEEN or "hidden" in named
-                                  or bool(_UNSEEN_STYLE.search(named.get("style", ""))),
-                                  stack[-1], int(start[1]) if start else 1))
+            number = _NUMBER.match(named.get({"ol": "start", "td": "colspan", "th": "colspan"}.get(tag, ""), ""))
+            count = int(number[1]) if number else 1
+            style = named.get("style", "")
+            visibility = _VISIBILITY.findall(style)
+            stack.append(_Element(tag, stack[-1].hidden or tag in UNSEEN or "hidden" in named or bool(_NOT_DISPLAYED.search(style)),
+                                  stack[-1], count if tag == "ol" else min(max(count, 1), 1000),
+                                  visibility[-1].lower() != "visible" if visibility else stack[-1].invisible))
             opened[tag] += 1
             if tag in KEPT and page.startswith("\n", at):
                 at += 1  # a line break right after the start tag does not show

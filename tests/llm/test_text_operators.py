@@ -250,6 +250,19 @@ def test_only_hidden_elements_are_left_out():
                         "</select>") == "Name\na & b\nG\nRed\nBlue"
 
 
+def test_visible_again_inside_an_invisible_element():
+    assert visible_text('<div style="visibility:hidden">a <b style="Visibility: visible">b</b> c<p style="visibility:visible">d</div>') == "b\n\nd"
+    assert visible_text('<p style="display:none">a<b style="visibility:visible">b</b><p>c') == "c"
+    assert visible_text('<ol><li style="visibility:hidden">a<li>b</ol>') == "2. b"
+
+
+def test_cells_across_columns_line_up():
+    page = "<table><tr><th colspan=2>{}<th>C<tr><td>a<td>b<td>c<tr><td>aaa<td colspan=0>bb<td>d</table>"
+    assert visible_text(page.format("Head")) == "Head     C\na    b   c\naaa  bb  d"
+    assert visible_text(page.format("A long head")) == "A long head  C\na    b       c\naaa  bb      d"
+    assert visible_text("<table><tr><td colspan=999999999>a<td>b<tr><td colspan=x>c<td>d</table>") == "a     b\nc  d"
+
+
 def test_preformatted_text_keeps_white_space():
     code = "def f():\n    return 1\n\n\nf()"
     assert visible_text(f"<pre><code>{code}\n</code></pre>") == code
