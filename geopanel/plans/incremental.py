@@ -3,17 +3,18 @@
 Complaint rows arrive in batches, in any order of ``fetched_at``.  Two tables are
 kept as numbered snapshots (see ``geopanel.sources.storage``):
 
-* the staged complaints: one current row per request, the latest fetched;
+* the complaints: the current version of each request, the latest fetched;
 * the panel, whose complaint counts change only where a batch adds a
   request or replaces its version.
 
 A batch changes the panel by a delta: the pairs of the new current versions
 of the batch's requests minus the pairs of their previous versions, counted
-per block and day.  Only those requests go through the spatial join, so the
-cost of a batch follows the batch.  Merging rows again changes nothing, so
-every row given is merged, however late it arrives.  Each panel names the
-complaint snapshot that it counts, so one left behind by a stopped run is
-never taken for it.
+per block and day.  Only those requests go through the spatial join.  To find
+their previous versions, each batch meets all known ones in one shuffle, which
+carries only the few columns that the panel reads.  Merging rows again changes
+nothing, so every row given is merged, however late it arrives.  Each panel
+names the complaint snapshot that it counts, so one left behind by a stopped
+run is never taken for it.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ from geopanel.sources.storage import Snapshots
 
 STATE = "_complaint_snapshot"
 
+# What is kept of a request's version to count it and to tell which is newer.
+VERSION_COLUMNS = (*cases.LOCATED_COLUMNS, "fetched_at")
+
 
 def batch_bounds(requests: DataFrame, batches: int) -> list:
     """Upper ``fetched_at`` bounds splitting the rows into about ``batches``
@@ -72,11 +76,35 @@ def upsert_staged_cases(spark: SparkSession, requests: DataFrame, path: str, bat
     return final.select(*cols) if final is not None else requests.where(F.lit(False))
 
 
-def _case_counts(rows: DataFrame, features: DataFrame, params: PanelParams, sign: int) -> DataFrame:
-    """Signed complaint-feature pair counts per block-day of current rows."""
-    staged = cases.stage_cases_window(rows, params)
-    counts = panel.block_day_counts(cases.prepare_cases(staged), None, features, params)
-    return counts.select("boro", "block", "date", (F.col("cases_311") * sign).alias("delta"))
+def merge_versions(known: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Every request with its current version after a batch.
+
+    ``changed`` tells whether the batch brought that version, and ``replaced``
+    is the version that it took the place of (null for a new request).
+    """
+    version = F.struct("fetched_at", *(c for c in VERSION_COLUMNS if c not in ("unique_key", "fetched_at")))
+    rows = batch.select("unique_key", version.alias("new"))
+    rows = rows.withColumn("old", F.lit(None).cast(rows.schema["new"].dataType))
+    if known is not None:
+        rows = rows.unionByName(known.select("unique_key", version.alias("old")), allowMissingColumns=True)
+    both = rows.groupBy("unique_key").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    both = both.withColumn("changed", F.coalesce(F.col("new") > F.col("old"), F.col("new").isNotNull()))
+    return (both.withColumn("now", F.when(F.col("changed"), F.col("new")).otherwise(F.col("old")))
+            .select("unique_key", "now.*", "changed", F.when(F.col("changed"), F.col("old")).alias("replaced")))
+
+
+def case_count_changes(merged: DataFrame, features: DataFrame, params: PanelParams) -> DataFrame:
+    """``delta`` per block and day: complaint-feature pairs of the versions that
+    a batch brought minus those of the versions replaced (see ``merge_versions``)."""
+    def located(versions: DataFrame) -> DataFrame:
+        return cases.prepare_cases(cases.stage_cases_window(versions, params, cases.LOCATED_COLUMNS))
+
+    brought = located(merged.where("changed").select(*VERSION_COLUMNS))
+    replaced = located(merged.where("replaced IS NOT NULL").select("unique_key", "replaced.*"))
+    # One spatial join counts two sets of points; the replaced versions are the second.
+    pairs = panel.block_day_counts(brought, replaced, features, params)
+    return (pairs.select("boro", "block", "date", (F.col("cases_311") - F.col("permits")).alias("delta"))
+            .where(F.col("delta") != 0))
 
 
 def incremental_panel_update(spark: SparkSession, requests: DataFrame, permit_locations: DataFrame,
@@ -99,23 +127,11 @@ def incremental_panel_update(spark: SparkSession, requests: DataFrame, permit_lo
         seq = panel_snaps.latest()
         board = panel_snaps.read(seq)
         state = board.agg(F.max(STATE)).first()[0]
-        batch = _between(requests, low, high)
-        low = high
-        keys = batch.select("unique_key").distinct()
-        base = current_snaps.read(state) if state is not None else None
-        old = base.join(keys, "unique_key", "left_semi") if base is not None else None
-        changed = merge_batch(old, batch)
-        delta_parts = [_case_counts(changed, features, params, 1)]
-        if old is not None:
-            delta_parts.append(_case_counts(old, features, params, -1))
-        delta = delta_parts[0]
-        for d in delta_parts[1:]:
-            delta = delta.unionByName(d)
-        delta = delta.groupBy("boro", "block", "date").agg(F.sum("delta").alias("delta"))
-        untouched = base.join(keys, "unique_key", "left_anti") if base is not None else None
-        new_current = changed if untouched is None else untouched.unionByName(changed)
+        known = current_snaps.read(state) if state is not None else None
         state = (current_snaps.latest() or 0) + 1
-        current_snaps.write(new_current, state)
+        merged = current_snaps.write(merge_versions(known, _between(requests, low, high)), state)
+        low = high
+        delta = case_count_changes(merged, features, params)
         updated = (board.drop(STATE).join(delta, ["boro", "block", "date"], "left")
                    .withColumn("cases_311", (F.col("cases_311") + F.coalesce(F.col("delta"), F.lit(0))).cast("long"))
                    .drop("delta"))

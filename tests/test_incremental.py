@@ -7,12 +7,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff_rows
 from geopanel import queries as Q
-from geopanel.plans import incremental
+from geopanel.plans import cases, incremental, panel
 from geopanel.plans.cases import latest_versions
-from geopanel.streaming.cases import case_dedup_stream, late_case_stream
+from geopanel.sources.storage import Snapshots
+from geopanel.streaming.cases import block_day_case_stream, case_dedup_stream, late_case_stream
 
 COLUMNS = ("unique_key string, created_date string, status string, fetched_at timestamp_ntz")
 
@@ -124,3 +126,16 @@ def test_late_case_stream_any_file_order_and_restart(spark, scratch):
         got = late_case_stream(spark, landing, df.schema, os.path.join(scratch, "out"), os.path.join(scratch, "marks"))
     assert {str(r["created_day"]): (r["on_time"], r["late"]) for r in got.collect()} == {
         "2023-08-01": (1, 2), "2023-08-09": (1, 0), "2023-08-10": (1, 0)}
+
+
+def test_block_day_stream_keeps_only_what_a_batch_changes(spark, data_root, scratch):
+    s = Q.Study(spark, os.path.join(data_root, "sf0.001"))
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    again = s.requests.orderBy("unique_key").limit(5).withColumn("fetched_at", F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz"))
+    for rows in (s.requests, again.withColumn("agency", F.lit("HPD"))):  # made up: they no longer count
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        got = block_day_case_stream(spark, landing, rows.schema, s.tax_blocks, out, os.path.join(scratch, "marks"))
+    changed = Snapshots(spark, f"{out}/current").read(2)
+    assert changed.count() == 5 and "resolution_description" not in changed.columns
+    current = cases.prepare_cases(cases.stage_cases_window(s.requests.unionByName(again.withColumn("agency", F.lit("HPD")))))
+    assert diff_rows(got.collect(), panel.block_day_case_counts(current, s.features).collect())[:2] == (0, 0)
