@@ -139,3 +139,11 @@ def test_block_day_stream_keeps_only_what_a_batch_changes(spark, data_root, scra
     assert changed.count() == 5 and "resolution_description" not in changed.columns
     current = cases.prepare_cases(cases.stage_cases_window(s.requests.unionByName(again.withColumn("agency", F.lit("HPD")))))
     assert diff_rows(got.collect(), panel.block_day_case_counts(current, s.features).collect())[:2] == (0, 0)
+
+
+def test_panel_update_keeps_only_the_columns_it_counts_by(spark, data_root, scratch):
+    s = Q.Study(spark, os.path.join(data_root, "sf0.001"))
+    incremental.incremental_panel_update(spark, s.requests, s.locations, s.tax_blocks, scratch, s.params, 1)
+    kept = Snapshots(spark, f"{scratch}/current_cases").read()
+    assert set(kept.columns) == {*incremental.VERSION_COLUMNS, "changed", "replaced"}
+    assert kept.count() == s.requests.select("unique_key").distinct().count()
