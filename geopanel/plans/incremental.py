@@ -3,18 +3,19 @@
 Complaint rows arrive in batches, in any order of ``fetched_at``.  Two tables are
 kept as numbered snapshots (see ``geopanel.sources.storage``):
 
-* the complaints: the current version of each request, the latest fetched;
+* the complaints: each batch adds one part, the versions of requests that it
+  brought, with the day and place where each counts;
 * the panel, whose complaint counts change only where a batch adds a
   request or replaces its version.
 
 A batch changes the panel by a delta: the pairs of the new current versions
 of the batch's requests minus the pairs of their previous versions, counted
-per block and day.  Only those requests go through the spatial join.  To find
-their previous versions, each batch meets all known ones in one shuffle, which
-carries only the few columns that the panel reads.  Merging rows again changes
-nothing, so every row given is merged, however late it arrives.  Each panel
-names the complaint snapshot that it counts, so one left behind by a stopped
-run is never taken for it.
+per block and day.  Only requests that count on another day or at another place
+than before go through the spatial join.  A small batch is sent to the known
+versions to find those it replaces; a large one meets them in one shuffle of a
+few short columns.  Merging rows again changes nothing, so every row given is
+merged, however late it arrives.  Each panel names the complaint parts that it
+counts, so one left behind by a stopped run is never taken for one of them.
 """
 
 from __future__ import annotations
@@ -32,10 +33,11 @@ from geopanel.plans.cases import LATEST_CASES_CTE
 from geopanel.plans.panel import ACTIVITY_PANEL_SQL
 from geopanel.sources.storage import Snapshots
 
-STATE = "_complaint_snapshot"
+STATE = "_complaint_parts"
 
 # What is kept of a request's version to count it and to tell which is newer.
-VERSION_COLUMNS = (*cases.LOCATED_COLUMNS, "fetched_at")
+PLACE_COLUMNS = ("date", "x", "y")
+VERSION_COLUMNS = ("unique_key", "fetched_at", *PLACE_COLUMNS)
 
 
 def batch_bounds(requests: DataFrame, batches: int) -> list:
@@ -77,30 +79,36 @@ def upsert_staged_cases(spark: SparkSession, requests: DataFrame, path: str, bat
 
 
 def merge_versions(known: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Every request with its current version after a batch.
+    """The latest version of each request in ``batch`` that is newer than the
+    ``known`` ones; both have the columns of ``cases.counted_places``.
 
-    ``changed`` tells whether the batch brought that version, and ``replaced``
-    is the version that it took the place of (null for a new request).
+    ``replaced`` is the day and place of the version that it took the place of
+    (null for a new request), and ``changed`` tells whether it counts elsewhere.
+    The aggregates are of fixed width, so Spark hashes the rows and sorts none.
     """
-    version = F.struct("fetched_at", *(c for c in VERSION_COLUMNS if c not in ("unique_key", "fetched_at")))
-    rows = batch.select("unique_key", version.alias("new"))
-    rows = rows.withColumn("old", F.lit(None).cast(rows.schema["new"].dataType))
+    rows = batch.select(*VERSION_COLUMNS, F.col("fetched_at").alias("new_at"))
     if known is not None:
-        rows = rows.unionByName(known.select("unique_key", version.alias("old")), allowMissingColumns=True)
-    both = rows.groupBy("unique_key").agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    both = both.withColumn("changed", F.coalesce(F.col("new") > F.col("old"), F.col("new").isNotNull()))
-    return (both.withColumn("now", F.when(F.col("changed"), F.col("new")).otherwise(F.col("old")))
-            .select("unique_key", "now.*", "changed", F.when(F.col("changed"), F.col("old")).alias("replaced")))
+        former = known.select(*VERSION_COLUMNS).join(batch.select("unique_key"), "unique_key", "left_semi")
+        rows = rows.unionByName(former.withColumn("old_at", F.col("fetched_at")), allowMissingColumns=True)
+    else:
+        rows = rows.withColumn("old_at", F.lit(None).cast(rows.schema["fetched_at"].dataType))
+    both = rows.groupBy("unique_key").agg(
+        F.max("new_at").alias("fetched_at"), F.max("old_at").alias("old_at"),
+        *(F.max_by(c, "new_at").alias(c) for c in PLACE_COLUMNS),
+        *(F.max_by(c, "old_at").alias(f"old_{c}") for c in PLACE_COLUMNS))
+    same = [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in PLACE_COLUMNS]
+    replaced = F.struct(*(F.col(f"old_{c}").alias(c) for c in PLACE_COLUMNS))
+    return (both.where("old_at IS NULL OR fetched_at > old_at")
+            .select(*VERSION_COLUMNS, (~(same[0] & same[1] & same[2])).alias("changed"),
+                    F.when(F.col("old_at").isNotNull(), replaced).alias("replaced")))
 
 
 def case_count_changes(merged: DataFrame, features: DataFrame, params: PanelParams) -> DataFrame:
     """``delta`` per block and day: complaint-feature pairs of the versions that
     a batch brought minus those of the versions replaced (see ``merge_versions``)."""
-    def located(versions: DataFrame) -> DataFrame:
-        return cases.prepare_cases(cases.stage_cases_window(versions, params, cases.LOCATED_COLUMNS))
-
-    brought = located(merged.where("changed").select(*VERSION_COLUMNS))
-    replaced = located(merged.where("replaced IS NOT NULL").select("unique_key", "replaced.*"))
+    changed = merged.where("changed")
+    brought = changed.where("date IS NOT NULL").select(*PLACE_COLUMNS)
+    replaced = changed.where("replaced.date IS NOT NULL").select("replaced.*")
     # One spatial join counts two sets of points; the replaced versions are the second.
     pairs = panel.block_day_counts(brought, replaced, features, params)
     return (pairs.select("boro", "block", "date", (F.col("cases_311") - F.col("permits")).alias("delta"))
@@ -116,26 +124,27 @@ def incremental_panel_update(spark: SparkSession, requests: DataFrame, permit_lo
     each batch then adds its delta.  Returns the final panel.
     """
     features = blocks.valid_features(blocks.parse_tax_blocks(tax_blocks)).cache()
-    current_snaps = Snapshots(spark, f"{path}/current_cases")
+    versions = Snapshots(spark, f"{path}/current_cases")
+    places = cases.counted_places(requests, params)
     panel_snaps = Snapshots(spark, f"{path}/panel")
     if panel_snaps.latest() is None:
         empty = cases.prepare_cases(cases.stage_cases_window(requests.where(F.lit(False)), params))
         start = panel.activity_panel(empty, permit_locations, features, blocks.block_districts(tax_blocks), params)
-        panel_snaps.write(start.withColumn(STATE, F.lit(None).cast("int")), 0)
+        panel_snaps.write(start.withColumn(STATE, F.lit("")), 0)
     low = None
     for high in batch_bounds(requests, batches):
         seq = panel_snaps.latest()
         board = panel_snaps.read(seq)
-        state = board.agg(F.max(STATE)).first()[0]
-        known = current_snaps.read(state) if state is not None else None
-        state = (current_snaps.latest() or 0) + 1
-        merged = current_snaps.write(merge_versions(known, _between(requests, low, high)), state)
+        row = board.select(STATE).first()
+        counted = [int(part) for part in row[0].split()] if row else []
+        part = (versions.latest() or 0) + 1
+        merged = versions.write(merge_versions(versions.read_each(only=counted), _between(places, low, high)), part)
         low = high
         delta = case_count_changes(merged, features, params)
         updated = (board.drop(STATE).join(delta, ["boro", "block", "date"], "left")
                    .withColumn("cases_311", (F.col("cases_311") + F.coalesce(F.col("delta"), F.lit(0))).cast("long"))
                    .drop("delta"))
-        panel_snaps.write(updated.withColumn(STATE, F.lit(state)), seq + 1)
+        panel_snaps.write(updated.withColumn(STATE, F.lit(" ".join(map(str, [*counted, part])))), seq + 1)
     features.unpersist()
     return panel_snaps.read().drop(STATE).select("boro", "block", "date", "boro_cd", "permits", "cases_311")
 

@@ -147,3 +147,22 @@ def test_panel_update_keeps_only_the_columns_it_counts_by(spark, data_root, scra
     kept = Snapshots(spark, f"{scratch}/current_cases").read()
     assert set(kept.columns) == {*incremental.VERSION_COLUMNS, "changed", "replaced"}
     assert kept.count() == s.requests.select("unique_key").distinct().count()
+
+
+def test_panel_update_adds_only_what_a_batch_brings(spark, data_root, scratch):
+    """Five requests are fetched again, two of them at another place."""
+    folder = os.path.join(data_root, "sf0.001")
+    s = Q.Study(spark, folder)
+    located = cases.prepare_cases(cases.stage_cases_window(s.requests)).orderBy("unique_key").limit(5)
+    keys = [r["unique_key"] for r in located.collect()]
+    again = (latest_versions(s.requests.where(F.col("unique_key").isin(keys))).select(*s.requests.columns)
+             .withColumn("fetched_at", F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz"))
+             .withColumn("x_coordinate_state_plane", F.when(F.col("unique_key").isin(keys[:2]), "0")  # made up
+                         .otherwise(F.col("x_coordinate_state_plane"))))
+    for batch in (s.requests, again):
+        got = incremental.incremental_panel_update(spark, batch, s.locations, s.tax_blocks, scratch, s.params, 1)
+    added = Snapshots(spark, f"{scratch}/current_cases").read()
+    assert added.count() == 5 and added.where("changed").count() == 2
+    current = cases.prepare_cases(cases.stage_cases_window(s.requests.unionByName(again)))
+    want = panel.activity_panel(current, s.locations, s.features, s.districts, s.params)
+    assert diff_rows(got.collect(), want.collect())[:2] == (0, 0)
