@@ -17,10 +17,12 @@ whole texts.
 * A key's place in the order says how many shingles two documents can share if
   it is the first that they have in common.  That rules out documents that
   merely repeat the same passages, whose shingles come last.
-* Members of a group meet its smallest document first.  Only candidates that
-  are still in different components are compared after that, so a large group
-  of near copies costs about one comparison for each member.
-* For these, ``PARITY`` bits of each document say whether the number of its
+* Members of a group meet its smallest document first.  Where that leaves a
+  large group in several components, its members meet about ``HUBS`` others,
+  drawn anew each turn, which joins most of them at a cost in proportion to the
+  group.  Then all candidates that are still in different components are
+  compared, so no link between components is missed.
+* After the first meeting, ``PARITY`` bits of each document say whether the number of its
   shingles in each of so many hash classes is odd.  Two sets differ in at least
   as many shingles as their bits do, which rules out most pairs that merely
   repeat the same passages before any text is read.
@@ -44,6 +46,8 @@ TABLE = 28  # log2 of the most bits of the first table
 FREQUENT = 2  # levels that make a shingle frequent
 PAIRED = 100  # documents with up to so many shingles index frequent ones in pairs
 PARITY = 512  # a multiple of 64
+HUBS = 16  # members of a large group, about, that all others meet in a turn
+TURNS = 3  # the most turns before all that are still apart meet
 BUFFER = 1 << 21  # shingles sorted at a time
 
 
@@ -186,6 +190,16 @@ def _verified(pairs: DataFrame, indexed: DataFrame, width: int, percent: int) ->
             .select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"))
 
 
+def _apart(entries: DataFrame, found: DataFrame) -> DataFrame:
+    """The entries of keys whose documents are in several components, with their
+    component, the key's lowest one and its number of entries."""
+    known = entries.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    mixed = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                     F.count("*").alias("members")).where("low != high").drop("high")
+    return stored(known.join(mixed, "key"), "left")
+
+
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH,
                        percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest
@@ -214,19 +228,31 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                    .select(F.col("hub.doc_id").alias("a"), F.col("x.doc_id").alias("b")).distinct(), "pairs")
     found = components(_verified(pairs, indexed, width, percent).union(copies))
 
-    known = entries.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    mixed = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low != high")
-    left = stored(known.join(mixed.select("key", "low"), "key"), "left")
     differ = " + ".join(f"bit_count(x.bits[{k}] ^ y.bits[{k}])" for k in range(PARITY // 64))
-    more = (left.alias("x").join(left.where("component != low").alias("y"), "key")
-            .where(F.expr(f"x.component < y.component and {_may_link('x', 'y', percent)} "
-                          f"and {100 + percent} * ({differ}) <= {100 - percent} * (x.n_shingles + y.n_shingles)"))
-            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-            .distinct().join(pairs, ["a", "b"], "left_anti"))
-    more = stored(_verified(more, indexed, width, percent), "links")
+    near = (f"{_may_link('x', 'y', percent)} "
+            f"and {100 + percent} * ({differ}) <= {100 - percent} * (x.n_shingles + y.n_shingles)")
+
+    def links(left: DataFrame, others: DataFrame, apart: str) -> DataFrame:
+        """Links between rows of ``left`` and ``others`` that share a key."""
+        met = (left.alias("x").join(others.alias("y"), "key").where(F.expr(f"{apart} and {near}"))
+               .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+               .distinct().join(pairs, ["a", "b"], "left_anti"))
+        return stored(_verified(met, indexed, width, percent), "links")
+
+    def merged(more: DataFrame) -> DataFrame:
+        return components(more.union(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+    left = _apart(entries, found)
+    for turn in range(TURNS):
+        crowded = left.where(F.col("members") > HUBS)
+        place = F.xxhash64("doc_id", F.lit(turn)) / F.lit(2.0 ** 64) + 0.5
+        more = links(crowded, crowded.where(place * F.col("members") < HUBS), "x.component != y.component")
+        if more.isEmpty():
+            break
+        found = merged(more)
+        left = _apart(left.select(entries.columns), found)
+    more = links(left, left.where("component != low"), "x.component < y.component")
     if not more.isEmpty():
-        found = components(more.union(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+        found = merged(more)
     return (indexed.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import drop_near_duplicates
+from geopanel.llm import jaccard_join
 from geopanel.llm.decontaminate import contaminated
 from geopanel.llm.fingerprints import fingerprint_edits
 from geopanel.llm.html_text import visible_text
@@ -21,7 +22,7 @@ from geopanel.llm.language import learn_profiles, predict_language
 from geopanel.llm.licences import licences
 from geopanel.llm.packing import pack, plan_sequences
 from geopanel.llm.sharding import balanced_shards
-from geopanel.llm.tables import sampled_ids
+from geopanel.llm.tables import sampled_ids, stored
 from geopanel.llm.token_counts import token_counts
 from geopanel.llm.toxicity import score_toxicity, train
 
@@ -78,6 +79,30 @@ def test_components_equal_brute_force(spark, rows):
     assert jaccard_components(frame(spark, [])).count() == 0
 
 
+def test_large_groups_of_near_copies_are_not_compared_in_pairs(spark, monkeypatch):
+    """Made-up copies that link with each other, but not with the first documents of their group."""
+    rng = random.Random(8)
+    base = words(rng, 124)
+    docs = []
+    for k in range(320):
+        text = list(base)
+        for part in range(3 if k < 20 else 1):
+            text[rng.randrange(5, 35) + 40 * part if k < 20 else rng.randrange(5, 119)] = f"edit{k}"
+        docs.append((k, " ".join(text)))
+    links = []
+
+    def counted(df, name):
+        table = stored(df, name)
+        if name == "links":
+            links.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    found = {r.doc_id: r.component_id for r in jaccard_components(frame(spark, docs)).collect()}
+    assert len({found[k] for k in range(20, 320)}) == 1
+    assert 0 < sum(links) < 40 * len(docs)
+
+
 def test_repeated_and_unnamed_rows_are_near_duplicates_too(spark, rows):
     a, b, c, d = (" ".join(words(random.Random(k), 30)) for k in range(4))
     docs = frame(spark, [(3, a), (1, a), (1, a), (None, a), (None, b), (None, b), (5, c), (5, d), (6, None), (None, "")])
